@@ -33,48 +33,60 @@ REJECT_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
 # ------------------------------------------------------------------- parsing
 
-def classify_purchase_lines(raw: DataFrame) -> DataFrame:
+def classify_purchase_lines(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """Every distinct, non-blank purchase line below the header, with ``reason``.
 
     ``reason`` is null for a valid line; valid lines also carry the decoded
-    ``user_id`` and ``category``.
+    ``user_id`` and ``category``.  ``dedupe=False`` skips collapsing re-sent
+    copies, for consumers that are insensitive to them (last-position wins).
     """
-    lines = body_lines(raw).where(~is_blank(F.col("text")))
+    lines = body_lines(raw, dedupe).where(~is_blank(F.col("text")))
     return (lines.withColumn("rec", purchase_record(F.col("text")))
             .select("file_name", "line_no", "logged_at", "line",
                     F.col("rec.reason").alias("reason"), F.col("rec.user_id").alias("user_id"),
                     F.col("rec.category").alias("category")))
 
 
-def classify_visit_lines(raw: DataFrame) -> DataFrame:
+def classify_visit_lines(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """Every distinct, non-empty visit line below the header, with ``reason``."""
-    lines = body_lines(raw).where(F.col("text") != "")
+    lines = body_lines(raw, dedupe).where(F.col("text") != "")
     return (lines.withColumn("rec", visit_record(F.col("text")))
             .select("file_name", "line_no", "logged_at", "line",
                     F.col("rec.reason").alias("reason"), F.col("rec.user_id").alias("user_id"),
                     F.col("rec.source").alias("source")))
 
 
-def purchases_from(raw: DataFrame) -> DataFrame:
+def purchases_from(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """Valid purchase records: file_name, line_no, logged_at, user_id, category."""
-    return classify_purchase_lines(raw).where(F.col("reason").isNull()).select(*PURCHASE_COLUMNS)
+    return classify_purchase_lines(raw, dedupe).where(F.col("reason").isNull()).select(*PURCHASE_COLUMNS)
 
 
-def visits_from(raw: DataFrame) -> DataFrame:
+def visits_from(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """Valid visit records: file_name, line_no, logged_at, user_id, source."""
-    return classify_visit_lines(raw).where(F.col("reason").isNull()).select(*VISIT_COLUMNS)
+    return classify_visit_lines(raw, dedupe).where(F.col("reason").isNull()).select(*VISIT_COLUMNS)
 
 
 def rejects_from(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
-def load_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return purchases_from(read_table(spark, tables_dir, "purchase_log"))
+def load_purchases(spark: SparkSession, tables_dir: str, dedupe: bool = True) -> DataFrame:
+    return purchases_from(read_table(spark, tables_dir, "purchase_log"), dedupe)
 
 
-def load_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return visits_from(read_table(spark, tables_dir, "visit_log"))
+def load_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lookup straight from the raw log.
+
+    Re-sent copies are identical, and both the winning line and the first line
+    are chosen by position, so copies cannot change the lookup: the log is read
+    without a separate de-duplication shuffle.
+    """
+    return lookup_from(load_purchases(spark, tables_dir, dedupe=False))
+
+
+def load_visits(spark: SparkSession, tables_dir: str, dedupe: bool = True) -> DataFrame:
+    """Valid visits; ``dedupe=False`` for consumers that only look at distinct values."""
+    return visits_from(read_table(spark, tables_dir, "visit_log"), dedupe)
 
 
 def parse_purchase_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,12 +126,12 @@ def lookup_from(purchases: DataFrame) -> DataFrame:
 
 def purchase_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-user lookup of the last logged purchase category."""
-    return lookup_from(load_purchases(spark, tables_dir)).select("user_id", "category")
+    return load_lookup(spark, tables_dir).select("user_id", "category")
 
 
 def purchase_lookup_preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` users by first appearance in the log, with their last category."""
-    lookup = lookup_from(load_purchases(spark, tables_dir))
+    lookup = load_lookup(spark, tables_dir)
     return top_k(lookup, n, F.col("first_position").asc()).select(
         "position", "user_id", "category")
 
@@ -137,7 +149,7 @@ def funnel_from(visits: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def load_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lookup = lookup_from(load_purchases(spark, tables_dir))
+    lookup = load_lookup(spark, tables_dir)
     return funnel_from(load_visits(spark, tables_dir), lookup)
 
 
@@ -164,7 +176,7 @@ def funnel_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source: valid visits, visits the funnel keeps, and their ratio."""
-    lookup = lookup_from(load_purchases(spark, tables_dir))
+    lookup = load_lookup(spark, tables_dir)
     flagged = load_visits(spark, tables_dir).join(
         buyers(lookup).select("user_id", F.lit(1).alias("is_buyer")), "user_id", "left")
     return (flagged.groupBy("source")
@@ -179,8 +191,8 @@ def visiting_users(visits: DataFrame) -> DataFrame:
 
 def category_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per last purchase category: buyers, and how many of them visited."""
-    lookup = buyers(lookup_from(load_purchases(spark, tables_dir)))
-    visited = visiting_users(load_visits(spark, tables_dir)).withColumn("visited", F.lit(1))
+    lookup = buyers(load_lookup(spark, tables_dir))
+    visited = visiting_users(load_visits(spark, tables_dir, dedupe=False)).withColumn("visited", F.lit(1))
     return (lookup.join(visited, "user_id", "left").groupBy("category")
             .agg(F.count(F.lit(1)).alias("buyers"),
                  F.count("visited").alias("visiting_buyers")))
@@ -188,7 +200,7 @@ def category_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def non_buyer_visits_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits and visitors per source from users absent from the purchase lookup."""
-    lookup = lookup_from(load_purchases(spark, tables_dir)).select("user_id")
+    lookup = load_lookup(spark, tables_dir).select("user_id")
     return (load_visits(spark, tables_dir).join(lookup, "user_id", "left_anti")
             .groupBy("source")
             .agg(F.count(F.lit(1)).alias("visits"),
@@ -197,8 +209,8 @@ def non_buyer_visits_by_source(spark: SparkSession, tables_dir: str) -> DataFram
 
 def buyers_without_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lookup users with no valid visit line."""
-    lookup = lookup_from(load_purchases(spark, tables_dir)).select("user_id", "category")
-    return lookup.join(visiting_users(load_visits(spark, tables_dir)), "user_id", "left_anti")
+    lookup = load_lookup(spark, tables_dir).select("user_id", "category")
+    return lookup.join(visiting_users(load_visits(spark, tables_dir, dedupe=False)), "user_id", "left_anti")
 
 
 def visits_per_user(visits: DataFrame) -> DataFrame:
@@ -246,7 +258,7 @@ def purchase_category_by_month(spark: SparkSession, tables_dir: str) -> DataFram
 def approx_distinct_visitors_by_source(spark: SparkSession, tables_dir: str,
                                        rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct visitors per source (1% standard error)."""
-    return (load_visits(spark, tables_dir).groupBy("source")
+    return (load_visits(spark, tables_dir, dedupe=False).groupBy("source")
             .agg(F.approx_count_distinct("user_id", rsd).cast("double")
                  .alias("visitors_estimate")))
 
@@ -254,7 +266,7 @@ def approx_distinct_visitors_by_source(spark: SparkSession, tables_dir: str,
 def approx_distinct_buyers_by_category(spark: SparkSession, tables_dir: str,
                                        rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct buyers per category over all valid purchases."""
-    return (load_purchases(spark, tables_dir).where(F.col("category") != "")
+    return (load_purchases(spark, tables_dir, dedupe=False).where(F.col("category") != "")
             .groupBy("category")
             .agg(F.approx_count_distinct("user_id", rsd).cast("double")
                  .alias("buyers_estimate")))

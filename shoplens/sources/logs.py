@@ -30,14 +30,16 @@ def strip_one_cr(line: Column) -> Column:
     return F.regexp_replace(line, r"\r\z", "")
 
 
-def body_lines(raw: DataFrame) -> DataFrame:
+def body_lines(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """Distinct lines below each file's header, with ``text`` = line minus one trailing CR.
 
     Line 1 of every file is a header and is dropped whatever it holds; the filter
     is applied before the de-duplication so it is pushed into the Parquet scan.
     """
-    return (distinct_lines(raw.where(F.col("line_no") > 1))
-            .withColumn("text", strip_one_cr(F.col("line"))))
+    body = raw.where(F.col("line_no") > 1)
+    if dedupe:
+        body = distinct_lines(body)
+    return body.withColumn("text", strip_one_cr(F.col("line")))
 
 
 def log_position(file_name: Column | str = "file_name",
