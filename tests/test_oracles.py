@@ -11,7 +11,8 @@ from tests.conftest import data_root
 from tests.compare import diff, duckdb_rows, oracle_names, oracle_sql
 
 PLAN_MODULES = ["shoplens.plans.sales", "shoplens.plans.logs", "shoplens.plans.issues",
-                "shoplens.plans.periods", "shoplens.plans.plates", "shoplens.plans.text"]
+                "shoplens.plans.periods", "shoplens.plans.plates", "shoplens.plans.text",
+               "shoplens.plans.upsert"]
 
 
 def batch_query(name: str):
