@@ -240,7 +240,7 @@ def revenue_by_payment_method(spark: SparkSession, tables_dir: str) -> DataFrame
     total = per_method.agg(F.sum("amount")).scalar()
     return per_method.select(
         "payment_method", "orders", F.col("amount").cast("double").alias("revenue"),
-        F.when(total != 0, (F.col("amount") / total).cast("double")).alias("share"))
+        F.when(total != 0, F.col("amount").cast("double") / total.cast("double")).alias("share"))
 
 
 def cancellation_rate_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
