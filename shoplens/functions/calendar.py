@@ -15,19 +15,14 @@ WEEKDAY_NAMES = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturd
                  "sunday")
 
 
-def calendar_date(year: Column, month: Column, day: Column) -> Column:
-    """The Gregorian date ``year-month-day``, or null if no such day exists.
+def parse_day(text: Column, pattern: str = "yyyy-M-d") -> Column:
+    """The day named by ``text`` in ``pattern``, or null when no such day exists.
 
-    Years 1 to 9999 are accepted.  ``make_date`` raises under ANSI mode on a bad
-    day, so the date is built from clamped parts (always valid) and the result is
-    kept only when the unclamped parts were in range.
+    Spark's parser is strict about calendar days (``2023-02-30`` gives null) but
+    accepts year 0000, so callers check the shape -- and exclude that year --
+    with a regular expression first.
     """
-    y, m, d = year.try_cast("int"), month.try_cast("int"), day.try_cast("int")
-    first = F.make_date(F.least(F.greatest(y, F.lit(1)), F.lit(9999)),
-                        F.least(F.greatest(m, F.lit(1)), F.lit(12)), F.lit(1))
-    in_range = (y.between(1, 9999) & m.between(1, 12) & (d >= 1)
-                & (d <= F.dayofmonth(F.last_day(first))))
-    return F.when(in_range, F.date_add(first, F.least(F.greatest(d, F.lit(1)), F.lit(31)) - 1))
+    return F.try_to_date(text, pattern)
 
 
 def month_number(name: Column) -> Column:

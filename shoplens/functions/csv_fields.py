@@ -8,7 +8,7 @@ and an empty field is the empty string.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
@@ -31,18 +31,25 @@ def field_count(text: Column) -> Column:
     return F.size(F.split(F.regexp_replace(text, QUOTED, ""), ",", -1))
 
 
-def visit_record(text: Column) -> Column:
-    """Classify a non-empty visit line.
+def with_visit_record(df: DataFrame, text: str = "text") -> DataFrame:
+    """Classify non-empty visit lines: add ``reason``, ``user_id`` and ``source``.
 
-    Returns ``struct(reason, user_id, source)``; ``reason`` is null for a valid
-    two-field line, ``bad_quotes`` for broken quoting, else ``fields_N``.
+    ``reason`` is null for a valid two-field line, ``bad_quotes`` for broken
+    quoting, else ``fields_N``.  Each regular expression runs once per line: the
+    raw fields are extracted in one projection and unquoted in the next.
     """
-    well_formed = text.rlike(WELL_FORMED)
-    n = field_count(text)
-    reason = (F.when(~well_formed, F.lit(BAD_QUOTES))
+    line = F.col(text)
+    staged = df.withColumns({
+        "__well_formed": line.rlike(WELL_FORMED),
+        "__fields": field_count(line),
+        "__f1": F.regexp_extract(line, TWO_FIELDS, 1),
+        "__f2": F.regexp_extract(line, TWO_FIELDS, 2),
+    })
+    n = F.col("__fields")
+    reason = (F.when(~F.col("__well_formed"), F.lit(BAD_QUOTES))
               .when(n != 2, F.concat(F.lit("fields_"), n.cast("string"))))
-    return F.struct(
-        reason.alias("reason"),
-        F.when(reason.isNull(), unquote(F.regexp_extract(text, TWO_FIELDS, 1))).alias("user_id"),
-        F.when(reason.isNull(), unquote(F.regexp_extract(text, TWO_FIELDS, 2))).alias("source"),
-    )
+    valid = F.col("reason").isNull()
+    return (staged.withColumn("reason", reason)
+            .withColumn("user_id", F.when(valid, unquote(F.col("__f1"))))
+            .withColumn("source", F.when(valid, unquote(F.col("__f2"))))
+            .drop("__well_formed", "__fields", "__f1", "__f2"))

@@ -1,17 +1,18 @@
-"""Printed issue dates and ISO range bounds as column expressions.
+"""Printed issue dates and ISO range bounds.
 
-Nothing here calls Spark's datetime pattern parser: a regular expression checks
-the shape and pulls out the parts, and ``calendar_date`` decides whether the day
-exists.  That keeps the rules exact (two-digit year pivot, any letter case, runs
-of white space) and independent of locale and time zone.
+A regular expression checks each text's exact shape (names in any letter case,
+runs of white space, digit counts) and pulls out its parts; the parts are then
+rewritten as ``yyyy-M-d`` and handed to Spark's strict date parser, which
+decides whether the day exists.  Names are matched here, not by the parser, so
+the result does not depend on locale, and dates carry no time zone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.calendar import MONTH_NAMES, WEEKDAY_NAMES, calendar_date, month_number
+from shoplens.functions.calendar import MONTH_NAMES, WEEKDAY_NAMES, month_number, parse_day
 
 _WD = "(?i:(" + "|".join(WEEKDAY_NAMES) + "))"
 _MN = "(?i:(" + "|".join(MONTH_NAMES) + "))"
@@ -40,63 +41,71 @@ NO_SUCH_DAY = "no_such_day"
 BAD_FORMAT = "bad_format"
 
 
-def _style_parts(raw: Column, style: str) -> tuple[Column, Column, Column, Column, Column]:
-    """(fits, weekday, year, month, day) for one style."""
+def _style_parts(raw: Column, style: str) -> tuple[Column, Column, Column]:
+    """(fits, weekday, day text as ``yyyy-M-d``) for one style.
+
+    A four-digit year of 0000 fits the shape but names no day; its day text is
+    left null.
+    """
     pattern = ISSUE_STYLES[style]
-    fits = raw.rlike(pattern)
 
     def g(i: int) -> Column:
         return F.regexp_extract(raw, pattern, i)
 
-    def num(i: int) -> Column:
-        return g(i).try_cast("int")
-
     if style == "month_d_yyyy":
-        year, month, day = num(4), month_number(g(2)), num(3)
+        year, month, day = g(4), month_number(g(2)).cast("string"), g(3)
     elif style == "dd_mm_yy":
-        yy = num(4)
-        year = F.when(yy >= TWO_DIGIT_YEAR_PIVOT, yy + 1900).otherwise(yy + 2000)
-        month, day = num(3), num(2)
+        yy = g(4)
+        year = F.concat(F.when(yy >= F.lit(f"{TWO_DIGIT_YEAR_PIVOT:02d}"), F.lit("19"))
+                        .otherwise(F.lit("20")), yy)
+        month, day = g(3), g(2)
     else:
-        year, month, day = num(4), month_number(g(3)), num(2)
-    return fits, g(1), year, month, day
+        year, month, day = g(4), month_number(g(3)).cast("string"), g(2)
+    text = F.when(year != "0000", F.concat_ws("-", year, month, day))
+    return raw.rlike(pattern), g(1), text
 
 
-def issue_date(publisher: Column, raw: Column,
-               publisher_styles: dict[str, str] | None = None) -> Column:
-    """``struct(issued_at, reason, written_weekday)`` for a printed issue date.
+def with_issue_date(df: DataFrame, publisher: str = "publisher", raw: str = "raw_date",
+                    publisher_styles: dict[str, str] | None = None) -> DataFrame:
+    """Add ``issued_at``, ``reason`` and ``written_weekday`` for printed issue dates.
 
     ``issued_at`` is the day at midnight as ``timestamp_ntz`` or null; ``reason``
     says why it is null (``unknown_publisher``, ``no_date``, ``no_such_day``,
-    ``bad_format``).  The printed weekday is kept but never checked here.
+    ``bad_format``).  The printed weekday is kept but never checked here.  Only
+    the publisher's own style is tried for a row.  The work is split into two
+    projections so each regular expression runs once per row and the parsed day
+    is reused by the later columns instead of being recomputed.
     """
     styles = publisher_styles or DEFAULT_PUBLISHER_STYLES
-    # One CASE per output, choosing the branch by publisher.
-    fits_case, wd_case, day_case = None, None, None
+    pub, text = F.col(publisher), F.col(raw)
+    fits_case = wd_case = day_case = None
     for name, style in styles.items():
-        f, wd, y, m, d = _style_parts(raw, style)
-        is_pub = publisher == F.lit(name)
-        fits_case = F.when(is_pub, f) if fits_case is None else fits_case.when(is_pub, f)
-        wd_case = F.when(is_pub, wd) if wd_case is None else wd_case.when(is_pub, wd)
-        day_case = (F.when(is_pub, calendar_date(y, m, d)) if day_case is None
-                    else day_case.when(is_pub, calendar_date(y, m, d)))
-    known = F.coalesce(publisher.isin(*styles.keys()), F.lit(False))
-    fits, weekday, day_value = fits_case, wd_case, day_case
-    reason = (F.when(~known, F.lit(UNKNOWN_PUBLISHER))
-              .when(raw.isNull(), F.lit(NO_DATE))
-              .when(~fits, F.lit(BAD_FORMAT))
-              .when(day_value.isNull(), F.lit(NO_SUCH_DAY)))
-    issued = F.when(reason.isNull(), day_value.cast("timestamp_ntz"))
-    return F.struct(issued.alias("issued_at"), reason.alias("reason"),
-                    F.when(reason.isNull(), weekday).alias("written_weekday"))
+        fits, weekday, day_text = _style_parts(text, style)
+        is_pub = pub == F.lit(name)
+        fits_case = F.when(is_pub, fits) if fits_case is None else fits_case.when(is_pub, fits)
+        wd_case = F.when(is_pub, weekday) if wd_case is None else wd_case.when(is_pub, weekday)
+        day_case = (F.when(is_pub, day_text) if day_case is None
+                    else day_case.when(is_pub, day_text))
+    known = F.coalesce(pub.isin(*styles.keys()), F.lit(False))
+    staged = df.withColumns({
+        "__known": known, "__fits": F.coalesce(fits_case, F.lit(False)),
+        "__weekday": wd_case, "__day": parse_day(day_case)})
+    reason = (F.when(~F.col("__known"), F.lit(UNKNOWN_PUBLISHER))
+              .when(text.isNull(), F.lit(NO_DATE))
+              .when(~F.col("__fits"), F.lit(BAD_FORMAT))
+              .when(F.col("__day").isNull(), F.lit(NO_SUCH_DAY)))
+    return (staged.withColumn("reason", reason)
+            .withColumn("issued_at", F.when(F.col("reason").isNull(),
+                                            F.col("__day").cast("timestamp_ntz")))
+            .withColumn("written_weekday", F.when(F.col("reason").isNull(), F.col("__weekday")))
+            .drop("__known", "__fits", "__weekday", "__day"))
 
 
 # A range bound: four ASCII digits other than 0000, then one- or two-digit month
 # and day, nothing else.
-ISO_BOUND = r"\A(?!0000)([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
+ISO_BOUND = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def iso_bound(text: Column) -> Column:
     """The date named by a range bound, or null if the text is not a real day."""
-    parts = [F.regexp_extract(text, ISO_BOUND, i).try_cast("int") for i in (1, 2, 3)]
-    return F.when(text.rlike(ISO_BOUND), calendar_date(*parts))
+    return F.when(text.rlike(ISO_BOUND), parse_day(text))

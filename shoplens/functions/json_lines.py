@@ -9,7 +9,7 @@ literal blanked out: the first value must end where the text ends.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A JSON string literal (possessive, so long literals do not deepen the regex stack).
@@ -34,15 +34,16 @@ def is_blank(text: Column) -> Column:
     return text.rlike(BLANK_LINE)
 
 
-def _single_value(text: Column) -> Column:
-    """True when ``text`` holds nothing after its first JSON value.
+def _single_value(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``: true when ``text`` holds nothing after its first JSON value.
 
-    Called only for text that already parsed.  With strings blanked, a container
-    value is alone iff walking its brackets never goes below depth 0, returns to
-    depth 0 exactly once, and the text ends at that closing bracket.
+    Meant for text that already parsed.  With string literals blanked, a
+    container value is alone iff walking its brackets never goes below depth 0,
+    returns to depth 0 exactly once, and the text ends at that closing bracket.
     """
-    core = F.regexp_replace(F.regexp_replace(text, JSON_STRING, '""'), JSON_WS_EDGES, "")
-    brackets = F.split(F.regexp_replace(core, r"[^\[\]{}]", ""), "")
+    core = F.regexp_replace(F.regexp_replace(F.col(text), JSON_STRING, '""'), JSON_WS_EDGES, "")
+    staged = df.withColumn("__core", core)
+    brackets = F.split(F.regexp_replace(F.col("__core"), r"[^\[\]{}]", ""), "")
 
     def step(acc, ch):
         delta = F.when(ch.isin("{", "["), 1).when(ch.isin("}", "]"), -1).otherwise(0)
@@ -54,33 +55,38 @@ def _single_value(text: Column) -> Column:
 
     walk = F.aggregate(brackets, F.struct(F.lit(0).alias("depth"), F.lit(0).alias("closes"),
                                           F.lit(False).alias("negative")), step)
-    container = (core.rlike(r"\A[\[{]") & core.rlike(r"[\]}]\z")
+    core_col = F.col("__core")
+    container = (core_col.rlike(r"\A[\[{]") & core_col.rlike(r"[\]}]\z")
                  & (walk["closes"] == 1) & (walk["depth"] == 0) & ~walk["negative"])
-    return container | core.rlike(SCALAR_ALONE)
+    return staged.withColumn(out, container | core_col.rlike(SCALAR_ALONE)).drop("__core")
 
 
-def purchase_record(text: Column) -> Column:
-    """Classify a non-blank purchase line.
+def with_purchase_record(df: DataFrame, text: str = "text") -> DataFrame:
+    """Classify non-blank purchase lines: add ``reason``, ``user_id`` and ``category``.
 
-    Returns ``struct(reason, user_id, category)``: ``reason`` is null for a valid
-    line -- one JSON object whose ``user_id`` is a string and whose ``category``
-    is a string or null, other keys ignored -- and otherwise the first refusal
-    that applies.  Decoded values keep escapes resolved and are never trimmed.
+    ``reason`` is null for a valid line -- one JSON object whose ``user_id`` is a
+    string and whose ``category`` is a string or null, other keys ignored -- and
+    otherwise the first refusal that applies.  Decoded values keep escapes
+    resolved and are never trimmed.  The line is parsed once; the later
+    projections read the parsed value.
     """
-    value = F.try_parse_json(text)
-    first_char = F.regexp_extract(text, r"\A[ \t\n\r]*+(.)", 1)
-    uid = F.variant_get(value, "$.user_id", "variant")
-    cat = F.variant_get(value, "$.category", "variant")
-    uid_type = F.schema_of_variant(uid)
-    cat_type = F.schema_of_variant(cat)
-    reason = (F.when(value.isNull() | ~_single_value(text), F.lit(NOT_JSON))
-              .when(first_char != "{", F.lit(NOT_OBJECT))
+    parsed = df.withColumn("__v", F.try_parse_json(F.col(text)))
+    parsed = _single_value(parsed, text, "__alone")
+    value = F.col("__v")
+    staged = parsed.withColumns({
+        "__first": F.regexp_extract(F.col(text), r"\A[ \t\n\r]*+(.)", 1),
+        "__uid": F.variant_get(value, "$.user_id", "variant"),
+        "__cat": F.variant_get(value, "$.category", "variant"),
+    })
+    uid, cat = F.col("__uid"), F.col("__cat")
+    reason = (F.when(value.isNull() | ~F.col("__alone"), F.lit(NOT_JSON))
+              .when(F.col("__first") != "{", F.lit(NOT_OBJECT))
               .when(uid.isNull(), F.lit(MISSING_USER_ID))
-              .when(uid_type != "STRING", F.lit(BAD_USER_ID))
+              .when(F.schema_of_variant(uid) != "STRING", F.lit(BAD_USER_ID))
               .when(cat.isNull(), F.lit(MISSING_CATEGORY))
-              .when(~cat_type.isin("STRING", "VOID"), F.lit(BAD_CATEGORY)))
-    return F.struct(
-        reason.alias("reason"),
-        F.when(reason.isNull(), F.variant_get(value, "$.user_id", "string")).alias("user_id"),
-        F.when(reason.isNull(), F.variant_get(value, "$.category", "string")).alias("category"),
-    )
+              .when(~F.schema_of_variant(cat).isin("STRING", "VOID"), F.lit(BAD_CATEGORY)))
+    valid = F.col("reason").isNull()
+    return (staged.withColumn("reason", reason)
+            .withColumn("user_id", F.when(valid, F.variant_get(uid, "$", "string")))
+            .withColumn("category", F.when(valid, F.variant_get(cat, "$", "string")))
+            .drop("__v", "__alone", "__first", "__uid", "__cat"))

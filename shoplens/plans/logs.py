@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.calendar import month_label, utc_date
-from shoplens.functions.csv_fields import visit_record
-from shoplens.functions.json_lines import is_blank, purchase_record
+from shoplens.functions.csv_fields import with_visit_record
+from shoplens.functions.json_lines import is_blank, with_purchase_record
+from shoplens.operators.filtering import keep_rows
 from shoplens.operators.latest import latest_by_key
 from shoplens.operators.ordering import prefix_max_before, top_k
 from shoplens.sources.logs import body_lines, distinct_lines, log_position
@@ -41,37 +42,44 @@ def classify_purchase_lines(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     copies, for consumers that are insensitive to them (last-position wins).
     """
     lines = body_lines(raw, dedupe).where(~is_blank(F.col("text")))
-    return (lines.withColumn("rec", purchase_record(F.col("text")))
-            .select("file_name", "line_no", "logged_at", "line",
-                    F.col("rec.reason").alias("reason"), F.col("rec.user_id").alias("user_id"),
-                    F.col("rec.category").alias("category")))
+    return with_purchase_record(lines, "text").select(
+        "file_name", "line_no", "logged_at", "line", "reason", "user_id", "category")
 
 
 def classify_visit_lines(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """Every distinct, non-empty visit line below the header, with ``reason``."""
     lines = body_lines(raw, dedupe).where(F.col("text") != "")
-    return (lines.withColumn("rec", visit_record(F.col("text")))
-            .select("file_name", "line_no", "logged_at", "line",
-                    F.col("rec.reason").alias("reason"), F.col("rec.user_id").alias("user_id"),
-                    F.col("rec.source").alias("source")))
+    return with_visit_record(lines, "text").select(
+        "file_name", "line_no", "logged_at", "line", "reason", "user_id", "source")
 
 
-def purchases_from(raw: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Valid purchase records: file_name, line_no, logged_at, user_id, category."""
-    return classify_purchase_lines(raw, dedupe).where(F.col("reason").isNull()).select(*PURCHASE_COLUMNS)
+def purchases_from(raw: DataFrame, dedupe: bool = True,
+                   columns: list[str] | None = None) -> DataFrame:
+    """Valid purchase records: file_name, line_no, logged_at, user_id, category.
 
+    ``columns`` narrows the output (and so the scan) to what the caller needs.
+    """
+    return keep_rows(classify_purchase_lines(raw, dedupe), F.col("reason").isNull(),
+                     columns or PURCHASE_COLUMNS)
+
+
+def visits_from(raw: DataFrame, dedupe: bool = True,
+                columns: list[str] | None = None) -> DataFrame:
+    """Valid visit records: file_name, line_no, logged_at, user_id, source.
 
-def visits_from(raw: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Valid visit records: file_name, line_no, logged_at, user_id, source."""
-    return classify_visit_lines(raw, dedupe).where(F.col("reason").isNull()).select(*VISIT_COLUMNS)
+    ``columns`` narrows the output (and so the scan) to what the caller needs.
+    """
+    return keep_rows(classify_visit_lines(raw, dedupe), F.col("reason").isNull(),
+                     columns or VISIT_COLUMNS)
 
 
 def rejects_from(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    return keep_rows(classified, F.col("reason").isNotNull(), REJECT_COLUMNS)
 
 
-def load_purchases(spark: SparkSession, tables_dir: str, dedupe: bool = True) -> DataFrame:
-    return purchases_from(read_table(spark, tables_dir, "purchase_log"), dedupe)
+def load_purchases(spark: SparkSession, tables_dir: str, dedupe: bool = True,
+                   columns: list[str] | None = None) -> DataFrame:
+    return purchases_from(read_table(spark, tables_dir, "purchase_log"), dedupe, columns)
 
 
 def load_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,12 +89,14 @@ def load_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     are chosen by position, so copies cannot change the lookup: the log is read
     without a separate de-duplication shuffle.
     """
-    return lookup_from(load_purchases(spark, tables_dir, dedupe=False))
+    return lookup_from(load_purchases(spark, tables_dir, dedupe=False,
+                                      columns=["file_name", "line_no", "user_id", "category"]))
 
 
-def load_visits(spark: SparkSession, tables_dir: str, dedupe: bool = True) -> DataFrame:
+def load_visits(spark: SparkSession, tables_dir: str, dedupe: bool = True,
+                columns: list[str] | None = None) -> DataFrame:
     """Valid visits; ``dedupe=False`` for consumers that only look at distinct values."""
-    return visits_from(read_table(spark, tables_dir, "visit_log"), dedupe)
+    return visits_from(read_table(spark, tables_dir, "visit_log"), dedupe, columns)
 
 
 def parse_purchase_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,26 +158,28 @@ def funnel_from(visits: DataFrame, lookup: DataFrame) -> DataFrame:
     return visits.join(buyers(lookup), "user_id", "inner")
 
 
-def load_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_funnel(spark: SparkSession, tables_dir: str,
+                visit_columns: list[str] | None = None) -> DataFrame:
     lookup = load_lookup(spark, tables_dir)
-    return funnel_from(load_visits(spark, tables_dir), lookup)
+    return funnel_from(load_visits(spark, tables_dir, columns=visit_columns), lookup)
 
 
 def purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid visit by a buyer, tagged with that buyer's last purchase category."""
-    return load_funnel(spark, tables_dir).select("user_id", "source", "category")
+    return load_funnel(spark, tables_dir, ["user_id", "source"]).select(
+        "user_id", "source", "category")
 
 
 def funnel_by_source_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Funnel visits and distinct buying visitors per source and category."""
-    return (load_funnel(spark, tables_dir).groupBy("source", "category")
+    return (load_funnel(spark, tables_dir, ["user_id", "source"]).groupBy("source", "category")
             .agg(F.count(F.lit(1)).alias("visits"),
                  F.count_distinct("user_id").alias("visitors")))
 
 
 def funnel_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Funnel visits and distinct buying visitors per UTC month of arrival and category."""
-    funnel = load_funnel(spark, tables_dir).withColumn(
+    funnel = load_funnel(spark, tables_dir, ["user_id", "logged_at"]).withColumn(
         "month", month_label(utc_date(F.col("logged_at"))))
     return (funnel.groupBy("month", "category")
             .agg(F.count(F.lit(1)).alias("visits"),
@@ -177,7 +189,7 @@ def funnel_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source: valid visits, visits the funnel keeps, and their ratio."""
     lookup = load_lookup(spark, tables_dir)
-    flagged = load_visits(spark, tables_dir).join(
+    flagged = load_visits(spark, tables_dir, columns=["user_id", "source"]).join(
         buyers(lookup).select("user_id", F.lit(1).alias("is_buyer")), "user_id", "left")
     return (flagged.groupBy("source")
             .agg(F.count(F.lit(1)).alias("visits"), F.count("is_buyer").alias("buyer_visits"))
@@ -192,7 +204,7 @@ def visiting_users(visits: DataFrame) -> DataFrame:
 def category_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per last purchase category: buyers, and how many of them visited."""
     lookup = buyers(load_lookup(spark, tables_dir))
-    visited = visiting_users(load_visits(spark, tables_dir, dedupe=False)).withColumn("visited", F.lit(1))
+    visited = visiting_users(load_visits(spark, tables_dir, dedupe=False, columns=["user_id"])).withColumn("visited", F.lit(1))
     return (lookup.join(visited, "user_id", "left").groupBy("category")
             .agg(F.count(F.lit(1)).alias("buyers"),
                  F.count("visited").alias("visiting_buyers")))
@@ -201,7 +213,8 @@ def category_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
 def non_buyer_visits_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits and visitors per source from users absent from the purchase lookup."""
     lookup = load_lookup(spark, tables_dir).select("user_id")
-    return (load_visits(spark, tables_dir).join(lookup, "user_id", "left_anti")
+    return (load_visits(spark, tables_dir, columns=["user_id", "source"])
+            .join(lookup, "user_id", "left_anti")
             .groupBy("source")
             .agg(F.count(F.lit(1)).alias("visits"),
                  F.count_distinct("user_id").alias("visitors")))
@@ -210,7 +223,7 @@ def non_buyer_visits_by_source(spark: SparkSession, tables_dir: str) -> DataFram
 def buyers_without_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lookup users with no valid visit line."""
     lookup = load_lookup(spark, tables_dir).select("user_id", "category")
-    return lookup.join(visiting_users(load_visits(spark, tables_dir, dedupe=False)), "user_id", "left_anti")
+    return lookup.join(visiting_users(load_visits(spark, tables_dir, dedupe=False, columns=["user_id"])), "user_id", "left_anti")
 
 
 def visits_per_user(visits: DataFrame) -> DataFrame:
@@ -219,7 +232,7 @@ def visits_per_user(visits: DataFrame) -> DataFrame:
 
 def top_visitors(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` users with the most valid visits, ties by user_id."""
-    counts = visits_per_user(load_visits(spark, tables_dir))
+    counts = visits_per_user(load_visits(spark, tables_dir, columns=["user_id"]))
     return top_k(counts, k, F.col("visits").desc(), F.col("user_id").asc()).select(
         "position", "user_id", "visits")
 
@@ -231,7 +244,7 @@ def heavy_hitter_visitors(spark: SparkSession, tables_dir: str,
     Counts are exact (a partial-then-final aggregation per user), so the share is
     exact too; the total is a scalar subquery over the same counts.
     """
-    counts = visits_per_user(load_visits(spark, tables_dir))
+    counts = visits_per_user(load_visits(spark, tables_dir, columns=["user_id"]))
     total = counts.agg(F.sum("visits")).scalar()
     return (counts.select("user_id", (F.col("visits") / total).alias("share_estimate"))
             .where(F.col("share_estimate") >= min_share))
@@ -239,8 +252,8 @@ def heavy_hitter_visitors(spark: SparkSession, tables_dir: str,
 
 def monthly_visitors_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid visits and distinct visitors per UTC month of arrival and source."""
-    visits = load_visits(spark, tables_dir).withColumn(
-        "month", month_label(utc_date(F.col("logged_at"))))
+    visits = load_visits(spark, tables_dir, columns=["user_id", "source", "logged_at"]) \
+        .withColumn("month", month_label(utc_date(F.col("logged_at"))))
     return (visits.groupBy("month", "source")
             .agg(F.count(F.lit(1)).alias("visits"),
                  F.count_distinct("user_id").alias("visitors")))
@@ -248,7 +261,8 @@ def monthly_visitors_by_source(spark: SparkSession, tables_dir: str) -> DataFram
 
 def purchase_category_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logged purchases (every valid line) and distinct buyers per UTC month and category."""
-    purchases = (load_purchases(spark, tables_dir).where(F.col("category") != "")
+    purchases = (load_purchases(spark, tables_dir, columns=["user_id", "category", "logged_at"])
+                 .where(F.col("category") != "")
                  .withColumn("month", month_label(utc_date(F.col("logged_at")))))
     return (purchases.groupBy("month", "category")
             .agg(F.count(F.lit(1)).alias("purchases"),
@@ -258,7 +272,8 @@ def purchase_category_by_month(spark: SparkSession, tables_dir: str) -> DataFram
 def approx_distinct_visitors_by_source(spark: SparkSession, tables_dir: str,
                                        rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct visitors per source (1% standard error)."""
-    return (load_visits(spark, tables_dir, dedupe=False).groupBy("source")
+    return (load_visits(spark, tables_dir, dedupe=False, columns=["user_id", "source"])
+            .groupBy("source")
             .agg(F.approx_count_distinct("user_id", rsd).cast("double")
                  .alias("visitors_estimate")))
 
@@ -266,7 +281,8 @@ def approx_distinct_visitors_by_source(spark: SparkSession, tables_dir: str,
 def approx_distinct_buyers_by_category(spark: SparkSession, tables_dir: str,
                                        rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct buyers per category over all valid purchases."""
-    return (load_purchases(spark, tables_dir, dedupe=False).where(F.col("category") != "")
+    return (load_purchases(spark, tables_dir, dedupe=False, columns=["user_id", "category"])
+            .where(F.col("category") != "")
             .groupBy("category")
             .agg(F.approx_count_distinct("user_id", rsd).cast("double")
                  .alias("buyers_estimate")))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.calendar import month_label
 from shoplens.functions.dates import iso_bound
+from shoplens.operators.filtering import keep_rows
 from shoplens.sources.tables import read_table
 
 
@@ -30,7 +31,8 @@ def load_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def valid_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """request_id, start, end for requests that have days."""
-    return load_requests(spark, tables_dir).where("has_days").select("request_id", "start", "end")
+    return keep_rows(load_requests(spark, tables_dir), F.col("has_days"),
+                     ["request_id", "start", "end"])
 
 
 def expand_days(ranges: DataFrame) -> DataFrame:
@@ -45,8 +47,8 @@ def expand_date_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def requests_without_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests that gave no day (bad bounds, null bounds or reversed)."""
-    return (load_requests(spark, tables_dir).where(~F.col("has_days"))
-            .select("request_id", "start_date", "end_date"))
+    return keep_rows(load_requests(spark, tables_dir), ~F.col("has_days"),
+                     ["request_id", "start_date", "end_date"])
 
 
 def date_range_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:

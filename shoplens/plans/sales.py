@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions.calendar import calendar_date, month_label, quarter_label
+from shoplens.functions.calendar import month_label, parse_day, quarter_label
 from shoplens.functions.money import MONEY_TYPE, money
 from shoplens.operators.ordering import top_k
 from shoplens.sources.tables import SALES_COLUMNS, read_table
@@ -24,8 +24,10 @@ from shoplens.sources.tables import SALES_COLUMNS, read_table
 COMPLETED = "Completed"
 CANCELLED = "Cancelled"
 
-# purchase_date: yyyy-MM-dd in ASCII digits, optionally a space and HH:mm:ss.
-PURCHASE_DATE = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}))?\z"
+# purchase_date: yyyy-MM-dd in ASCII digits (year not 0000), optionally one space
+# and a valid HH:mm:ss time of day.
+PURCHASE_DATE = (r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+                 r"(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z")
 
 TYPED_COLUMNS = ["row_no", "customer_id", "order_status", "payment_method", "shipping_type",
                  "product_type", "total_price", "addon_total", "purchase_day", "month",
@@ -34,11 +36,8 @@ TYPED_COLUMNS = ["row_no", "customer_id", "order_status", "payment_method", "shi
 
 def purchase_day(text: Column) -> Column:
     """The calendar day of a purchase_date text, or null when it is not a real day/time."""
-    part = [F.regexp_extract(text, PURCHASE_DATE, i).try_cast("int") for i in range(1, 7)]
-    has_time = F.regexp_extract(text, PURCHASE_DATE, 4) != ""
-    time_ok = ~has_time | (part[3].between(0, 23) & part[4].between(0, 59)
-                           & part[5].between(0, 59))
-    return F.when(text.rlike(PURCHASE_DATE) & time_ok, calendar_date(part[0], part[1], part[2]))
+    return F.when(text.rlike(PURCHASE_DATE),
+                  parse_day(F.substring(text, 1, 10), "yyyy-MM-dd"))
 
 
 def typed_sales(raw: DataFrame) -> DataFrame:

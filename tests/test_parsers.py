@@ -7,9 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.functions.csv_fields import visit_record
-from shoplens.functions.dates import iso_bound, issue_date
-from shoplens.functions.json_lines import is_blank, purchase_record
+from shoplens.functions.csv_fields import with_visit_record
+from shoplens.functions.dates import iso_bound, with_issue_date
+from shoplens.functions.json_lines import is_blank, with_purchase_record
 from shoplens.functions.money import money
 from shoplens.functions.plates import plate_check, rejection_reason
 from shoplens.plans.sales import purchase_day
@@ -21,6 +21,12 @@ def one_column(spark, values, expr, type_="string"):
     return [r[0] for r in df.select(expr(F.col("v"))).collect()]
 
 
+def classified(spark, values, with_fn):
+    """Rows of ``with_fn`` over one text column, in input order."""
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, text string")
+    return with_fn(df, "text").orderBy("i").collect()
+
+
 JSON_CASES = [
     ('{"user_id": "a1", "category": "Books"}', (None, "a1", "Books")),
     ('{"category": "Toys", "user_id": "a2"}', (None, "a2", "Toys")),
@@ -49,7 +55,7 @@ JSON_CASES = [
 
 
 def test_purchase_record(spark):
-    got = one_column(spark, [c for c, _ in JSON_CASES], purchase_record)
+    got = classified(spark, [c for c, _ in JSON_CASES], with_purchase_record)
     for (line, want), row in zip(JSON_CASES, got):
         assert (row.reason, row.user_id, row.category) == want, line
 
@@ -78,14 +84,14 @@ CSV_CASES = [
 
 
 def test_visit_record(spark):
-    got = one_column(spark, [c for c, _ in CSV_CASES], visit_record)
+    got = classified(spark, [c for c, _ in CSV_CASES], with_visit_record)
     for (line, want), row in zip(CSV_CASES, got):
         assert (row.reason, row.user_id, row.source) == want, line
 
 
 def test_long_quoted_field_does_not_overflow(spark):
     long_line = 'u1,"' + "x," * 5000 + '"'
-    row = one_column(spark, [long_line], visit_record)[0]
+    row = classified(spark, [long_line], with_visit_record)[0]
     assert row.reason is None and row.source == "x," * 5000
 
 
@@ -106,6 +112,10 @@ ISSUE_CASES = [
     ("Harbour Chronicle", "Friday, 29.02.23", None, "no_such_day"),
     ("Harbour Chronicle", "Friday, 29.02.24", dt.datetime(2024, 2, 29), None),
     ("Harbour Chronicle", "Friday, 11.13.13", None, "no_such_day"),
+    ("Harbour Chronicle", "Friday, 00.10.13", None, "no_such_day"),
+    ("Daily Meridian", "Friday, 1 January 0000", None, "no_such_day"),
+    ("Daily Meridian", "Friday, 1 January 0001", dt.datetime(1, 1, 1), None),
+    ("Volga Evening Post", "Friday, Octember 2, 2002", None, "bad_format"),
     ("Harbour Chronicle", "n/a", None, "bad_format"),
     ("Harbour Chronicle", None, None, "no_date"),
     ("Harbour Chronicle ", "Friday, 11.10.13", None, "unknown_publisher"),
@@ -116,11 +126,11 @@ ISSUE_CASES = [
 
 
 def test_issue_dates(spark):
-    df = spark.createDataFrame([(p, r) for p, r, _, _ in ISSUE_CASES],
-                               "publisher string, raw_date string")
-    got = df.select(issue_date(F.col("publisher"), F.col("raw_date")).alias("x")).collect()
+    df = spark.createDataFrame([(i, p, r) for i, (p, r, _, _) in enumerate(ISSUE_CASES)],
+                               "i int, publisher string, raw_date string")
+    got = with_issue_date(df).orderBy("i").collect()
     for (pub, raw, want, reason), row in zip(ISSUE_CASES, got):
-        assert (row.x.issued_at, row.x.reason) == (want, reason), (pub, raw)
+        assert (row.issued_at, row.reason) == (want, reason), (pub, raw)
 
 
 @pytest.mark.parametrize("text,want", [
