@@ -6,7 +6,7 @@ centre number and stops only when no point changes cluster.
 
 Each iteration is one pass over the points: the ``k`` centres are literals in the
 assignment expression (no join, nothing broadcast but ``k`` numbers), and one
-grouped aggregation returns ``k`` sums and counts to the driver.  Sums are taken
+global aggregation returns ``k`` sums and counts to the driver.  Sums are taken
 over exact decimals, so the centres -- and therefore the stopping test -- do not
 depend on how the points are partitioned.
 """
@@ -58,21 +58,29 @@ def lloyd(points: DataFrame, key: str, x: str, y: str, k: int = 4,
 
     centres = [(r.x, r.y) for r in first]
     previous: list[tuple[float, float]] | None = None
+    ex, ey = F.col("x").cast(EXACT), F.col("y").cast(EXACT)
     for _ in range(max_iterations):
         assign = nearest(centres, F.col("x"), F.col("y"))
         before = nearest(previous, F.col("x"), F.col("y")) if previous else F.lit(-1)
-        stats = (pts.select(assign.alias("c"), (assign != before).alias("moved"),
-                            F.col("x").cast(EXACT).alias("ex"), F.col("y").cast(EXACT).alias("ey"))
-                 .groupBy("c")
-                 .agg(F.sum("ex").alias("sx"), F.sum("ey").alias("sy"),
-                      F.count(F.lit(1)).alias("n"),
-                      F.count(F.when(F.col("moved"), 1)).alias("moved"))
-                 .collect())
-        moved = sum(r.moved for r in stats)
+        labelled = pts.select(assign.alias("c"), (assign != before).alias("moved"),
+                              ex.alias("ex"), ey.alias("ey"))
+        # One global aggregation: per centre the exact sums and the count, plus the
+        # number of points that changed centre.  Partial sums are combined per
+        # task, so only one small row per task travels.
+        sums = []
+        for j in range(k):
+            mine = F.col("c") == j
+            sums += [F.sum(F.when(mine, F.col("ex"))).alias(f"sx{j}"),
+                     F.sum(F.when(mine, F.col("ey"))).alias(f"sy{j}"),
+                     F.count(F.when(mine, 1)).alias(f"n{j}")]
+        stats = labelled.agg(*sums, F.count(F.when(F.col("moved"), 1)).alias("moved")).first()
         new_centres = list(centres)
-        for r in stats:
-            new_centres[r.c] = (float(Decimal(r.sx) / r.n), float(Decimal(r.sy) / r.n))
-        if moved == 0:
+        for j in range(k):
+            n = stats[f"n{j}"]
+            if n:
+                new_centres[j] = (float(Decimal(stats[f"sx{j}"]) / n),
+                                  float(Decimal(stats[f"sy{j}"]) / n))
+        if stats["moved"] == 0:
             final = nearest(centres, F.col("x"), F.col("y"))
             cx = F.element_at(F.array(*[F.lit(c[0]) for c in new_centres]), final + 1)
             cy = F.element_at(F.array(*[F.lit(c[1]) for c in new_centres]), final + 1)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -18,11 +19,12 @@ from shoplens.sources.tables import SALES_COLUMNS, read_table
 def customer_spend_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
     """Four spend groups of customers by (total_spend, addon_spend), unscaled.
 
-    The profile is materialised once (a reliable checkpoint in the shared
-    folder) because every clustering iteration reads it again.
+    The profile (one small row per customer) is persisted because every
+    clustering iteration reads it again; its lineage is two aggregations, so a
+    lost block is simply recomputed.
     """
     profile = customer_profile(spark, tables_dir).select(
-        "customer_id", "total_spend", "addon_spend").checkpoint(eager=True)
+        "customer_id", "total_spend", "addon_spend").persist(StorageLevel.MEMORY_AND_DISK)
     clusters = lloyd(profile, "customer_id", "total_spend", "addon_spend", k=k)
     return clusters.select("customer_id", "cluster", F.col("center_x").alias("center_spend"),
                            F.col("center_y").alias("center_addon"))
@@ -56,7 +58,7 @@ def cancellation_pipeline() -> Pipeline:
         StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
         VectorAssembler(inputCols=encoded + ["quantity"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01),
     ])
 
 
@@ -77,7 +79,8 @@ def cancellation_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     cancel_probability and predicted_cancelled.  Quality is judged on the
     'test' rows, which the model never saw.
     """
-    orders = labelled_orders(read_table(spark, tables_dir, "shop_orders")).persist()
+    orders = labelled_orders(read_table(spark, tables_dir, "shop_orders")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     model = fit_cancellation_model(orders)
     scored = model.transform(orders)
     return scored.select(
