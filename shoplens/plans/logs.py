@@ -24,7 +24,7 @@ from shoplens.functions.json_lines import is_blank, with_purchase_record
 from shoplens.operators.filtering import keep_rows
 from shoplens.operators.latest import latest_by_key
 from shoplens.operators.ordering import prefix_max_before, top_k
-from shoplens.sources.logs import body_lines, distinct_lines, log_position
+from shoplens.sources.logs import body_lines, distinct_lines, log_position, strip_one_cr
 from shoplens.sources.tables import read_table
 
 PURCHASE_COLUMNS = ["file_name", "line_no", "logged_at", "user_id", "category"]
@@ -312,3 +312,26 @@ def late_visit_lines(spark: SparkSession, tables_dir: str,
     lag = (F.col("prior_t") - F.col("t")) / F.lit(1_000_000.0)
     return (with_prior.where(F.col("prior_t") - F.col("t") > tolerance_seconds * 1_000_000)
             .select("file_name", "line_no", "logged_at", lag.alias("lag_seconds")))
+
+
+def log_line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per log and file: how many distinct lines ended in each outcome.
+
+    Outcomes: ``header`` (line 1), ``skipped`` (empty, or only white space in the
+    purchase log), ``valid``, or the refusal reason of a malformed line.  Lines
+    re-sent several times count once.  A monitoring view of the collectors: the
+    outcomes of a file add up to its number of distinct lines.
+    """
+    def outcomes(log: str, classify, skipped) -> DataFrame:
+        raw = distinct_lines(read_table(spark, tables_dir, f"{log}_log"))
+        body = classify(raw, dedupe=False).select(
+            "file_name", F.coalesce("reason", F.lit("valid")).alias("outcome"))
+        lines = raw.select("file_name", "line_no", strip_one_cr(F.col("line")).alias("text"))
+        other = lines.select("file_name", F.when(F.col("line_no") == 1, F.lit("header"))
+                             .when(skipped(F.col("text")), F.lit("skipped")).alias("outcome"))
+        return (body.unionByName(other.where(F.col("outcome").isNotNull()))
+                .withColumn("log_name", F.lit(log)))
+    both = outcomes("visit", classify_visit_lines, lambda t: t == "").unionByName(
+        outcomes("purchase", classify_purchase_lines, is_blank))
+    return (both.groupBy("log_name", "file_name", "outcome")
+            .agg(F.count(F.lit(1)).alias("lines")))

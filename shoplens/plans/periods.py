@@ -46,9 +46,17 @@ def expand_date_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def requests_without_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Requests that gave no day (bad bounds, null bounds or reversed)."""
-    return keep_rows(load_requests(spark, tables_dir), ~F.col("has_days"),
-                     ["request_id", "start_date", "end_date"])
+    """Requests that gave no day, with the first reason: ``missing_start``,
+    ``missing_end`` (null bound), ``bad_start``, ``bad_end`` (not a real
+    ``yyyy-M-d`` day) or ``reversed`` (start after end)."""
+    reason = (F.when(F.col("start_date").isNull(), F.lit("missing_start"))
+              .when(F.col("end_date").isNull(), F.lit("missing_end"))
+              .when(F.col("start").isNull(), F.lit("bad_start"))
+              .when(F.col("end").isNull(), F.lit("bad_end"))
+              .otherwise(F.lit("reversed")))
+    return (keep_rows(load_requests(spark, tables_dir), ~F.col("has_days"),
+                      ["request_id", "start_date", "end_date", "start", "end"])
+            .select("request_id", "start_date", "end_date", reason.alias("reason")))
 
 
 def date_range_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
