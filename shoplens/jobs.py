@@ -18,7 +18,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.operators.filtering import keep_rows
 from shoplens.plans import issues, logs, periods, plates, sales, text
+from shoplens.sources.logs import distinct_lines
 from shoplens.sources.sinks import read_current, write_csv, write_parquet, write_text_value
 from shoplens.sources.tables import read_table
 
@@ -58,10 +60,10 @@ def write_parsed_logs(spark: SparkSession, tables_dir: str, out_dir: str) -> dic
     for log, classify, columns in (
             ("purchase", logs.classify_purchase_lines, logs.PURCHASE_COLUMNS),
             ("visit", logs.classify_visit_lines, logs.VISIT_COLUMNS)):
-        classified = classify(read_table(spark, tables_dir, f"{log}_log")) \
+        classified = classify(read_table(spark, tables_dir, f"{log}_log"), dedupe=False) \
             .persist(StorageLevel.MEMORY_AND_DISK)
         written[f"{log}s"] = write_parquet(
-            classified.where(F.col("reason").isNull()).select(*columns),
+            distinct_lines(keep_rows(classified, F.col("reason").isNull(), columns)),
             _out(out_dir, f"{log}s"))
         written[f"{log}_rejects"] = write_parquet(logs.rejects_from(classified),
                                                   _out(out_dir, f"{log}_rejects"))

@@ -35,46 +35,63 @@ REJECT_COLUMNS = ["file_name", "line_no", "line", "reason"]
 # ------------------------------------------------------------------- parsing
 
 def classify_purchase_lines(raw: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Every distinct, non-blank purchase line below the header, with ``reason``.
+    """Every non-blank purchase line below the header, with ``reason``.
 
     ``reason`` is null for a valid line; valid lines also carry the decoded
-    ``user_id`` and ``category``.  ``dedupe=False`` skips collapsing re-sent
-    copies, for consumers that are insensitive to them (last-position wins).
+    ``user_id`` and ``category``.  ``dedupe`` keeps one row per line.
     """
-    lines = body_lines(raw, dedupe).where(~is_blank(F.col("text")))
-    return with_purchase_record(lines, "text").select(
+    lines = body_lines(raw, dedupe=False).where(~is_blank(F.col("text")))
+    out = with_purchase_record(lines, "text").select(
         "file_name", "line_no", "logged_at", "line", "reason", "user_id", "category")
+    return distinct_lines(out) if dedupe else out
 
 
 def classify_visit_lines(raw: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Every distinct, non-empty visit line below the header, with ``reason``."""
-    lines = body_lines(raw, dedupe).where(F.col("text") != "")
-    return with_visit_record(lines, "text").select(
+    """Every non-empty visit line below the header, with ``reason``."""
+    lines = body_lines(raw, dedupe=False).where(F.col("text") != "")
+    out = with_visit_record(lines, "text").select(
         "file_name", "line_no", "logged_at", "line", "reason", "user_id", "source")
+    return distinct_lines(out) if dedupe else out
+
+
+def _kept(classified: DataFrame, keep, columns: list[str], dedupe: bool) -> DataFrame:
+    """Rows passing ``keep`` with ``columns``; one row per line when ``dedupe``.
+
+    Parsing happens before the de-duplication: re-sent copies are identical, so
+    they parse identically, and the shuffle that removes them then carries only
+    the parsed columns the caller needs instead of whole raw lines.
+    """
+    key = ["file_name", "line_no"]
+    carried = key + [c for c in columns if c not in key] if dedupe else columns
+    rows = keep_rows(classified, keep, carried)
+    return distinct_lines(rows).select(*columns) if dedupe else rows
 
 
 def purchases_from(raw: DataFrame, dedupe: bool = True,
                    columns: list[str] | None = None) -> DataFrame:
     """Valid purchase records: file_name, line_no, logged_at, user_id, category.
 
-    ``columns`` narrows the output (and so the scan) to what the caller needs.
+    ``columns`` narrows the output (and so the scan and the shuffle) to what the
+    caller needs.
     """
-    return keep_rows(classify_purchase_lines(raw, dedupe), F.col("reason").isNull(),
-                     columns or PURCHASE_COLUMNS)
+    return _kept(classify_purchase_lines(raw, dedupe=False), F.col("reason").isNull(),
+                 columns or PURCHASE_COLUMNS, dedupe)
 
 
 def visits_from(raw: DataFrame, dedupe: bool = True,
                 columns: list[str] | None = None) -> DataFrame:
     """Valid visit records: file_name, line_no, logged_at, user_id, source.
 
-    ``columns`` narrows the output (and so the scan) to what the caller needs.
+    ``columns`` narrows the output (and so the scan and the shuffle) to what the
+    caller needs.
     """
-    return keep_rows(classify_visit_lines(raw, dedupe), F.col("reason").isNull(),
-                     columns or VISIT_COLUMNS)
+    return _kept(classify_visit_lines(raw, dedupe=False), F.col("reason").isNull(),
+                 columns or VISIT_COLUMNS, dedupe)
 
 
-def rejects_from(classified: DataFrame) -> DataFrame:
-    return keep_rows(classified, F.col("reason").isNotNull(), REJECT_COLUMNS)
+def rejects_from(classified: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Refused lines with their reason, one row per line."""
+    return _kept(classified, F.col("reason").isNotNull(), REJECT_COLUMNS, dedupe)
 
 
 def load_purchases(spark: SparkSession, tables_dir: str, dedupe: bool = True,
@@ -111,12 +128,14 @@ def parse_visit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def purchase_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Malformed purchase lines with the first reason each was refused."""
-    return rejects_from(classify_purchase_lines(read_table(spark, tables_dir, "purchase_log")))
+    raw = read_table(spark, tables_dir, "purchase_log")
+    return rejects_from(classify_purchase_lines(raw, dedupe=False))
 
 
 def visit_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visit lines that are not exactly two well-quoted CSV fields, with the reason."""
-    return rejects_from(classify_visit_lines(read_table(spark, tables_dir, "visit_log")))
+    raw = read_table(spark, tables_dir, "visit_log")
+    return rejects_from(classify_visit_lines(raw, dedupe=False))
 
 
 # -------------------------------------------------------------------- lookup

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplens.plans.logs import buyers, classify_purchase_lines, visits_from
+from shoplens.plans.logs import buyers, purchases_from, visits_from
 from shoplens.plans.plates import VALIDATED_COLUMNS, validate
 from shoplens.plans.text import line_feeds
 from shoplens.sources.logs import log_position
@@ -58,8 +58,8 @@ def lookup_updates(purchase_lines: DataFrame) -> DataFrame:
     re-sent copies land where their position puts them; no de-duplication state
     is needed.
     """
-    valid = (classify_purchase_lines(purchase_lines, dedupe=False)
-             .where(F.col("reason").isNull()))
+    valid = purchases_from(purchase_lines, dedupe=False,
+                           columns=["file_name", "line_no", "user_id", "category"])
     winner = F.max_by(F.struct("category", "file_name", "line_no"), log_position())
     return (valid.groupBy("user_id").agg(winner.alias("w"))
             .select("user_id", F.col("w.category").alias("category"),
