@@ -15,14 +15,19 @@ from pyspark.sql import functions as F
 LINE_KEY = ("file_name", "line_no")
 
 
-def distinct_lines(raw: DataFrame) -> DataFrame:
+def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per ``(file_name, line_no)``.
 
-    ``dropDuplicates`` plans as a hash aggregate with a map-side partial step, so a
-    line re-sent many times collapses before the shuffle and a hot line never
-    lands whole in one reducer.
+    Copies of a line are identical in every column, so in batch a plain
+    ``distinct`` over the carried columns removes them: it plans as a hash
+    aggregation with a map-side partial step (a line re-sent many times
+    collapses before the shuffle), where ``dropDuplicates`` on the key would
+    need a sort-based aggregation to carry the string columns.  A stream keeps
+    only the key in its de-duplication state.
     """
-    return raw.dropDuplicates(list(LINE_KEY))
+    if lines.isStreaming:
+        return lines.dropDuplicates(list(LINE_KEY))
+    return lines.distinct()
 
 
 def strip_one_cr(line: Column) -> Column:
