@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.sources.files import read_text_files
 from shoplens.sources.tables import read_table
 
 
@@ -26,3 +27,9 @@ def line_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: line feeds over all text files (copies of a file count separately)."""
     per_file = line_count_per_file(spark, tables_dir)
     return per_file.agg(F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines"))
+
+
+def line_count_of_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row: line feeds over all text files below ``path`` (files read directly)."""
+    return read_text_files(spark, path).agg(
+        F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines"))
