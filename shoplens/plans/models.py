@@ -76,7 +76,7 @@ def cancellation_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on four fifths of the labelled orders and score every labelled order.
 
     Columns: row_no, split ('train' or 'test'), cancelled (the true label),
-    cancel_probability and predicted_cancelled.  Quality is judged on the
+    cancel_probability and predicted_cancelled.  Quality is measured on the
     'test' rows, which the model never saw.
     """
     orders = labelled_orders(read_table(spark, tables_dir, "shop_orders")) \
