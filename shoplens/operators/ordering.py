@@ -18,7 +18,8 @@ def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
 
 
 def prefix_max_before(df: DataFrame, group: str, order: str, value: str,
-                      out: str = "prior_max", block_size: int = 65_536) -> DataFrame:
+                      out: str = "prior_max", block_size: int = 65_536,
+                      distinct_rows: bool = False) -> DataFrame:
     """Add ``out`` = max of ``value`` over the rows of the same ``group`` with smaller ``order``.
 
     A plain window partitioned by ``group`` would put a whole group -- a whole log
@@ -32,11 +33,17 @@ def prefix_max_before(df: DataFrame, group: str, order: str, value: str,
        partitions never exceed ``block_size`` rows);
 
     and the answer is the larger of 2 and 3.  ``order`` values must be unique
-    within a group.
+    within a group; ``distinct_rows`` first drops repeated rows, inside the same
+    partitioning by (group, block) that the window needs, so the rows are
+    shuffled once.
     """
     block = F.floor(F.col(order) / F.lit(block_size)).alias("__block")
-    with_block = df.withColumn("__block", block)
-    blocks = (with_block.groupBy(group, "__block").agg(F.max(value).alias("__bmax"))
+    based = df.withColumn("__block", block)
+    with_block = based.repartition(group, "__block")
+    if distinct_rows:
+        with_block = with_block.distinct()
+    # block maxima straight from the input: partial maxima per task, then a small shuffle
+    blocks = (based.groupBy(group, "__block").agg(F.max(value).alias("__bmax"))
               .withColumn("__before_block",
                           F.max("__bmax").over(Window.partitionBy(group).orderBy("__block")
                                                .rowsBetween(Window.unboundedPreceding, -1)))

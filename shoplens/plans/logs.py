@@ -324,10 +324,12 @@ def redelivered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_visit_lines(spark: SparkSession, tables_dir: str,
                      tolerance_seconds: int = 3600) -> DataFrame:
     """Lines logged more than ``tolerance_seconds`` before an earlier line of their file."""
-    lines = distinct_lines(read_table(spark, tables_dir, "visit_log")
-                           .select("file_name", "line_no", "logged_at"))
+    lines = read_table(spark, tables_dir, "visit_log").select("file_name", "line_no", "logged_at")
     micros = lines.withColumn("t", F.unix_micros("logged_at"))
-    with_prior = prefix_max_before(micros, "file_name", "line_no", "t", out="prior_t")
+    # copies of a line are identical, so they are dropped inside the operator's own
+    # partitioning instead of by a shuffle of their own
+    with_prior = prefix_max_before(micros, "file_name", "line_no", "t", out="prior_t",
+                                   distinct_rows=True)
     lag = (F.col("prior_t") - F.col("t")) / F.lit(1_000_000.0)
     return (with_prior.where(F.col("prior_t") - F.col("t") > tolerance_seconds * 1_000_000)
             .select("file_name", "line_no", "logged_at", lag.alias("lag_seconds")))
