@@ -179,8 +179,19 @@ def funnel_from(visits: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def load_funnel(spark: SparkSession, tables_dir: str,
                 visit_columns: list[str] | None = None) -> DataFrame:
-    lookup = load_lookup(spark, tables_dir)
-    return funnel_from(load_visits(spark, tables_dir, columns=visit_columns), lookup)
+    """Funnel rows, one per visit line, with the requested visit columns and category.
+
+    Visits are joined before re-sent copies are removed: copies join identically,
+    so a ``distinct`` over the (smaller) joined rows, keyed by the line, gives the
+    same rows while the visit log crosses the network once, for the join -- or not
+    at all when AQE broadcasts a small lookup.
+    """
+    key = ["file_name", "line_no"]
+    wanted = visit_columns or VISIT_COLUMNS
+    carried = key + [c for c in wanted if c not in key and c != "user_id"] + ["user_id"]
+    visits = load_visits(spark, tables_dir, dedupe=False, columns=carried)
+    joined = funnel_from(visits, load_lookup(spark, tables_dir)).distinct()
+    return joined.select(*wanted, "category")
 
 
 def purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,8 +219,11 @@ def funnel_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source: valid visits, visits the funnel keeps, and their ratio."""
     lookup = load_lookup(spark, tables_dir)
-    flagged = load_visits(spark, tables_dir, columns=["user_id", "source"]).join(
-        buyers(lookup).select("user_id", F.lit(1).alias("is_buyer")), "user_id", "left")
+    visits = load_visits(spark, tables_dir, dedupe=False,
+                         columns=["file_name", "line_no", "source", "user_id"])
+    # copies join identically; they are removed after the join (see load_funnel)
+    flagged = visits.join(buyers(lookup).select("user_id", F.lit(1).alias("is_buyer")),
+                          "user_id", "left").drop("user_id").distinct()
     return (flagged.groupBy("source")
             .agg(F.count(F.lit(1)).alias("visits"), F.count("is_buyer").alias("buyer_visits"))
             .withColumn("conversion", F.col("buyer_visits") / F.col("visits")))
@@ -232,8 +246,10 @@ def category_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
 def non_buyer_visits_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits and visitors per source from users absent from the purchase lookup."""
     lookup = load_lookup(spark, tables_dir).select("user_id")
-    return (load_visits(spark, tables_dir, columns=["user_id", "source"])
-            .join(lookup, "user_id", "left_anti")
+    visits = load_visits(spark, tables_dir, dedupe=False,
+                         columns=["file_name", "line_no", "source", "user_id"])
+    # copies are removed after the anti-join, from the smaller non-buyer rows
+    return (visits.join(lookup, "user_id", "left_anti").distinct()
             .groupBy("source")
             .agg(F.count(F.lit(1)).alias("visits"),
                  F.count_distinct("user_id").alias("visitors")))
