@@ -69,3 +69,27 @@ def test_upsert_skips_merged_files(spark, tmp_path):
     again = upsert.purchase_lookup_upsert(spark, tables, root)
     assert committed_versions(spark, root) == versions
     assert {r.user_id: r.category for r in again.collect()} == {"a": None, "b": "Z"}
+
+
+def test_writing_jobs_publish_every_output(spark, sf0001, tmp_path):
+    from shoplens.sources.sinks import read_current
+    out = str(tmp_path / "out")
+    written = {}
+    for job in ("issues", "periods", "logs", "plates", "sales-report"):
+        written.update(jobs.JOBS[job](spark, sf0001, out))
+    assert set(written) == {
+        "issues", "issue_rejects", "requested_days", "requests_without_days", "purchases",
+        "purchase_rejects", "visits", "visit_rejects", "purchase_lookup", "validated_plates",
+        "sales_rows", "sales_rejects", "customer_profile", "report_shipping", "report_product",
+        "report_month", "report_quarter"}
+    for name in ("issues", "requested_days", "purchase_lookup", "validated_plates"):
+        assert read_current(spark, f"{out}/{name}").count() > 0
+    month = [r.group_key for r in jobs.read_sales_report(spark, out, "month").collect()]
+    assert month == sorted(month) and month
+
+
+def test_command_line(spark, sf0001, tmp_path, capsys):
+    from shoplens.__main__ import main
+    assert main(["line-count", "--tables", sf0001, "--out", str(tmp_path)]) == 0
+    name, path = capsys.readouterr().out.strip().split("\t")
+    assert name == "line_count" and path.startswith(str(tmp_path))
