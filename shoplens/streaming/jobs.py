@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoplens.operators.joins import DEFAULT_MAX_BROADCAST_BYTES, join_checked
 from shoplens.plans.logs import buyers, purchases_from, visits_from
 from shoplens.plans.plates import VALIDATED_COLUMNS, validate
 from shoplens.plans.text import line_feeds
@@ -24,15 +25,19 @@ HOUR = "1 hour"
 
 # ---------------------------------------------------------------- funnel
 
-def funnel_rows(visit_lines: DataFrame, lookup: DataFrame) -> DataFrame:
+def funnel_rows(visit_lines: DataFrame, lookup: DataFrame,
+                max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
     """Funnel rows keyed by visit line, from a stream of raw visit lines.
 
     Re-sent copies are dropped by a stateful ``dropDuplicates`` on the line key,
     which remembers every key seen, across batches and restarts.  The lookup is
-    a static table (materialise it before starting; it is joined every batch).
+    a static table (materialise it before starting; it is joined every batch);
+    it is broadcast only if its measured size is under ``max_broadcast_bytes``,
+    so a hot visitor never funnels a micro-batch's share of rows into one task
+    when the lookup is small, and a large lookup is shuffle-joined instead.
     """
     visits = visits_from(visit_lines)
-    return (visits.join(buyers(lookup), "user_id", "inner")
+    return (join_checked(visits, buyers(lookup), "user_id", "inner", max_broadcast_bytes)
             .select("file_name", "line_no", "user_id", "source", "category"))
 
 

@@ -93,3 +93,20 @@ def test_line_count_stream_counts_a_file_once(spark, tmp_path):
 def test_batch_validation_matches_stream_columns():
     assert plates.VALIDATED_COLUMNS == ["read_id", "car_id", "is_valid", "number", "region",
                                         "message"]
+
+
+def test_checked_join_broadcasts_only_small_sides(spark):
+    from shoplens.operators.joins import join_checked, measured_bytes
+    big = spark.createDataFrame([(i % 5, i) for i in range(100)], "k long, v long")
+    small = spark.createDataFrame([(k, f"name{k}") for k in range(5)], "k long, name string")
+    assert 5 * (8 + 32) <= measured_bytes(small) <= 5 * (8 + 32 + 6)
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan(join_checked(big, small, "k"))
+        assert "BroadcastHashJoin" not in plan(join_checked(big, small, "k", max_bytes=10))
+        assert join_checked(big, small, "k", max_bytes=10).count() == 100
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
