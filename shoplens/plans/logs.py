@@ -237,7 +237,8 @@ def visiting_users(visits: DataFrame) -> DataFrame:
 def category_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per last purchase category: buyers, and how many of them visited."""
     lookup = buyers(load_lookup(spark, tables_dir))
-    visited = visiting_users(load_visits(spark, tables_dir, dedupe=False, columns=["user_id"])).withColumn("visited", F.lit(1))
+    visits = load_visits(spark, tables_dir, dedupe=False, columns=["user_id"])
+    visited = visiting_users(visits).withColumn("visited", F.lit(1))
     return (lookup.join(visited, "user_id", "left").groupBy("category")
             .agg(F.count(F.lit(1)).alias("buyers"),
                  F.count("visited").alias("visiting_buyers")))
@@ -258,7 +259,8 @@ def non_buyer_visits_by_source(spark: SparkSession, tables_dir: str) -> DataFram
 def buyers_without_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lookup users with no valid visit line."""
     lookup = load_lookup(spark, tables_dir).select("user_id", "category")
-    return lookup.join(visiting_users(load_visits(spark, tables_dir, dedupe=False, columns=["user_id"])), "user_id", "left_anti")
+    visits = load_visits(spark, tables_dir, dedupe=False, columns=["user_id"])
+    return lookup.join(visiting_users(visits), "user_id", "left_anti")
 
 
 def visits_per_user(visits: DataFrame) -> DataFrame:

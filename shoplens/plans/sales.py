@@ -187,7 +187,8 @@ def customer_profile_head(spark: SparkSession, tables_dir: str, n: int = 5) -> D
 def top_customers_by_spend(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` customers with the largest completed spend, ties to the smaller id."""
     order = (F.col("total_spend").desc(), F.col("customer_id").asc())
-    return top_k(customer_profile(spark, tables_dir), k, *order).select("position", "customer_id", "total_spend", "addon_spend")
+    return top_k(customer_profile(spark, tables_dir), k, *order).select(
+        "position", "customer_id", "total_spend", "addon_spend")
 
 
 # ----------------------------------------------------------------- breakdowns
@@ -235,7 +236,8 @@ def revenue_by_payment_method(spark: SparkSession, tables_dir: str) -> DataFrame
                   .where(F.col("payment_method").isNotNull())
                   .groupBy("payment_method")
                   .agg(F.count(F.lit(1)).alias("orders"),
-                       F.coalesce(F.sum("total_amount"), F.lit(0).cast(MONEY_TYPE)).alias("amount")))
+                       F.coalesce(F.sum("total_amount"),
+                                  F.lit(0).cast(MONEY_TYPE)).alias("amount")))
     total = per_method.agg(F.sum("amount")).scalar()
     return per_method.select(
         "payment_method", "orders", F.col("amount").cast("double").alias("revenue"),
