@@ -35,15 +35,21 @@ def with_visit_record(df: DataFrame, text: str = "text") -> DataFrame:
     """Classify non-empty visit lines: add ``reason``, ``user_id`` and ``source``.
 
     ``reason`` is null for a valid two-field line, ``bad_quotes`` for broken
-    quoting, else ``fields_N``.  Each regular expression runs once per line: the
-    raw fields are extracted in one projection and unquoted in the next.
+    quoting, else ``fields_N``.  A line without any quote -- nearly every line --
+    is split on commas directly; only lines holding a quote go through the
+    regular expressions.  Each expression runs once per line: the raw fields are
+    extracted in one projection and unquoted in the next.
     """
     line = F.col(text)
-    staged = df.withColumns({
-        "__well_formed": line.rlike(WELL_FORMED),
-        "__fields": field_count(line),
-        "__f1": F.regexp_extract(line, TWO_FIELDS, 1),
-        "__f2": F.regexp_extract(line, TWO_FIELDS, 2),
+    quoted = F.col("__quoted")
+    plain = F.split(line, ",", -1)
+    staged = df.withColumn("__quoted", F.instr(line, '"') > 0).withColumns({
+        "__well_formed": F.when(quoted, line.rlike(WELL_FORMED)).otherwise(F.lit(True)),
+        "__fields": F.when(quoted, field_count(line)).otherwise(F.size(plain)),
+        "__f1": F.when(quoted, F.regexp_extract(line, TWO_FIELDS, 1))
+                 .otherwise(F.element_at(plain, 1)),
+        "__f2": F.when(quoted, F.regexp_extract(line, TWO_FIELDS, 2))
+                 .otherwise(F.element_at(plain, -1)),
     })
     n = F.col("__fields")
     reason = (F.when(~F.col("__well_formed"), F.lit(BAD_QUOTES))
@@ -52,4 +58,4 @@ def with_visit_record(df: DataFrame, text: str = "text") -> DataFrame:
     return (staged.withColumn("reason", reason)
             .withColumn("user_id", F.when(valid, unquote(F.col("__f1"))))
             .withColumn("source", F.when(valid, unquote(F.col("__f2"))))
-            .drop("__well_formed", "__fields", "__f1", "__f2"))
+            .drop("__quoted", "__well_formed", "__fields", "__f1", "__f2"))

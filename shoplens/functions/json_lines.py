@@ -34,15 +34,28 @@ def is_blank(text: Column) -> Column:
     return text.rlike(BLANK_LINE)
 
 
+def _count(text: Column, ch: str) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
+
+
 def _single_value(df: DataFrame, text: str, out: str) -> DataFrame:
     """Add ``out``: true when ``text`` holds nothing after its first JSON value.
 
-    Meant for text that already parsed.  With string literals blanked, a
-    container value is alone iff walking its brackets never goes below depth 0,
-    returns to depth 0 exactly once, and the text ends at that closing bracket.
+    Meant for text that already parsed.  Fast path: a text that starts with
+    ``{``, ends with ``}`` (JSON white space aside) and holds no other brace is
+    one object with nothing after it, since the parsed object can only close at
+    the one ``}``.  Otherwise, with string literals blanked, a container value is
+    alone iff walking its brackets never goes below depth 0, returns to depth 0
+    exactly once, and the text ends at that closing bracket.
     """
-    core = F.regexp_replace(F.regexp_replace(F.col(text), JSON_STRING, '""'), JSON_WS_EDGES, "")
-    staged = df.withColumn("__core", core)
+    raw = F.col(text)
+    trimmed = F.btrim(raw, F.lit(" \t\n\r"))
+    simple = (trimmed.startswith("{") & trimmed.endswith("}")
+              & (_count(raw, "{") == 1) & (_count(raw, "}") == 1))
+    staged = df.withColumn("__simple", simple)
+    core = F.when(~F.col("__simple"),
+                  F.regexp_replace(F.regexp_replace(raw, JSON_STRING, '""'), JSON_WS_EDGES, ""))
+    staged = staged.withColumn("__core", core)
     brackets = F.split(F.regexp_replace(F.col("__core"), r"[^\[\]{}]", ""), "")
 
     def step(acc, ch):
@@ -58,7 +71,9 @@ def _single_value(df: DataFrame, text: str, out: str) -> DataFrame:
     core_col = F.col("__core")
     container = (core_col.rlike(r"\A[\[{]") & core_col.rlike(r"[\]}]\z")
                  & (walk["closes"] == 1) & (walk["depth"] == 0) & ~walk["negative"])
-    return staged.withColumn(out, container | core_col.rlike(SCALAR_ALONE)).drop("__core")
+    alone = F.when(F.col("__simple"), F.lit(True)).otherwise(
+        container | core_col.rlike(SCALAR_ALONE))
+    return staged.withColumn(out, alone).drop("__simple", "__core")
 
 
 def with_purchase_record(df: DataFrame, text: str = "text") -> DataFrame:

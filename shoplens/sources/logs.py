@@ -32,7 +32,8 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 def strip_one_cr(line: Column) -> Column:
     """Remove a single trailing carriage return (lines may end in ``\\r\\n``)."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)) \
+        .otherwise(line)
 
 
 def body_lines(raw: DataFrame, dedupe: bool = True) -> DataFrame:
