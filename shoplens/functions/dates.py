@@ -41,28 +41,17 @@ NO_SUCH_DAY = "no_such_day"
 BAD_FORMAT = "bad_format"
 
 
-def _style_parts(raw: Column, style: str) -> tuple[Column, Column, Column]:
-    """(fits, weekday, day text as ``yyyy-M-d``) for one style.
+# Separator of the rewritten parts; white space, digits and names never hold it.
+_SEP = "\u0001"
+# Per style, the groups that hold (weekday, year, month, day) in its pattern.
+_GROUPS = {"month_d_yyyy": (1, 4, 2, 3), "dd_mm_yy": (1, 4, 3, 2), "d_month_yyyy": (1, 4, 3, 2)}
 
-    A four-digit year of 0000 fits the shape but names no day; its day text is
-    left null.
-    """
-    pattern = ISSUE_STYLES[style]
-
-    def g(i: int) -> Column:
-        return F.regexp_extract(raw, pattern, i)
 
-    if style == "month_d_yyyy":
-        year, month, day = g(4), month_number(g(2)).cast("string"), g(3)
-    elif style == "dd_mm_yy":
-        yy = g(4)
-        year = F.concat(F.when(yy >= F.lit(f"{TWO_DIGIT_YEAR_PIVOT:02d}"), F.lit("19"))
-                        .otherwise(F.lit("20")), yy)
-        month, day = g(3), g(2)
-    else:
-        year, month, day = g(4), month_number(g(3)).cast("string"), g(2)
-    text = F.when(year != "0000", F.concat_ws("-", year, month, day))
-    return raw.rlike(pattern), g(1), text
+def _style_parts(raw: Column, style: str) -> Column:
+    """One regular-expression pass: ``weekday SEP year SEP month SEP day`` when the
+    text fits the style, else the text unchanged (so a fit shows as a change)."""
+    wd, y, m, d = _GROUPS[style]
+    return F.regexp_replace(raw, ISSUE_STYLES[style], _SEP.join(f"${g}" for g in (wd, y, m, d)))
 
 
 def with_issue_date(df: DataFrame, publisher: str = "publisher", raw: str = "raw_date",
@@ -72,24 +61,35 @@ def with_issue_date(df: DataFrame, publisher: str = "publisher", raw: str = "raw
     ``issued_at`` is the day at midnight as ``timestamp_ntz`` or null; ``reason``
     says why it is null (``unknown_publisher``, ``no_date``, ``no_such_day``,
     ``bad_format``).  The printed weekday is kept but never checked here.  Only
-    the publisher's own style is tried for a row.  The work is split into two
-    projections so each regular expression runs once per row and the parsed day
-    is reused by the later columns instead of being recomputed.
+    the publisher's own style is tried for a row, in one regular-expression pass
+    that rewrites a fitting date into its parts; the parsed day is computed once,
+    in its own projection, and reused by the later columns.
     """
     styles = publisher_styles or DEFAULT_PUBLISHER_STYLES
     pub, text = F.col(publisher), F.col(raw)
-    fits_case = wd_case = day_case = None
+    rewritten = None
     for name, style in styles.items():
-        fits, weekday, day_text = _style_parts(text, style)
         is_pub = pub == F.lit(name)
-        fits_case = F.when(is_pub, fits) if fits_case is None else fits_case.when(is_pub, fits)
-        wd_case = F.when(is_pub, weekday) if wd_case is None else wd_case.when(is_pub, weekday)
-        day_case = (F.when(is_pub, day_text) if day_case is None
-                    else day_case.when(is_pub, day_text))
+        parts = _style_parts(text, style)
+        rewritten = F.when(is_pub, parts) if rewritten is None else rewritten.when(is_pub, parts)
     known = F.coalesce(pub.isin(*styles.keys()), F.lit(False))
-    staged = df.withColumns({
-        "__known": known, "__fits": F.coalesce(fits_case, F.lit(False)),
-        "__weekday": wd_case, "__day": parse_day(day_case)})
+    staged = df.withColumns({"__known": known, "__parts": rewritten})
+    parts = F.col("__parts")
+    fits = F.coalesce((parts != text) & parts.contains(_SEP), F.lit(False))
+    pieces = F.split(parts, _SEP, -1)
+    year, month, day = (F.element_at(pieces, 2), F.element_at(pieces, 3),
+                        F.element_at(pieces, 4))
+    two_digit = F.length(year) == 2
+    full_year = F.when(two_digit, F.concat(
+        F.when(year >= F.lit(f"{TWO_DIGIT_YEAR_PIVOT:02d}"), F.lit("19")).otherwise(F.lit("20")),
+        year)).otherwise(year)
+    month_num = F.coalesce(month_number(month).cast("string"), month)
+    day_text = F.when(full_year != "0000", F.concat_ws("-", full_year, month_num, day))
+    staged = staged.withColumns({
+        "__fits": fits,
+        "__weekday": F.when(fits, F.element_at(pieces, 1)),
+        "__day": F.when(fits, parse_day(day_text)),
+    }).drop("__parts")
     reason = (F.when(~F.col("__known"), F.lit(UNKNOWN_PUBLISHER))
               .when(text.isNull(), F.lit(NO_DATE))
               .when(~F.col("__fits"), F.lit(BAD_FORMAT))
