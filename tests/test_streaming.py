@@ -110,3 +110,25 @@ def test_checked_join_broadcasts_only_small_sides(spark):
         assert join_checked(big, small, "k", max_bytes=10).count() == 100
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_watermarked_hours_drop_lines_after_their_hour_closed(spark, tmp_path):
+    import datetime as dt
+    root = str(tmp_path)
+    t = dt.datetime(2024, 1, 1)
+
+    def at(h, m):
+        return t + dt.timedelta(hours=h, minutes=m)
+    # made-up visit log: line 5 arrives after the watermark passed 11:00
+    first = [("v.csv", 1, at(9, 59), "user_id,source"), ("v.csv", 2, at(10, 5), "u1,a"),
+             ("v.csv", 3, at(10, 40), "u2,a"), ("v.csv", 4, at(12, 30), "u3,b")]
+    second = [("v.csv", 5, at(10, 50), "u4,a"), ("v.csv", 6, at(14, 0), "u5,b"),
+              ("v.csv", 3, at(10, 40), "u2,a")]
+    src = os.path.join(root, "in")
+    for k, chunk in enumerate([first, second]):
+        deliver(spark, src, "visit_log", chunk, k)
+        jobs.start_hourly_visits_with_watermark(table_stream(spark, src, "visit_log", 1),
+                                                f"{root}/out", f"{root}/ckpt")
+    got = sorted((r.window_start, r.source, r.visits)
+                 for r in jobs.read_parquet_sink(spark, f"{root}/out").collect())
+    assert got == [(at(10, 0), "a", 2), (at(12, 0), "b", 1)]
