@@ -46,9 +46,11 @@ def expand_date_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def requests_without_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Requests that gave no day, with the first reason: ``missing_start``,
-    ``missing_end`` (null bound), ``bad_start``, ``bad_end`` (not a real
-    ``yyyy-M-d`` day) or ``reversed`` (start after end)."""
+    """Requests that gave no day, with the first reason for it.
+
+    Reasons: ``missing_start``, ``missing_end`` (null bound), ``bad_start``,
+    ``bad_end`` (not a real ``yyyy-M-d`` day) or ``reversed`` (start after end).
+    """
     reason = (F.when(F.col("start_date").isNull(), F.lit("missing_start"))
               .when(F.col("end_date").isNull(), F.lit("missing_end"))
               .when(F.col("start").isNull(), F.lit("bad_start"))
