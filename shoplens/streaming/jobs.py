@@ -16,7 +16,7 @@ from shoplens.operators.joins import DEFAULT_MAX_BROADCAST_BYTES, join_checked
 from shoplens.plans.logs import buyers, purchases_from, visits_from
 from shoplens.plans.plates import VALIDATED_COLUMNS, validate
 from shoplens.plans.text import line_feeds
-from shoplens.sources.logs import log_position
+from shoplens.sources.logs import distinct_lines, log_position
 from shoplens.streaming.runner import (latest_per_key, per_batch_writer, read_batches,
                                        run_until_drained)
 
@@ -29,16 +29,19 @@ def funnel_rows(visit_lines: DataFrame, lookup: DataFrame,
                 max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
     """Funnel rows keyed by visit line, from a stream of raw visit lines.
 
-    Re-sent copies are dropped by a stateful ``dropDuplicates`` on the line key,
-    which remembers every key seen, across batches and restarts.  The lookup is
-    a static table (materialise it before starting; it is joined every batch);
-    it is broadcast only if its measured size is under ``max_broadcast_bytes``,
-    so a hot visitor never funnels a micro-batch's share of rows into one task
-    when the lookup is small, and a large lookup is shuffle-joined instead.
+    The lookup is a static table (materialise it before starting; it is joined
+    every batch); it is broadcast only if its measured size is under
+    ``max_broadcast_bytes``, so a hot visitor never funnels a micro-batch's share
+    of rows into one task when the lookup is small, and a large lookup is
+    shuffle-joined instead.  Re-sent copies join identically, so they are
+    dropped after the join by a stateful de-duplication on the line key, which
+    then remembers only funnel lines, across batches and restarts.
     """
-    visits = visits_from(visit_lines)
-    return (join_checked(visits, buyers(lookup), "user_id", "inner", max_broadcast_bytes)
-            .select("file_name", "line_no", "user_id", "source", "category"))
+    visits = visits_from(visit_lines, dedupe=False,
+                         columns=["file_name", "line_no", "user_id", "source"])
+    joined = join_checked(visits, buyers(lookup), "user_id", "inner", max_broadcast_bytes)
+    return distinct_lines(joined.select("file_name", "line_no", "user_id", "source",
+                                        "category"))
 
 
 def start_funnel(visit_lines: DataFrame, lookup: DataFrame, output_dir: str,
