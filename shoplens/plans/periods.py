@@ -69,15 +69,40 @@ def date_range_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(F.col("has_days"), days).otherwise(F.array().cast("array<string>")).alias("dates"))
 
 
+def coverage_sweep(ranges: DataFrame) -> DataFrame:
+    """Per boundary day: ``active`` (requests covering it), ``starts`` and ``next_day``.
+
+    Each range adds +1 on its start and -1 on the day after its end.  The deltas
+    are summed per day first -- a distributed aggregation whose output has at
+    most two rows per calendar day, however many requests there are -- and only
+    that calendar-bounded table is ordered for the running sum.  ``active``
+    holds from ``day`` up to the day before ``next_day``.
+    """
+    events = ranges.select(F.inline(F.array(
+        F.struct(F.col("start").alias("day"), F.lit(1).alias("delta"), F.lit(1).alias("starts")),
+        F.struct(F.date_add("end", 1).alias("day"), F.lit(-1).alias("delta"),
+                 F.lit(0).alias("starts")))))
+    per_day = events.groupBy("day").agg(F.sum("delta").alias("delta"),
+                                        F.sum("starts").alias("starts"))
+    sweep = Window.orderBy("day")
+    return (per_day
+            .withColumn("active", F.sum("delta").over(
+                sweep.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("next_day", F.lead("day").over(sweep)))
+
+
 def daily_request_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per covered day the number of requests covering it.
 
-    Each (request, day) row is unique, so the count is the number of distinct
-    requests; the aggregation is pre-combined per task, so a popular day does
-    not concentrate rows before the shuffle.
+    From the sweep: each boundary day's count holds until the next boundary, so
+    the covered days are filled in between consecutive boundaries.  The work
+    grows with the number of requests and the calendar span, not with the total
+    number of requested days.
     """
-    return (expand_date_ranges(spark, tables_dir).groupBy("day")
-            .agg(F.count(F.lit(1)).alias("requests")))
+    sweep = coverage_sweep(valid_ranges(spark, tables_dir)).where(F.col("active") > 0)
+    days = F.sequence(F.col("day"), F.date_sub(F.col("next_day"), 1))
+    return sweep.select(F.explode(days).alias("day"),
+                        F.col("active").cast("bigint").alias("requests"))
 
 
 def requested_days_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,26 +126,15 @@ def requested_days_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_overlapping_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maximal runs of consecutive covered days, with the requests inside each run.
 
-    A sweep over boundary days: each range adds +1 on its start and -1 on the
-    day after its end.  Those deltas are aggregated per day first (a distributed
-    aggregation whose output has at most two rows per calendar day, whatever the
-    number of requests), and only that calendar-bounded table is ordered: a run
-    starts where the running count rises from 0 and ends the day before it
-    returns to 0.  Ranges that overlap or touch share a run.
+    From the sweep (``coverage_sweep``): a run starts where the running count
+    rises from 0 and ends the day before it returns to 0, so ranges that overlap
+    or touch share a run; the requests of a run are the starts inside it.
     """
-    ranges = valid_ranges(spark, tables_dir)
-    events = ranges.select(F.inline(F.array(
-        F.struct(F.col("start").alias("day"), F.lit(1).alias("delta"), F.lit(1).alias("starts")),
-        F.struct(F.date_add("end", 1).alias("day"), F.lit(-1).alias("delta"),
-                 F.lit(0).alias("starts")))))
-    per_day = events.groupBy("day").agg(F.sum("delta").alias("delta"),
-                                        F.sum("starts").alias("starts"))
+    swept = coverage_sweep(valid_ranges(spark, tables_dir))
     sweep = Window.orderBy("day")
-    active = per_day.withColumn("active", F.sum("delta").over(
-        sweep.rowsBetween(Window.unboundedPreceding, 0)))
     prev_active = F.coalesce(F.lag("active").over(sweep), F.lit(0))
-    marked = active.withColumn("run_begins", ((prev_active == 0) & (F.col("active") > 0))
-                               .cast("int"))
+    marked = swept.withColumn("run_begins", ((prev_active == 0) & (F.col("active") > 0))
+                              .cast("int"))
     runs = marked.withColumn("run_id", F.sum("run_begins").over(
         sweep.rowsBetween(Window.unboundedPreceding, 0)))
     return (runs.groupBy("run_id")
