@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.filtering import keep_rows
 from shoplens.plans import issues, logs, periods, plates, sales, text
+from shoplens.sources.files import read_log_files, read_sales_csv
 from shoplens.sources.logs import distinct_lines
 from shoplens.sources.sinks import read_current, write_csv, write_parquet, write_text_value
 from shoplens.sources.tables import read_table
@@ -54,14 +55,25 @@ def run_period_expansion(spark: SparkSession, tables_dir: str, out_dir: str) ->
     }
 
 
-def write_parsed_logs(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+def _log_lines(spark: SparkSession, tables_dir: str | None, log: str,
+               files: str | None) -> DataFrame:
+    """A log's raw lines: from its log files when a path is given, else from its table."""
+    if files:
+        return read_log_files(spark, files)
+    return read_table(spark, tables_dir, f"{log}_log")
+
+
+def write_parsed_logs(spark: SparkSession, tables_dir: str | None, out_dir: str,
+                      purchase_files: str | None = None,
+                      visit_files: str | None = None) -> dict[str, str]:
     """Parse both logs once: typed tables and quarantines of malformed lines."""
     written = {}
+    sources = {"purchase": purchase_files, "visit": visit_files}
     for log, classify, columns in (
             ("purchase", logs.classify_purchase_lines, logs.PURCHASE_COLUMNS),
             ("visit", logs.classify_visit_lines, logs.VISIT_COLUMNS)):
-        classified = classify(read_table(spark, tables_dir, f"{log}_log"), dedupe=False) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        raw = _log_lines(spark, tables_dir, log, sources[log])
+        classified = classify(raw, dedupe=False).persist(StorageLevel.MEMORY_AND_DISK)
         written[f"{log}s"] = write_parquet(
             distinct_lines(keep_rows(classified, F.col("reason").isNull(), columns)),
             _out(out_dir, f"{log}s"))
@@ -81,9 +93,15 @@ def run_log_parsing(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[
     return written
 
 
-def run_funnel(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
-    """Parse both logs, quarantine malformed lines, write the funnel CSV."""
-    written = write_parsed_logs(spark, tables_dir, out_dir)
+def run_funnel(spark: SparkSession, tables_dir: str | None, out_dir: str,
+               purchase_files: str | None = None,
+               visit_files: str | None = None) -> dict[str, str]:
+    """Parse both logs, quarantine malformed lines, write the funnel CSV.
+
+    The logs come from the tables in ``tables_dir`` or, when given, straight
+    from raw log files (``purchase_files``, ``visit_files``).
+    """
+    written = write_parsed_logs(spark, tables_dir, out_dir, purchase_files, visit_files)
     purchases = read_current(spark, _out(out_dir, "purchases"))
     visits = read_current(spark, _out(out_dir, "visits"))
     funnel = logs.funnel_from(visits, logs.lookup_from(purchases))
@@ -103,13 +121,18 @@ def run_line_count(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[s
                                            _out(out_dir, "line_count"))}
 
 
-def run_sales_report(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+def run_sales_report(spark: SparkSession, tables_dir: str | None, out_dir: str,
+                     export: str | None = None) -> dict[str, str]:
     """The sales report folder: typed rows, rejects, customer profile and four reports.
 
-    The typed rows are written first and every report reads them back, so the
-    export is parsed once.  Each report is written ordered by its key.
+    The input is the ``shop_orders`` table in ``tables_dir`` or, when given, the
+    CSV ``export`` itself.  The typed rows are written first and every report
+    reads them back, so the export is parsed once.  Each report is written
+    ordered by its key.
     """
-    written = {"sales_rows": write_parquet(sales.load_sales(spark, tables_dir),
+    raw = read_sales_csv(spark, export) if export else read_table(spark, tables_dir,
+                                                                   "shop_orders")
+    written = {"sales_rows": write_parquet(sales.typed_sales(raw),
                                            _out(out_dir, "sales_rows"))}
     typed = read_current(spark, _out(out_dir, "sales_rows"))
     problems = F.filter(F.array(

@@ -93,3 +93,25 @@ def test_command_line(spark, sf0001, tmp_path, capsys):
     assert main(["line-count", "--tables", sf0001, "--out", str(tmp_path)]) == 0
     name, path = capsys.readouterr().out.strip().split("\t")
     assert name == "line_count" and path.startswith(str(tmp_path))
+
+
+def test_jobs_read_raw_files(spark, tmp_path):
+    from shoplens.sources.files import SALES_HEADER
+    from shoplens.sources.sinks import read_current
+    # made-up raw inputs written as files
+    (tmp_path / "p").mkdir()
+    (tmp_path / "v").mkdir()
+    (tmp_path / "p" / "1.txt").write_text('{"user_id": "user_id", "category": "category"}\n'
+                                          '{"user_id": "a", "category": "Books"}\n')
+    (tmp_path / "v" / "1.csv").write_text("user_id,source\na,email\nb,ads\n")
+    out = str(tmp_path / "out")
+    written = jobs.run_funnel(spark, None, out, str(tmp_path / "p"), str(tmp_path / "v"))
+    rows = spark.read.option("header", "true").csv(written["funnel"]).collect()
+    assert [(r.user_id, r.source, r.category) for r in rows] == [("a", "email", "Books")]
+    header = ",".join(SALES_HEADER)
+    (tmp_path / "export.csv").write_text(
+        header + "\n1,30,F,No,Tablet,S,4,Completed,Cash,1.00,2,2.00,2024-01-05,Express,,0.5\n")
+    jobs.run_sales_report(spark, None, out, export=str(tmp_path / "export.csv"))
+    shipping = jobs.read_sales_report(spark, out, "shipping").collect()
+    assert [(r.group_key, r.revenue) for r in shipping] == [("Express", 2.0)]
+    assert read_current(spark, f"{out}/customer_profile").count() == 1
