@@ -15,7 +15,3 @@ MONEY_PATTERN = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 def money(text: Column) -> Column:
     """Decimal value of ``-digits[.digits]`` text; anything else (``NA``, empty...) is null."""
     return F.when(text.rlike(MONEY_PATTERN), text.try_cast(MONEY_TYPE))
-
-
-def as_double(amount: Column) -> Column:
-    return amount.cast("double")

@@ -9,8 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Raw tables this package reads, with the columns each job may use.
-LOG_COLUMNS = ("file_name", "line_no", "logged_at", "line")
+# Columns of the sales export, in export order.
 SALES_COLUMNS = (
     "row_no", "customer_id", "age", "gender", "loyalty_member", "product_type", "sku",
     "rating", "order_status", "payment_method", "unit_price", "quantity", "total_price",
