@@ -27,6 +27,7 @@ def classified(spark, values, with_fn):
     return with_fn(df, "text").orderBy("i").collect()
 
 
+# Made-up purchase lines, valid and deliberately broken.
 JSON_CASES = [
     ('{"user_id": "a1", "category": "Books"}', (None, "a1", "Books")),
     ('{"category": "Toys", "user_id": "a2"}', (None, "a2", "Toys")),
@@ -64,6 +65,7 @@ def test_blank_lines(spark):
     assert one_column(spark, ["", "   ", "\t", "x", " x "], is_blank) == [True, True, True, False, False]
 
 
+# Made-up visit lines, valid and deliberately broken.
 CSV_CASES = [
     ("u1,email", (None, "u1", "email")),
     ('"u2",social', (None, "u2", "social")),
@@ -95,6 +97,7 @@ def test_long_quoted_field_does_not_overflow(spark):
     assert row.reason is None and row.source == "x," * 5000
 
 
+# Made-up printed issue dates, including malformed ones.
 ISSUE_CASES = [
     ("Volga Evening Post", "Wednesday, October 2, 2002", dt.datetime(2002, 10, 2), None),
     ("Harbour Chronicle", "Friday, 11.10.13", dt.datetime(2013, 10, 11), None),
@@ -143,6 +146,7 @@ def test_iso_bound(spark, text, want):
     assert one_column(spark, [text], iso_bound) == [want]
 
 
+# Made-up plate texts, including look-alike letters and cut plates.
 PLATES = [
     ("А222ВС96", True, "А222ВС", "96"),
     ("АБ22ВВ193", False, None, None),
