@@ -9,7 +9,7 @@ import pytest
 from shoplens.plans import logs
 from tests.tables import log_rows, write_tables
 
-# Made-up purchase log: header, two users from the task's example, then users
+# Made-up purchase log: header, two users with Cyrillic categories, then users
 # whose last category is empty or null, a re-sent copy and malformed lines.
 PURCHASES = [
     '{"user_id": "user_id", "category": "category"}',
