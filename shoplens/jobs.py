@@ -73,7 +73,11 @@ def write_parsed_logs(spark: SparkSession, tables_dir: str | None, out_dir: str,
             ("purchase", logs.classify_purchase_lines, logs.PURCHASE_COLUMNS),
             ("visit", logs.classify_visit_lines, logs.VISIT_COLUMNS)):
         raw = _log_lines(spark, tables_dir, log, sources[log])
-        classified = classify(raw, dedupe=False).persist(StorageLevel.MEMORY_AND_DISK)
+        # Both outputs read the classified lines, so they are kept; only refused
+        # lines need their raw text, so valid lines are kept without it.
+        slim = classify(raw, dedupe=False).withColumn(
+            "line", F.when(F.col("reason").isNotNull(), F.col("line")))
+        classified = slim.persist(StorageLevel.MEMORY_AND_DISK)
         written[f"{log}s"] = write_parquet(
             distinct_lines(keep_rows(classified, F.col("reason").isNull(), columns)),
             _out(out_dir, f"{log}s"))
