@@ -69,29 +69,49 @@ def date_range_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(F.col("has_days"), days).otherwise(F.array().cast("array<string>")).alias("dates"))
 
 
-def coverage_sweep(ranges: DataFrame) -> DataFrame:
-    """Per boundary day: ``active`` (requests covering it), ``starts`` and ``next_day``.
-
-    Each range adds +1 on its start and -1 on the day after its end.  The deltas
-    are summed per day first -- a distributed aggregation whose output has at
-    most two rows per calendar day, however many requests there are -- and only
-    that calendar-bounded table is ordered for the running sum.  ``active``
-    holds from ``day`` up to the day before ``next_day``.
+SWEEP_BLOCK_DAYS = 1024
+
+
+def coverage_sweep(ranges: DataFrame, block_days: int = SWEEP_BLOCK_DAYS) -> DataFrame:
+    """Per boundary day: ``active`` (requests covering it), ``prev_active``,
+    ``starts`` and ``next_day`` (the next boundary day).
+
+    Each range adds +1 on its start and -1 on the day after its end; the deltas
+    are summed per day first (a distributed aggregation, at most two rows per
+    calendar day however many requests there are).  The running count is then
+    taken per block of ``block_days`` days, plus a carry: the sum of all earlier
+    blocks, from a table with one row per block.  Windows therefore hold one
+    block at a time, and only the per-block table is ordered as a whole.
+    ``active`` holds from ``day`` up to the day before ``next_day``.
     """
     events = ranges.select(F.inline(F.array(
         F.struct(F.col("start").alias("day"), F.lit(1).alias("delta"), F.lit(1).alias("starts")),
         F.struct(F.date_add("end", 1).alias("day"), F.lit(-1).alias("delta"),
                  F.lit(0).alias("starts")))))
-    per_day = events.groupBy("day").agg(F.sum("delta").alias("delta"),
-                                        F.sum("starts").alias("starts"))
-    sweep = Window.orderBy("day")
-    return (per_day
-            .withColumn("active", F.sum("delta").over(
-                sweep.rowsBetween(Window.unboundedPreceding, 0)))
-            .withColumn("next_day", F.lead("day").over(sweep)))
-
-
-def daily_request_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    per_day = (events.groupBy("day").agg(F.sum("delta").alias("delta"),
+                                         F.sum("starts").alias("starts"))
+               .withColumn("block", F.floor(F.unix_date("day") / F.lit(block_days))))
+    blocks = per_day.groupBy("block").agg(F.sum("delta").alias("block_delta"),
+                                          F.min("day").alias("block_first"))
+    ordered_blocks = Window.orderBy("block")
+    blocks = blocks.select(
+        "block",
+        F.coalesce(F.sum("block_delta").over(
+            ordered_blocks.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("carry"),
+        F.lead("block_first").over(ordered_blocks).alias("next_block_first"))
+    in_block = Window.partitionBy("block").orderBy("day")
+    return (per_day.join(blocks, "block", "inner")
+            .withColumn("active", F.col("carry") + F.sum("delta").over(
+                in_block.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("prev_active", F.coalesce(F.lag("active").over(in_block),
+                                                  F.col("carry")))
+            .withColumn("next_day", F.coalesce(F.lead("day").over(in_block),
+                                               F.col("next_block_first")))
+            .select("block", "day", "starts", "active", "prev_active", "next_day"))
+
+
+def daily_request_coverage(spark: SparkSession, tables_dir: str,
+                           block_days: int = SWEEP_BLOCK_DAYS) -> DataFrame:
     """Per covered day the number of requests covering it.
 
     From the sweep: each boundary day's count holds until the next boundary, so
@@ -99,7 +119,8 @@ def daily_request_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     grows with the number of requests and the calendar span, not with the total
     number of requested days.
     """
-    sweep = coverage_sweep(valid_ranges(spark, tables_dir)).where(F.col("active") > 0)
+    sweep = coverage_sweep(valid_ranges(spark, tables_dir), block_days).where(
+        F.col("active") > 0)
     days = F.sequence(F.col("day"), F.date_sub(F.col("next_day"), 1))
     return sweep.select(F.explode(days).alias("day"),
                         F.col("active").cast("bigint").alias("requests"))
@@ -123,20 +144,26 @@ def requested_days_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count(F.lit(1)).alias("requests")))
 
 
-def merge_overlapping_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+def merge_overlapping_periods(spark: SparkSession, tables_dir: str,
+                              block_days: int = SWEEP_BLOCK_DAYS) -> DataFrame:
     """Maximal runs of consecutive covered days, with the requests inside each run.
 
     From the sweep (``coverage_sweep``): a run starts where the running count
     rises from 0 and ends the day before it returns to 0, so ranges that overlap
-    or touch share a run; the requests of a run are the starts inside it.
+    or touch share a run; the requests of a run are the starts inside it.  Run
+    numbers are a running count of run starts, taken per block plus a carry, as
+    in the sweep.
     """
-    swept = coverage_sweep(valid_ranges(spark, tables_dir))
-    sweep = Window.orderBy("day")
-    prev_active = F.coalesce(F.lag("active").over(sweep), F.lit(0))
-    marked = swept.withColumn("run_begins", ((prev_active == 0) & (F.col("active") > 0))
-                              .cast("int"))
-    runs = marked.withColumn("run_id", F.sum("run_begins").over(
-        sweep.rowsBetween(Window.unboundedPreceding, 0)))
+    swept = coverage_sweep(valid_ranges(spark, tables_dir), block_days).withColumn(
+        "run_begins", ((F.col("prev_active") == 0) & (F.col("active") > 0)).cast("int"))
+    begun = swept.groupBy("block").agg(F.sum("run_begins").alias("block_begins"))
+    begun = begun.select("block", F.coalesce(F.sum("block_begins").over(
+        Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("runs_before"))
+    in_block = Window.partitionBy("block").orderBy("day")
+    runs = (swept.join(begun, "block", "inner")
+            .withColumn("run_id", F.col("runs_before") + F.sum("run_begins").over(
+                in_block.rowsBetween(Window.unboundedPreceding, 0))))
     return (runs.groupBy("run_id")
             .agg(F.min(F.when(F.col("active") > 0, F.col("day"))).alias("run_start"),
                  F.date_sub(F.max(F.when(F.col("active") == 0, F.col("day"))), 1)

@@ -63,10 +63,12 @@ def test_expand(spark, requests):
     assert all(arrays[i] == [] for i in (4, 5, 6, 7, 8, 9))
 
 
-def test_coverage_and_months(spark, requests):
+@pytest.mark.parametrize("block_days", [periods.SWEEP_BLOCK_DAYS, 7, 1])
+def test_coverage_and_months(spark, requests, block_days):
     folder, rows = requests
     days = brute_days(rows)
-    cov = {r.day: r.requests for r in periods.daily_request_coverage(spark, folder).collect()}
+    cov = {r.day: r.requests
+           for r in periods.daily_request_coverage(spark, folder, block_days).collect()}
     want = {}
     for _, d in days:
         want[d] = want.get(d, 0) + 1
@@ -81,7 +83,8 @@ def test_coverage_and_months(spark, requests):
     assert months == {m: (n, len(ids)) for m, (n, ids) in want_m.items()}
 
 
-def test_merge_runs(spark, requests):
+@pytest.mark.parametrize("block_days", [periods.SWEEP_BLOCK_DAYS, 7, 1])
+def test_merge_runs(spark, requests, block_days):
     folder, rows = requests
     covered = sorted({d for _, d in brute_days(rows)})
     runs, start = [], None
@@ -95,5 +98,5 @@ def test_merge_runs(spark, requests):
               if parse(s) and parse(e) and parse(s) <= parse(e)]
     want = sorted((a, b, sum(1 for s, e in ranges if a <= s and e <= b)) for a, b in runs)
     got = sorted((r.run_start, r.run_end, r.requests)
-                 for r in periods.merge_overlapping_periods(spark, folder).collect())
+                 for r in periods.merge_overlapping_periods(spark, folder, block_days).collect())
     assert got == want
