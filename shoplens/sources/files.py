@@ -45,8 +45,9 @@ def number_lines(scan: DataFrame, columns: list[str], first: int = 1,
     """``columns`` of a fresh file scan plus ``file_name``, ``modified_at`` and ``line_no``.
 
     ``line_no`` counts the scan's rows in file order from ``first``, per file, or
-    across all files in ``file_name`` order when ``per_file`` is false (then the
-    prefix runs over the split table, one row per input split).
+    across all files in ``file_name`` order when ``per_file`` is false (then each
+    file also gets a carry: the rows of all earlier files, from a table with one
+    row per file).
     """
     rows = scan.select(
         *[F.col(f"`{c}`") for c in columns], F.col("_metadata.file_path").alias("file_name"),
@@ -55,10 +56,17 @@ def number_lines(scan: DataFrame, columns: list[str], first: int = 1,
         F.monotonically_increasing_id().alias("__row"))
     splits = rows.groupBy("file_name", "__block").agg(
         F.min("__row").alias("__first_row"), F.count(F.lit(1)).alias("__rows"))
-    earlier = (Window.partitionBy("file_name").orderBy("__block") if per_file
-               else Window.orderBy("file_name", "__block"))
-    splits = splits.withColumn("__before", F.coalesce(
-        F.sum("__rows").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    earlier = Window.partitionBy("file_name").orderBy("__block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    splits = splits.withColumn("__before", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)))
+    if not per_file:
+        files = splits.groupBy("file_name").agg(F.sum("__rows").alias("__file_rows"))
+        files = files.select("file_name", F.coalesce(F.sum("__file_rows").over(
+            Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0)).alias("__file_carry"))
+        splits = (splits.join(files, "file_name", "inner")
+                  .withColumn("__before", F.col("__before") + F.col("__file_carry"))
+                  .drop("__file_carry"))
     numbered = rows.join(splits, ["file_name", "__block"], "inner")
     line_no = F.col("__before") + F.col("__row") - F.col("__first_row") + F.lit(first)
     return numbered.withColumn("line_no", line_no.cast("bigint")).drop(

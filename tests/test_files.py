@@ -77,3 +77,12 @@ def test_text_file_line_feeds(spark, tmp_path, tiny_splits):
     assert got == want
     total = text.line_count_of_files(spark, str(tmp_path)).collect()[0].lines
     assert total == sum(v.count("\n") for v in contents.values())
+
+
+def test_sales_rows_numbered_across_files(spark, tmp_path, tiny_splits):
+    header = ",".join(SALES_HEADER)
+    row = "1,30,F,No,Tablet,S,4,Completed,Cash,1.00,2,2.00,2024-01-05,Express,,0"
+    (tmp_path / "a.csv").write_text(header + "\n" + "\n".join([row] * 7) + "\n")
+    (tmp_path / "b.csv").write_text(header + "\n" + "\n".join([row] * 5) + "\n")
+    got = read_sales_csv(spark, str(tmp_path)).select("row_no").collect()
+    assert sorted(r.row_no for r in got) == list(range(1, 13))
