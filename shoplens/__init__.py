@@ -10,6 +10,8 @@ The package is organised by layer:
 * ``plans``     -- the jobs themselves, one function per report, each taking a
   ``SparkSession`` and the folder that holds the ``<table>.parquet`` inputs.
 * ``streaming`` -- restartable Structured Streaming versions of the log jobs.
+* ``jobs``      -- jobs that write their outputs as committed versions; run them
+  with ``python -m shoplens JOB --tables DIR --out DIR``.
 """
 
 __version__ = "0.1.0"
