@@ -6,7 +6,8 @@ The package is organised by layer:
 * ``functions`` -- column expressions (JSON-line and CSV-line parsing, calendar
   dates, plates, money text) that stay inside Spark's code generation.
 * ``operators`` -- reusable DataFrame operators (last write by position, top-k,
-  blocked prefix maximum, interval runs, iterative clustering).
+  blocked prefix maximum, filtering on computed flags, size-checked broadcast
+  joins, iterative clustering).
 * ``plans``     -- the jobs themselves, one function per report, each taking a
   ``SparkSession`` and the folder that holds the ``<table>.parquet`` inputs.
 * ``streaming`` -- restartable Structured Streaming versions of the log jobs.
