@@ -50,21 +50,23 @@ def build_session(master: str | None = None, app_name: str = "shoplens",
 def shared_folder(spark: SparkSession) -> str:
     """Return the shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Lineage cuts and streaming checkpoints go below it.  A local session
-    without the setting (a test run on one machine) gets a fresh folder,
-    recorded on the session so later calls agree; on a cluster the setting is
-    required, since a machine-local folder is not visible to other executors.
+    Lineage cuts, intermediate tables and streaming checkpoints go below it.  A
+    local session without the setting (a test run on one machine) gets a fresh
+    folder, kept as the context's checkpoint folder so later calls agree; on a
+    cluster the setting is required, since a machine-local folder is not visible
+    to other executors.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        if not spark.sparkContext.master.startswith("local"):
+    context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
+    if current:
+        return (named or current).rstrip("/")
+    if not named:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
             raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
-        folder = tempfile.mkdtemp(prefix="shoplens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        named = tempfile.mkdtemp(prefix="shoplens-ckpt-")
+    context.setCheckpointDir(named)
+    return named.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, *parts: str) -> str:
