@@ -15,6 +15,9 @@ SHINGLE = 10
 SIMILARITY = 0.8
 # Minima in a line's signature; each two neighbours on their ring make a band.
 MINIMA = 8
+ENOUGH = 6
+# Lines of a band that its others are compared with in one round.
+LEADERS = 8
 # Row keys up to this many are sent to all executors instead of moving texts to them.
 BROADCAST_ROWS = 1_000_000
 
@@ -30,11 +33,11 @@ def sampled_shingles(line: Column) -> Column:
     """Shingles for the signature: those that start at an ``e``, each search going on after the last.
 
     Where two lines agree, the search soon finds the same shingles in both, so a
-    fraction of them estimates the similarity as well as all would.  A line
-    without such a shingle gives all it has.
+    fraction of them estimates the similarity as well as all would.  A line with
+    fewer than ENOUGH of these gives all it has.
     """
     runs = F.regexp_extract_all(line, F.lit(f"(?s)e.{{{SHINGLE - 1}}}"), F.lit(0))
-    return F.when(F.size(runs) > 0, F.transform(runs, lambda run: F.xxhash64(run))).otherwise(shingles(line))
+    return F.when(F.size(runs) >= ENOUGH, F.transform(runs, lambda run: F.xxhash64(run))).otherwise(shingles(line))
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
@@ -60,9 +63,9 @@ def small(table: DataFrame) -> DataFrame:
 def near_lines(lines: DataFrame, signed: DataFrame) -> DataFrame:
     """Links (a, b) that connect lines with a Jaccard similarity of at least SIMILARITY.
 
-    Lines that share a band are compared with the band's first line, exactly.
-    Those that differ from it are compared with the first among themselves, and so
-    on, until none is left; no band is cut short and no band's pairs are all made.
+    The lines of a band are compared, exactly, with a few leaders among them.
+    Those that differ from all leaders choose new ones among themselves, and so on,
+    until none is left; no band is cut short and no band's pairs are all made.
     """
     distinct = signed.groupBy("id").agg(*(F.min(f"m{k}").alias(f"m{k}") for k in range(MINIMA)))
     bands = distinct.select("id", F.explode(F.array(*(
@@ -75,8 +78,8 @@ def near_lines(lines: DataFrame, signed: DataFrame) -> DataFrame:
                  .select("id", shingles(F.col("line")).alias("set")), "lines-sets")
     links = []
     while True:
-        first = left.groupBy("band").agg(F.min("id").alias("first"))
-        pairs = stage(left.join(first, "band").filter("id <> first"), "lines-pairs")
+        leaders = left.groupBy("band", F.pmod(F.xxhash64("id", F.lit(len(links))), F.lit(LEADERS))).agg(F.min("id").alias("first"))
+        pairs = stage(left.join(leaders.select("band", "first"), "band").filter("id <> first"), "lines-pairs")
         common = F.size(F.array_intersect("a.set", "b.set"))
         judged = stage(
             pairs.select("id", "first").distinct()
@@ -84,7 +87,9 @@ def near_lines(lines: DataFrame, signed: DataFrame) -> DataFrame:
             .select("id", "first", (common >= SIMILARITY * (F.size("a.set") + F.size("b.set") - common)).alias("near")),
             "lines-judged")
         links.append(judged.filter("near").select(F.col("id").alias("a"), F.col("first").alias("b")))
-        left = stage(pairs.join(judged.filter("not near"), ["id", "first"], "left_semi").select("band", "id"),
+        settled = judged.join(pairs, ["id", "first"]).groupBy("band", "id").agg(F.max("near").alias("near"))
+        left = stage(settled.filter("not near").select("band", "id")
+                     .join(leaders.select("band", F.col("first").alias("id")), ["band", "id"], "left_anti"),
                      "lines-members")
         if left.isEmpty():
             return reduce(DataFrame.union, links)
