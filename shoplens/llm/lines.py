@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.common import connected_groups, documents, stage
+from shoplens.llm.common import connected_groups, documents, small, stage
 
 # Shorter lines are left alone: headings and list items may well recur.
 MIN_CHARS = 20
@@ -18,8 +18,6 @@ MINIMA = 8
 ENOUGH = 6
 # Lines of a band that its others are compared with in one round.
 LEADERS = 8
-# Row keys up to this many are sent to all executors instead of moving texts to them.
-BROADCAST_ROWS = 1_000_000
 
 
 def shingles(line: Column) -> Column:
@@ -55,11 +53,6 @@ def with_signatures(lines: DataFrame) -> DataFrame:
                                                     for side, f in enumerate((F.array_min, F.array_max)))))
 
 
-def small(table: DataFrame) -> DataFrame:
-    """``table``, marked for broadcasting if it is counted to have at most BROADCAST_ROWS rows."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-
-
 def near_lines(lines: DataFrame, signed: DataFrame) -> DataFrame:
     """Links (a, b) that connect lines with a Jaccard similarity of at least SIMILARITY.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.common import WORD, documents, stage
+from shoplens.llm.common import WORD, documents, small, stage
 
 # No document and no source is taken more often than this.
 MOST_COPIES = 3
@@ -120,6 +120,15 @@ def copies(rows: DataFrame) -> DataFrame:
         (F.col("whole") + more.cast("int")).cast("long").alias("copies"))
 
 
+def repeat_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` with each row as often as the mix takes it, its columns unchanged."""
+    taken = stage(copies(stage(sized(docs), "mixture-rows")).filter("copies > 0")
+                  .select(F.col("draw").alias("draw__"), F.col("copies").alias("copies__")).distinct(), "mixture-taken")
+    own = [docs[f"`{c}`"] for c in docs.columns]
+    return (docs.join(small(taken), F.xxhash64(docs["doc_id"], docs["text"]) == F.col("draw__"))
+            .select(*own, F.explode(F.sequence(F.lit(1).cast("long"), "copies__")).alias("copy__")).drop("copy__"))
+
+
 def mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mix all documents so that sources weigh 1, 2, 3 in turn."""
     return copies(stage(sized(documents(spark, sf_dir)), "mixture-rows")).select(

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.common import connected_groups, documents, stage
+from shoplens.llm.common import connected_groups, documents, small, stage
 
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 SEED = 42
@@ -41,14 +41,15 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 
 def with_fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """``doc_id`` and ``fp`` (the fingerprint as a signed long) of every row of ``docs``."""
+    """``doc_id``, ``row`` (a hash of the text) and ``fp`` (the fingerprint, signed) of every row of ``docs``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = [fingerprint(t.as_py(), shingle) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64())],
-                                             ["doc_id", "fp"])
+            prints = [fingerprint(t.as_py(), shingle) for t in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(prints, pa.int64())],
+                                             ["doc_id", "row", "fp"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, fp long")
+    return docs.select("doc_id", F.xxhash64("text").alias("row"), "text").mapInArrow(
+        run, "doc_id long, row long, fp long")
 
 
 def forest(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -157,8 +158,9 @@ def near_links(prints: DataFrame, bits: int) -> DataFrame:
 def simhash_groups(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFrame:
     """Near-duplicate groups of ``docs`` (``doc_id``, ``text``).
 
-    One row per input row: ``doc_id``, ``fp`` and ``component_id``, the smallest
-    doc_id reachable over fingerprints at most ``bits`` bits apart.  A null or
+    One row per input row: ``doc_id``, ``row`` (a hash of the text), ``fp``, ``root``
+    (a name of the group) and ``component_id``, the smallest doc_id reachable over
+    fingerprints at most ``bits`` bits apart.  A null or
     blank text has fingerprint zero and links like any other; a null doc_id gets
     its group's smallest id, null only when the group has no other.  Repeated
     rows stay repeated; an empty table gives an empty result.
@@ -169,8 +171,22 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFram
     rooted = (distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
               .select("fp", "least", F.coalesce("root", "fp").alias("root")))
     least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    groups = stage(rooted.join(least, "root").select("fp", "component_id"), "simhash-groups")
-    return marked.join(groups, "fp").select("doc_id", "fp", "component_id")
+    groups = stage(rooted.join(least, "root").select("fp", "root", "component_id"), "simhash-groups")
+    return marked.join(groups, "fp").select("doc_id", "row", "fp", "root", "component_id")
+
+
+def one_per_group(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with the smallest doc_id of their near-duplicate group, one of each group.
+
+    Columns stay as they are.  A null doc_id counts as smallest.
+    """
+    groups = simhash_groups(docs)
+    first = groups.groupBy("root").agg(F.min(F.struct("doc_id", "row")).alias("first")).select(
+        F.col("first.doc_id").alias("doc_id__"), F.col("first.row").alias("row__"))
+    kept = docs.join(small(stage(first, "simhash-kept")), docs["doc_id"].eqNullSafe(F.col("doc_id__"))
+                     & (F.xxhash64(docs["text"]) == F.col("row__")), "left_semi")
+    repeated = groups.groupBy("doc_id", "row").count().filter("count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 def simhash_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
