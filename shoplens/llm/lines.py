@@ -16,7 +16,7 @@ SIMILARITY = 0.8
 # Minima in a line's signature; each two neighbours on their ring make a band.
 MINIMA = 8
 ENOUGH = 6
-# Lines of a band that its others are compared with in one round.
+# Lines of a band that its others are compared with in one round after the first.
 LEADERS = 8
 
 
@@ -27,36 +27,40 @@ def shingles(line: Column) -> Column:
                                         lambda run: F.xxhash64(run)))
 
 
-def sampled_shingles(line: Column) -> Column:
-    """Shingles for the signature: those that start at an ``e``, each search going on after the last.
-
-    Where two lines agree, the search soon finds the same shingles in both, so a
-    fraction of them estimates the similarity as well as all would.  A line with
-    fewer than ENOUGH of these gives all it has.
-    """
-    runs = F.regexp_extract_all(line, F.lit(f"(?s)e.{{{SHINGLE - 1}}}"), F.lit(0))
-    return F.when(F.size(runs) >= ENOUGH, F.transform(runs, lambda run: F.xxhash64(run))).otherwise(shingles(line))
-
-
 def text_lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``row``, ``pos``, ``line`` and its hash ``id`` for each line of at least MIN_CHARS characters."""
     return (docs.select("doc_id", F.xxhash64("text").alias("row"), F.posexplode(F.split("text", "\n")).alias("pos", "line"))
             .filter(F.length("line") >= MIN_CHARS).withColumn("id", F.xxhash64("line")))
 
 
+def rehashed(hashes: str, k: int) -> Column:
+    """The hashes in the order of another permutation."""
+    return F.transform(hashes, lambda h: F.xxhash64(h, F.lit(k)))
+
+
 def with_signatures(lines: DataFrame) -> DataFrame:
-    """Lines without their text, with the minima ``m0``, ``m1``, ... of their MinHash signatures."""
-    again = [F.col("hashes")] + [F.transform("hashes", lambda h, k=k: F.xxhash64(h, F.lit(k)))
-                                 for k in range(1, MINIMA // 2)]
-    return (lines.select("doc_id", "row", "pos", "id", sampled_shingles(F.col("line")).alias("hashes"))
-            .select("doc_id", "row", "pos", "id", *(f(h).alias(f"m{2 * k + side}") for k, h in enumerate(again)
-                                                    for side, f in enumerate((F.array_min, F.array_max)))))
+    """Lines without their text, with the minima ``m0``, ``m1``, ... of their MinHash signatures.
+
+    The signature covers the shingles that follow an ``e``.  What a shingle follows
+    does not depend on the rest of the line, so this part of the shingles estimates
+    the similarity as well as all would.  A line with fewer than ENOUGH of them
+    gives all it has.  The least and the greatest hash of each permutation count.
+    """
+    own = ("doc_id", "row", "pos", "id")
+    runs = F.regexp_extract_all("line", F.lit(f"(?s)e(?=(.{{{SHINGLE}}}))"), F.lit(1))
+    hashes = F.when(F.size("runs") >= ENOUGH, F.transform("runs", lambda run: F.xxhash64(run))).otherwise(
+        shingles(F.col("line")))
+    orders = range(1, MINIMA // 2)
+    return (lines.select(*own, "line", runs.alias("runs")).select(*own, hashes.alias("h0"))
+            .select(*own, "h0", *(rehashed("h0", k).alias(f"h{k}") for k in orders))
+            .select(*own, *(f(f"h{k}").alias(f"m{2 * k + side}") for k in (0, *orders)
+                            for side, f in enumerate((F.array_min, F.array_max)))))
 
 
 def near_lines(lines: DataFrame, signed: DataFrame) -> DataFrame:
     """Links (a, b) that connect lines with a Jaccard similarity of at least SIMILARITY.
 
-    The lines of a band are compared, exactly, with a few leaders among them.
+    The lines of a band are compared, exactly, with one leader, later a few, among them.
     Those that differ from all leaders choose new ones among themselves, and so on,
     until none is left; no band is cut short and no band's pairs are all made.
     """
@@ -67,17 +71,18 @@ def near_lines(lines: DataFrame, signed: DataFrame) -> DataFrame:
                    .filter("first <> last").select("band"), "lines-bands")
     left = stage(bands.join(small(shared), "band"), "lines-members")
     ids = stage(left.select("id").distinct(), "lines-ids")
-    sets = stage(lines.join(small(ids), "id", "left_semi").select("id", "line").dropDuplicates(["id"])
-                 .select("id", shingles(F.col("line")).alias("set")), "lines-sets")
+    texts = stage(lines.join(small(ids), "id", "left_semi").select("id", "line").dropDuplicates(["id"]), "lines-texts")
     links = []
     while True:
-        leaders = left.groupBy("band", F.pmod(F.xxhash64("id", F.lit(len(links))), F.lit(LEADERS))).agg(F.min("id").alias("first"))
+        group = F.pmod(F.xxhash64("id", F.lit(len(links))), F.lit(LEADERS if links else 1))
+        leaders = left.groupBy("band", group).agg(F.min("id").alias("first"))
         pairs = stage(left.join(leaders.select("band", "first"), "band").filter("id <> first"), "lines-pairs")
-        common = F.size(F.array_intersect("a.set", "b.set"))
+        common = F.size(F.array_intersect("a", "b"))
         judged = stage(
-            pairs.select("id", "first").distinct()
-            .join(sets.alias("a"), "id").join(sets.withColumnRenamed("id", "first").alias("b"), "first")
-            .select("id", "first", (common >= SIMILARITY * (F.size("a.set") + F.size("b.set") - common)).alias("near")),
+            pairs.select("id", "first").distinct().join(texts.withColumnRenamed("line", "a"), "id")
+            .join(texts.toDF("first", "b"), "first")
+            .select("id", "first", shingles(F.col("a")).alias("a"), shingles(F.col("b")).alias("b"))
+            .select("id", "first", (common >= SIMILARITY * (F.size("a") + F.size("b") - common)).alias("near")),
             "lines-judged")
         links.append(judged.filter("near").select(F.col("id").alias("a"), F.col("first").alias("b")))
         settled = judged.join(pairs, ["id", "first"]).groupBy("band", "id").agg(F.max("near").alias("near"))
