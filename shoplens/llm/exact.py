@@ -7,7 +7,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.common import documents, stage
+from shoplens.llm.common import documents, small, stage
 
 # Keys that one bucket of the index may hold before it is split.
 BUCKET_KEYS = 10_000
@@ -53,7 +53,8 @@ def exact_groups(docs: DataFrame, key_bits: int = 64, bucket_keys: int = BUCKET_
     rows = stage(texts.select("doc_id", "key", F.sha2("body", 256).alias("text_sha256"),
                               F.lit(None).cast("string").alias("chain")), "exact-rows")
     keys = stage(rows.groupBy("key").agg(F.count("*").alias("n")), "exact-keys")
-    shared = texts.select("key", "body").join(keys.filter("n > 1").select("key"), "key", "left_semi")
+    shared = texts.select("key", "body").join(
+        small(keys.filter("n > 1").select("key")), "key", "left_semi")
     clashes = stage(shared.groupBy("key").agg(F.min("body").alias("first"), F.max("body").alias("last"))
                     .filter("first <> last").select("key", F.lit(True).alias("clash")), "exact-clashes")
     if not clashes.isEmpty():
