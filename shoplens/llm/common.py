@@ -12,7 +12,7 @@ from shoplens.session import scratch_path
 # A word is a run of anything but the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 # Row keys up to this many are sent to all executors instead of moving texts to them.
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 2_000_000
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from shoplens.llm.common import documents, stage
+from shoplens.llm.common import documents, small, stage
 
 # Length in bytes of the strings that may occur only once.
 LENGTH = 200
@@ -122,7 +122,7 @@ def judge(units: DataFrame, rows_apart: bool) -> tuple[DataFrame, DataFrame]:
     place = F.xxhash64("doc_id", "row", "first")
     shared = stage(units.groupBy("common").agg(F.count("*").alias("n")).filter("n > 1").select("common"),
                    "substrings-shared")
-    live = stage(units.join(shared, "common"), "substrings-live")
+    live = stage(units.join(small(shared), "common"), "substrings-live")
     twice = F.count("*") > 1 if rows_apart else F.min(place) != F.max(place)
     kinds = live.groupBy("common", "whole").agg(
         F.min(F.struct("doc_id", "row", "first", "last", "anchor")).alias("one"),
@@ -142,7 +142,7 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     for finer in (blocks, single_strings, None):
         live, kinds = judge(units, finer is blocks)
         whole = kinds.filter("twice").select("common", "whole")
-        found.append(live.filter("asked").join(whole, ["common", "whole"]).select("doc_id", "row", "first", "last"))
+        found.append(live.filter("asked").join(small(whole), ["common", "whole"]).select("doc_id", "row", "first", "last"))
         if finer is None:
             return reduce(DataFrame.union, found)
         open_ = kinds.filter("asked and not twice").select("common").distinct()
