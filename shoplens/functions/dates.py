@@ -16,7 +16,7 @@ from shoplens.functions.calendar import MONTH_NAMES, WEEKDAY_NAMES, month_number
 
 _WD = "(?i:(" + "|".join(WEEKDAY_NAMES) + "))"
 _MN = "(?i:(" + "|".join(MONTH_NAMES) + "))"
-_SP = r"\s+"
+_SP = r"(?U:\s+)"
 
 # Issue date styles, keyed by the exact publisher name as stored.
 #   month_d_yyyy   e.g. "Wednesday, October 2, 2002"

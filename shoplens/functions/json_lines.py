@@ -85,6 +85,8 @@ def with_purchase_record(df: DataFrame, text: str = "text") -> DataFrame:
     resolved and are never trimmed.  The line is parsed once; the later
     projections read the parsed value.
     """
+    # Of a repeated key the last value counts, also in parts that are ignored.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = df.withColumn("__v", F.try_parse_json(F.col(text)))
     parsed = _single_value(parsed, text, "__alone")
     value = F.col("__v")

@@ -23,18 +23,12 @@ EXACT = "decimal(38,8)"
 
 def nearest(centres: list[tuple[float, float]], x: Column, y: Column) -> Column:
     """Index of the nearest centre, ties to the lower index."""
-    dist = [(x - F.lit(cx)) * (x - F.lit(cx)) + (y - F.lit(cy)) * (y - F.lit(cy))
-            for cx, cy in centres]
-    best, best_d = F.lit(0), dist[0]
-    for j in range(1, len(dist)):
-        closer = dist[j] < best_d
-        best = F.when(closer, F.lit(j)).otherwise(best)
-        best_d = F.when(closer, dist[j]).otherwise(best_d)
-    return best
+    dist = [F.struct(((x - F.lit(cx)) * (x - F.lit(cx)) + (y - F.lit(cy)) * (y - F.lit(cy))).alias("d"),
+                     F.lit(j).alias("j")) for j, (cx, cy) in enumerate(centres)]
+    return (F.least(*dist) if len(dist) > 1 else dist[0])["j"]
 
 
-def lloyd(points: DataFrame, key: str, x: str, y: str, k: int = 4,
-          max_iterations: int = 10_000) -> DataFrame:
+def lloyd(points: DataFrame, key: str, x: str, y: str, k: int = 4) -> DataFrame:
     """Cluster ``points`` (one row per ``key``) on ``(x, y)``.
 
     Initial centres are the points of the ``k`` smallest keys, numbered 0..k-1 in
@@ -59,7 +53,7 @@ def lloyd(points: DataFrame, key: str, x: str, y: str, k: int = 4,
     centres = [(r.x, r.y) for r in first]
     previous: list[tuple[float, float]] | None = None
     ex, ey = F.col("x").cast(EXACT), F.col("y").cast(EXACT)
-    for _ in range(max_iterations):
+    while True:
         assign = nearest(centres, F.col("x"), F.col("y"))
         before = nearest(previous, F.col("x"), F.col("y")) if previous else F.lit(-1)
         labelled = pts.select(assign.alias("c"), (assign != before).alias("moved"),
@@ -87,4 +81,3 @@ def lloyd(points: DataFrame, key: str, x: str, y: str, k: int = 4,
             return pts.select(key, final.cast("int").alias("cluster"), cx.alias("center_x"),
                               cy.alias("center_y"))
         previous, centres = centres, new_centres
-    raise RuntimeError(f"clustering did not settle within {max_iterations} iterations")

@@ -9,8 +9,9 @@ null nor empty, tagged with that category.
 Shuffles: one de-duplication per log (partial aggregation, so re-sent copies
 collapse map-side), one aggregation for the lookup, and one join.  The lookup has
 one row per buyer and grows with the data, so it is not broadcast by hint; AQE
-turns the join into a broadcast at run time when the measured lookup is small,
-and otherwise splits the partitions of hot visitors (skew join).
+turns the join into a broadcast at run time when the measured lookup is small.
+Otherwise it can split the partitions of hot visitors, because the lookup is
+written and read back and copies are removed before the join.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from shoplens.functions.json_lines import is_blank, with_purchase_record
 from shoplens.operators.filtering import keep_rows
 from shoplens.operators.latest import latest_by_key
 from shoplens.operators.ordering import prefix_max_before, top_k
+from shoplens.session import written
 from shoplens.sources.logs import body_lines, distinct_lines, log_position, strip_one_cr
 from shoplens.sources.tables import read_table
 
@@ -181,17 +183,16 @@ def load_funnel(spark: SparkSession, tables_dir: str,
                 visit_columns: list[str] | None = None) -> DataFrame:
     """Funnel rows, one per visit line, with the requested visit columns and category.
 
-    Visits are joined before re-sent copies are removed: copies join identically,
-    so a ``distinct`` over the (smaller) joined rows, keyed by the line, gives the
-    same rows while the visit log crosses the network once, for the join -- or not
-    at all when AQE broadcasts a small lookup.
+    Re-sent copies are removed before the join and the lookup is written first, so
+    that nothing around the join needs a user's rows together: adaptive execution
+    can then split the partition of a hot visitor.
     """
     key = ["file_name", "line_no"]
     wanted = visit_columns or VISIT_COLUMNS
     carried = key + [c for c in wanted if c not in key and c != "user_id"] + ["user_id"]
-    visits = load_visits(spark, tables_dir, dedupe=False, columns=carried)
-    joined = funnel_from(visits, load_lookup(spark, tables_dir)).distinct()
-    return joined.select(*wanted, "category")
+    visits = load_visits(spark, tables_dir, columns=carried)
+    lookup = written(load_lookup(spark, tables_dir), "lookup")
+    return funnel_from(visits, lookup).select(*wanted, "category")
 
 
 def purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,12 +219,11 @@ def funnel_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source: valid visits, visits the funnel keeps, and their ratio."""
-    lookup = load_lookup(spark, tables_dir)
-    visits = load_visits(spark, tables_dir, dedupe=False,
+    lookup = written(load_lookup(spark, tables_dir), "lookup")
+    visits = load_visits(spark, tables_dir,
                          columns=["file_name", "line_no", "source", "user_id"])
-    # copies join identically; they are removed after the join (see load_funnel)
     flagged = visits.join(buyers(lookup).select("user_id", F.lit(1).alias("is_buyer")),
-                          "user_id", "left").drop("user_id").distinct()
+                          "user_id", "left")
     return (flagged.groupBy("source")
             .agg(F.count(F.lit(1)).alias("visits"), F.count("is_buyer").alias("buyer_visits"))
             .withColumn("conversion", F.col("buyer_visits") / F.col("visits")))

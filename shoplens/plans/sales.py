@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.calendar import month_label, parse_day, quarter_label
-from shoplens.functions.money import MONEY_TYPE, money
+from shoplens.functions.money import MONEY_TYPE, money, money_double
 from shoplens.operators.ordering import top_k
 from shoplens.sources.tables import SALES_COLUMNS, read_table
 
@@ -44,7 +44,7 @@ def typed_sales(raw: DataFrame) -> DataFrame:
     """Typed sales rows: exact decimal amounts, purchase day, month and quarter labels.
 
     Amounts stay decimals here (``total_amount``/``addon_amount``) so reports sum
-    exactly; ``total_price``/``addon_total`` are their double views.
+    exactly; ``total_price``/``addon_total`` are the same amounts as doubles.
     """
     day = purchase_day(F.col("purchase_date"))
     return (raw.select(
@@ -52,9 +52,9 @@ def typed_sales(raw: DataFrame) -> DataFrame:
         "product_type",
         money(F.col("total_price")).alias("total_amount"),
         money(F.col("addon_total")).alias("addon_amount"),
+        money_double(F.col("total_price")).alias("total_price"),
+        money_double(F.col("addon_total")).alias("addon_total"),
         day.alias("purchase_day"))
-        .withColumn("total_price", F.col("total_amount").cast("double"))
-        .withColumn("addon_total", F.col("addon_amount").cast("double"))
         .withColumn("month", month_label(F.col("purchase_day")))
         .withColumn("quarter", quarter_label(F.col("purchase_day"))))
 
@@ -291,3 +291,17 @@ def approx_order_value_quantiles(spark: SparkSession, tables_dir: str,
             .agg(F.count(F.lit(1)).alias("orders"), q.alias("q"))
             .select("product_type", "orders", F.col("q")[0].alias("p50"),
                     F.col("q")[1].alias("p90")))
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of first purchase and months since: returning customers, their share, revenue."""
+    months = (completed(load_sales(spark, tables_dir)).where("customer_id is not null and month is not null")
+              .groupBy("customer_id", "month").agg(F.sum("total_amount").alias("amount")))
+    first = months.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("size"))
+    since = F.months_between(F.to_date("month", "yyyy-MM"), F.to_date("cohort_month", "yyyy-MM"))
+    return (months.join(first, "customer_id").groupBy("cohort_month", since.cast("int").alias("months_since"))
+            .agg(F.count(F.lit(1)).alias("customers"), money_sum("amount").alias("revenue"))
+            .join(sizes, "cohort_month")
+            .select("cohort_month", "months_since", "customers",
+                    (F.col("customers") / F.col("size")).alias("retention"), "revenue"))

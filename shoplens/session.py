@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package relies on or benefits from.  ANSI mode makes
 # bad casts fail loudly (parsers use try_* forms on purpose); AQE coalesces small
@@ -72,3 +73,14 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, for job-owned intermediate tables."""
     return os.path.join(shared_folder(spark), *parts)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    A table read back has no partitioning, so adaptive execution can split a hot
+    key when it is joined; an aggregate joined directly keeps its key in one task.
+    """
+    path = scratch_path(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -194,9 +194,10 @@ def read_camera_hour_counts(spark: SparkSession, updates_dir: str) -> DataFrame:
 
 def running_line_count(files: DataFrame) -> DataFrame:
     """One running row: distinct files seen and their line feeds (a file counts once)."""
-    first_copy = files.dropDuplicates(["file_name"])
+    first_copy = (files.select("file_name", line_feeds(F.col("content")).alias("feeds"))
+                  .dropDuplicates(["file_name"]))
     return first_copy.agg(F.count(F.lit(1)).alias("files"),
-                          F.coalesce(F.sum(line_feeds(F.col("content"))), F.lit(0))
+                          F.coalesce(F.sum("feeds"), F.lit(0))
                           .cast("bigint").alias("lines"))
 
 
