@@ -13,8 +13,8 @@ from shoplens.llm.common import connected_groups, documents, small, stage
 MIN_CHARS = 20
 SHINGLE = 10
 SIMILARITY = 0.8
-# Minima in a line's signature; each two neighbours on their ring make a band.
-MINIMA = 8
+# Minima in a line's signature; each three neighbours on their ring make a band.
+MINIMA = 10
 ENOUGH = 6
 # Lines of a band that its others are compared with in one round after the first.
 LEADERS = 8
@@ -66,7 +66,7 @@ def near_lines(lines: DataFrame, signed: DataFrame) -> DataFrame:
     """
     distinct = signed.groupBy("id").agg(*(F.min(f"m{k}").alias(f"m{k}") for k in range(MINIMA)))
     bands = distinct.select("id", F.explode(F.array(*(
-        F.xxhash64(F.lit(k), f"m{k}", f"m{(k + 1) % MINIMA}") for k in range(MINIMA)))).alias("band"))
+        F.xxhash64(F.lit(k), *(f"m{(k + i) % MINIMA}" for i in range(3))) for k in range(MINIMA)))).alias("band"))
     shared = stage(bands.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"))
                    .filter("first <> last").select("band"), "lines-bands")
     left = stage(bands.join(small(shared), "band"), "lines-members")
