@@ -361,16 +361,14 @@ def log_line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     re-sent several times count once.  A monitoring view of the collectors: the
     outcomes of a file add up to its number of distinct lines.
     """
-    def outcomes(log: str, classify, skipped) -> DataFrame:
-        raw = distinct_lines(read_table(spark, tables_dir, f"{log}_log"))
-        body = classify(raw, dedupe=False).select(
-            "file_name", F.coalesce("reason", F.lit("valid")).alias("outcome"))
-        lines = raw.select("file_name", "line_no", strip_one_cr(F.col("line")).alias("text"))
-        other = lines.select("file_name", F.when(F.col("line_no") == 1, F.lit("header"))
-                             .when(skipped(F.col("text")), F.lit("skipped")).alias("outcome"))
-        return (body.unionByName(other.where(F.col("outcome").isNotNull()))
-                .withColumn("log_name", F.lit(log)))
-    both = outcomes("visit", classify_visit_lines, lambda t: t == "").unionByName(
-        outcomes("purchase", classify_purchase_lines, is_blank))
+    def outcomes(log: str, with_record, skipped) -> DataFrame:
+        lines = read_table(spark, tables_dir, f"{log}_log").select(
+            "file_name", "line_no", strip_one_cr(F.coalesce("line", F.lit(""))).alias("text"))
+        outcome = (F.when(F.col("line_no") == 1, "header").when(skipped(F.col("text")), "skipped")
+                   .otherwise(F.coalesce("reason", F.lit("valid"))))
+        return (with_record(lines, "text").select("file_name", "line_no", outcome.alias("outcome"))
+                .distinct().withColumn("log_name", F.lit(log)))
+    both = outcomes("visit", with_visit_record, lambda t: t == "").unionByName(
+        outcomes("purchase", with_purchase_record, is_blank))
     return (both.groupBy("log_name", "file_name", "outcome")
             .agg(F.count(F.lit(1)).alias("lines")))

@@ -15,6 +15,8 @@ together.  No task ever holds more than its own split.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +39,8 @@ SALES_HEADER = {
     "Add-ons Purchased": "addons_purchased",
     "Add-on Total": "addon_total",
 }
+# Names of files that Spark decompresses while reading.
+COMPRESSED = r"\.(gz|bz2|deflate|snappy|lz4|zst)$"
 SALES_TYPES = {"customer_id": "bigint", "age": "int", "rating": "int", "quantity": "int"}
 
 
@@ -86,16 +90,22 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
                            F.col("value").alias("line"))
 
 
-def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_sales_csv(spark: SparkSession, path: str, multi_line: bool = False,
+                   missing_values: Sequence[str] = ()) -> DataFrame:
     """The sales export (CSV with a header row) as the ``shop_orders`` table.
 
     Columns are matched by header name and renamed; text stays text (amounts and
     dates are parsed by the jobs, which refuse what they cannot read), and the
     integer columns are read leniently, a bad value becoming null.  ``row_no`` is
-    the data row's position in the export, files taken in name order.
+    the data row's position in the export, files taken in name order.  A row with
+    more or fewer fields than the header stops the job.
+
+    Set ``multi_line`` if quoted fields may hold line breaks; each file is then read
+    by one task.  Text equal to one of ``missing_values``, such as ``NA``, becomes null.
     """
     scan = (spark.read.option("header", "true").option("escape", '"')
-            .option("inferSchema", "false").option("mode", "PERMISSIVE").csv(path))
+            .option("inferSchema", "false").option("mode", "FAILFAST")
+            .option("columnPruning", "false").option("multiLine", multi_line).csv(path))
     missing = [h for h in SALES_HEADER if h not in scan.columns]
     if missing:
         raise ValueError(f"sales export lacks columns {missing}")
@@ -103,6 +113,8 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     cols = [F.col("line_no").alias("row_no")]
     for header, name in SALES_HEADER.items():
         col = F.col(f"`{header}`")
+        if missing_values:
+            col = F.when(~col.isin(*missing_values), col)
         cols.append((col.try_cast(SALES_TYPES[name]) if name in SALES_TYPES else col).alias(name))
     return numbered.select(*cols)
 
@@ -110,16 +122,22 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Per text file: file_name, modified_at and lines = its count of line feeds.
 
-    The file is read as lines split on line feeds; the line feeds are then the
-    file's size minus the bytes of its lines, which counts exactly whether or not
-    the last line ends with a line feed, without holding any file whole.  Spark's
-    file scans skip zero-byte files, so an empty file (0 line feeds) has no row.
+    The file is read as lines split on line feeds, without holding any file whole.
+    Each line but perhaps the last ends with one; whether the last does shows in
+    the file's size, which exceeds the bytes of lines and line feeds by the three of
+    a byte order mark or by none.  Compressed files, whose size says nothing about
+    their text, stop the job.  Spark's file scans skip zero-byte files, so an empty
+    file (0 line feeds) has no row.
     """
     scan = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("_metadata.file_size").alias("size"),
         F.octet_length("value").alias("bytes"))
-    return scan.groupBy("file_name").agg(
-        F.max("modified_at").alias("modified_at"),
-        (F.max("size") - F.sum("bytes")).cast("bigint").alias("lines"))
+    files = scan.groupBy("file_name").agg(
+        F.max("modified_at").alias("modified_at"), F.count(F.lit(1)).alias("n"),
+        (F.max("size") - F.sum("bytes") - F.count(F.lit(1))).alias("beyond"))
+    lines = (F.when(F.col("file_name").rlike(COMPRESSED), F.raise_error(
+                 F.concat(F.lit("cannot count lines of a compressed file: "), "file_name")).cast("bigint"))
+             .when(F.col("beyond").isin(-1, 2), F.col("n") - 1).otherwise(F.col("n")))
+    return files.select("file_name", "modified_at", lines.alias("lines"))

@@ -112,9 +112,10 @@ def hourly_visits_with_watermark(visit_lines: DataFrame, delay: str = HOUR) -> D
     """Hourly visits per source that close ``delay`` after their hour ends.
 
     Once the watermark (latest arrival seen minus ``delay``) passes the end of an
-    hour, the hour is emitted once and its state dropped; lines arriving for it
-    later are discarded.  Copies are removed within the watermark, so this state
-    is bounded too.
+    hour, its state is dropped and lines arriving for it later are discarded.
+    Hours still open are emitted as they change, so none is missing when the
+    stream stops.  Copies are removed within the watermark, so this state is
+    bounded too.
     """
     body = (visit_lines.where(F.col("line_no") > 1).withWatermark("logged_at", delay)
             .dropDuplicatesWithinWatermark(["file_name", "line_no"]))
@@ -124,17 +125,14 @@ def hourly_visits_with_watermark(visit_lines: DataFrame, delay: str = HOUR) -> D
             .select(F.col("w.start").alias("window_start"), "source", "visits"))
 
 
-def start_hourly_visits_with_watermark(visit_lines: DataFrame, output_dir: str,
+def start_hourly_visits_with_watermark(visit_lines: DataFrame, updates_dir: str,
                                        checkpoint_dir: str, delay: str = HOUR) -> StreamingQuery:
-    writer = (hourly_visits_with_watermark(visit_lines, delay).writeStream.format("parquet")
-              .outputMode("append").option("path", output_dir))
+    """Write the hours that each micro-batch changes; read them with ``read_hourly_visits``."""
+    writer = (hourly_visits_with_watermark(visit_lines, delay).writeStream.outputMode("update")
+              .foreachBatch(per_batch_writer(updates_dir)))
     return run_until_drained(writer, checkpoint_dir)
 
 
-def read_parquet_sink(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(output_dir)
-
-
 # --------------------------------------------------------------- plates
 
 def start_plate_validation(reads: DataFrame, valid_dir: str, invalid_dir: str,

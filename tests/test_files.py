@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 
 import pytest
@@ -86,3 +87,28 @@ def test_sales_rows_numbered_across_files(spark, tmp_path, tiny_splits):
     (tmp_path / "b.csv").write_text(header + "\n" + "\n".join([row] * 5) + "\n")
     got = read_sales_csv(spark, str(tmp_path)).select("row_no").collect()
     assert sorted(r.row_no for r in got) == list(range(1, 13))
+
+
+def test_line_feeds_below_a_byte_order_mark(spark, tmp_path, tiny_splits):
+    for name, body in {"a": "x\ny\n", "b": "x\ny", "c": "x\n" * 90}.items():
+        (tmp_path / f"{name}.txt").write_bytes(b"\xef\xbb\xbf" + body.encode())
+    got = {os.path.basename(r.file_name)[0]: r.lines for r in read_text_files(spark, str(tmp_path)).collect()}
+    assert got == {"a": 2, "b": 1, "c": 90}
+
+
+def test_compressed_text_is_refused(spark, tmp_path):
+    (tmp_path / "a.txt.gz").write_bytes(gzip.compress(b"x\n" * 1000))
+    with pytest.raises(Exception, match="compressed file"):
+        read_text_files(spark, str(tmp_path)).collect()
+
+
+def test_sales_csv_with_line_breaks_missing_values_and_broken_rows(spark, tmp_path):
+    row = '1,30,F,No,"Tab\nlet",S,4,Completed,NA,1.00,2,2.00,2024-01-05,Express,,0\n'
+    path = tmp_path / "export.csv"
+    path.write_text(",".join(SALES_HEADER) + "\n" + row * 2)
+    got = read_sales_csv(spark, str(path), multi_line=True, missing_values=["NA", "NaN"]).orderBy("row_no").collect()
+    assert [(r.row_no, r.product_type, r.payment_method) for r in got] == [(1, "Tab\nlet", None), (2, "Tab\nlet", None)]
+    for broken in ("1,2,3\n", row.strip() + ",more\n"):
+        path.write_text(",".join(SALES_HEADER) + "\n" + broken)
+        with pytest.raises(Exception, match="MALFORMED|[Mm]alformed"):
+            read_sales_csv(spark, str(path), multi_line=True).collect()

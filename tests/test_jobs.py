@@ -8,6 +8,7 @@ import os
 from shoplens import jobs
 from shoplens.plans import upsert
 from shoplens.sources.sinks import committed_versions, current_version, write_csv
+from shoplens.sources.tables import SCHEMAS
 from tests.tables import log_rows, write_tables
 
 # Made-up logs with awkward text for the CSV writer.
@@ -115,3 +116,15 @@ def test_jobs_read_raw_files(spark, tmp_path):
     shipping = jobs.read_sales_report(spark, out, "shipping").collect()
     assert [(r.group_key, r.revenue) for r in shipping] == [("Express", 2.0)]
     assert read_current(spark, f"{out}/customer_profile").count() == 1
+
+
+def test_upsert_stopped_between_files_and_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert, "COMPACT_AFTER", 2)
+    files = [log_rows(f"f{k}", ["header", f'{{"user_id": "u{k % 2}", "category": "c{k}"}}']) for k in range(6)]
+    root = str(tmp_path / "t")
+    table = lambda rows: spark.createDataFrame(sum(rows, []), SCHEMAS["purchase_log"])
+    for some in (files[:2], files):
+        got = upsert.merge_purchase_files(spark, table(some), root)
+    assert {(r.user_id, r.category, r.last_file_name) for r in got.collect()} == {("u0", "c4", "f4"), ("u1", "c5", "f5")}
+    versions = committed_versions(spark, root)
+    assert len(versions) == 6 + sum(v.endswith(upsert.COMPLETE) for v in versions) > 6

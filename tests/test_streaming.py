@@ -130,5 +130,5 @@ def test_watermarked_hours_drop_lines_after_their_hour_closed(spark, tmp_path):
         jobs.start_hourly_visits_with_watermark(table_stream(spark, src, "visit_log", 1),
                                                 f"{root}/out", f"{root}/ckpt")
     got = sorted((r.window_start, r.source, r.visits)
-                 for r in jobs.read_parquet_sink(spark, f"{root}/out").collect())
-    assert got == [(at(10, 0), "a", 2), (at(12, 0), "b", 1)]
+                 for r in jobs.read_hourly_visits(spark, f"{root}/out").collect())
+    assert got == [(at(10, 0), "a", 2), (at(12, 0), "b", 1), (at(14, 0), "b", 1)]
