@@ -246,11 +246,10 @@ def category_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def non_buyer_visits_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits and visitors per source from users absent from the purchase lookup."""
-    lookup = load_lookup(spark, tables_dir).select("user_id")
-    visits = load_visits(spark, tables_dir, dedupe=False,
+    lookup = written(load_lookup(spark, tables_dir).select("user_id"), "lookup")
+    visits = load_visits(spark, tables_dir,
                          columns=["file_name", "line_no", "source", "user_id"])
-    # copies are removed after the anti-join, from the smaller non-buyer rows
-    return (visits.join(lookup, "user_id", "left_anti").distinct()
+    return (visits.join(lookup, "user_id", "left_anti")
             .groupBy("source")
             .agg(F.count(F.lit(1)).alias("visits"),
                  F.count_distinct("user_id").alias("visitors")))
