@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +22,19 @@ MEASURES = {
     "dup_lines": ("n_dup_lines / n_lines", (0.05, 0.1, 0.2, 0.3, 0.5, 0.7)),
     "repeats": ("n_repeat_words / n_words", (0.05, 0.1, 0.2, 0.3, 0.4)),
 }
+# Cutoffs of all measures, in their order above, that are tried together.  Each set is
+# at least as strict as the one before; symbols and long words, which are rare in
+# good texts, come down before repeated lines and phrases, which aren't.
+SETS = (
+    (0.3, 50, 0.7, 0.4), (0.2, 30, 0.7, 0.4), (0.1, 20, 0.7, 0.4), (0.05, 15, 0.7, 0.4), (0.05, 15, 0.5, 0.3),
+    (0.02, 12, 0.5, 0.3), (0.01, 10, 0.5, 0.3), (0.01, 10, 0.3, 0.3), (0.01, 10, 0.3, 0.2), (0.01, 10, 0.2, 0.2),
+    (0.01, 10, 0.2, 0.1), (0.01, 10, 0.1, 0.1), (0.01, 10, 0.05, 0.05))
 # All rules together may reject this share of a stratum's good documents; the
 # chance that the true share is greater in any stratum is at most ERROR.
 FALSE_REJECTION = 0.02
 ERROR = 0.05
+# The part of ERROR that is kept for cutoffs proven one by one.
+SINGLE_ERROR = 0.05
 # The column that holds a document's measures beside its own columns.
 FEATURES = "rule_features__"
 
@@ -101,26 +111,39 @@ def fit_cutoffs(featured: DataFrame, labels: DataFrame, rate: float = FALSE_REJE
                 error: float = ERROR) -> DataFrame:
     """The cutoff of each rule by stratum (``lang``): one row per stratum, one column per rule.
 
-    ``labels`` (``doc_id``, ``quality``) marks good documents with 1.  A cutoff is
+    ``labels`` (``doc_id``, ``quality``) marks good documents with 1.  Cutoffs are
     safe when the exact binomial test refutes, on the good documents that pass the
-    base rules, that it rejects more than the rule's part of ``rate``.  The error is
-    shared among all strata, rules and cutoffs tried.  Of the safe cutoffs the
-    lowest is taken; a rule without one has a null cutoff and rejects nothing.
+    base rules, that they reject more than ``rate``.  The error is shared among the
+    strata, but not among SETS: each set rejects all that the one before rejects, so
+    the first unsafe one is wrongly accepted whenever a later one is.  The strictest
+    safe set is taken.  Where even the first fails, as in a language without spaces,
+    each rule takes its lowest cutoff that is safe alone for the rule's part of
+    ``rate``; a rule without one has a null cutoff and rejects nothing.
     """
     good = labels.filter("quality = 1").select("doc_id").distinct()
     held = (featured.filter(~base_failed()).join(good, "doc_id", "left_semi")
             .select(F.coalesce("lang", F.lit("")).alias("stratum"), *(m.alias(k) for k, m in measures().items())))
-    tried = [(name, float(cut)) for name, (_, cuts) in MEASURES.items() for cut in cuts]
-    counted = held.groupBy("stratum").agg(
-        F.count("*").alias("n"),
-        F.array(*(F.struct(F.lit(name).alias("rule"), F.lit(cut).alias("cutoff"),
-                           F.count_if(F.col(name) > cut).alias("k")) for name, cut in tried)).alias("tries"))
-    strata = F.lit(max(1, held.select("stratum").distinct().count()))
-    share = rate / len(MEASURES)
-    safe = (counted.select("stratum", "n", F.inline("tries")).filter(F.col("k") < F.col("n") * share)
-            .filter(binomial_tail("n", "k", share) * strata * len(tried) <= error))
-    return safe.groupBy("stratum").agg(
-        *(F.min(F.when(F.col("rule") == name, F.col("cutoff"))).alias(f"{name}_cutoff") for name in MEASURES))
+    sets = [dict(zip(MEASURES, cuts, strict=True)) for cuts in SETS]
+    singles = [{name: cut} for name, (_, cuts) in MEASURES.items() for cut in cuts]
+
+    def tried(cuts: dict[str, float]) -> Column:
+        above = reduce(Column.__or__, (F.coalesce(F.col(name) > cut, F.lit(False)) for name, cut in cuts.items()))
+        return F.struct(F.count_if(above).alias("k"), *(
+            F.lit(cuts.get(name)).cast("double").alias(f"{name}_cutoff") for name in MEASURES))
+
+    counted = stage(held.groupBy("stratum").agg(
+        F.count("*").alias("n"), F.array(*map(tried, sets)).alias("sets"),
+        F.array(*map(tried, singles)).alias("singles")), "rules-tries")
+    strata = max(1, counted.count())
+
+    def lowest_safe(tries: str, share: float, chance: float) -> DataFrame:
+        return (counted.select("stratum", "n", F.inline(tries)).filter(F.col("k") < F.col("n") * share)
+                .filter(binomial_tail("n", "k", share) <= chance / strata)
+                .groupBy("stratum").agg(*(F.min(f"{name}_cutoff").alias(f"{name}_cutoff") for name in MEASURES)))
+
+    together = lowest_safe("sets", rate, error * (1 - SINGLE_ERROR))
+    alone = lowest_safe("singles", rate / len(MEASURES), error * SINGLE_ERROR / len(singles))
+    return together.union(alone.join(together, "stratum", "left_anti"))
 
 
 def judged(featured: DataFrame, cutoffs: DataFrame) -> DataFrame:

@@ -185,6 +185,22 @@ def test_rule_counts_and_cutoffs(spark, docs, nothing, given):
     assert rules.keep_good_documents(nothing, labels).count() == 0
 
 
+def test_cutoffs_from_few_labels(spark):
+    """230 good documents in each of four languages prove all rules; one language without spaces keeps the others."""
+    measured = lambda i, lang, chars: (i, lang, (100, chars, 0, 10, 0, 0))
+    schema = (f"doc_id long, lang string, {rules.FEATURES} struct<n_words:long,word_chars:long,n_symbols:long,"
+              "n_lines:long,n_dup_lines:long,n_repeat_words:long>")
+    labels = spark.range(3000).selectExpr("id as doc_id", "1 as quality")
+    few = spark.createDataFrame([measured(i, "abcd"[i % 4], 500) for i in range(920)], schema)
+    got = rules.fit_cutoffs(few, labels).collect()
+    assert sorted(map(tuple, got)) == [(lang, 0.01, 10, 0.05, 0.05) for lang in "abcd"]
+    junk = spark.createDataFrame([(5000, "a", (100, 500, 30, 10, 0, 0)), measured(5001, "a", 500)], schema)
+    assert {r["doc_id"]: r["kept__"] for r in rules.judged(junk, rules.fit_cutoffs(few, labels)).collect()} == {
+        5000: False, 5001: True}
+    unspaced = spark.createDataFrame([measured(i, "z", 9000) for i in range(3000)], schema)
+    assert list(map(tuple, rules.fit_cutoffs(unspaced, labels).collect())) == [("z", 0.01, None, 0.05, 0.05)]
+
+
 def test_binomial_tail(spark):
     from math import comb
     row = spark.createDataFrame([(40, 3), (1000, 0), (300, 20)], "n long, k long").select(
