@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import re
-import zlib
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.common import documents, stage
+from shoplens.llm.common import documents, small, stage
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -24,11 +27,13 @@ LOOSE = (re.compile(r"[^\s@]+@[^\s@]+"), re.compile(r"[0-9]+(?:[.:][0-9]+){2,}")
          re.compile(r"[0-9](?:[ -]?[0-9]){11,18}"), re.compile(r"[(0-9][0-9() .-]{5,}[0-9]"))
 WORD_BEFORE = re.compile(r"(\S+)\s*$")
 
-# Counters that the corpus's words share when their frequency is estimated.
-COUNTERS = 1 << 16
+# Characters before an identifier that are searched for its context.
+REACH = 60
 ROUNDS = 3
+# Counted words that are handed on at a time.
+BATCH = 50_000
 # A context counts when so many different identifiers follow it, and this share
-# of all its occurrences is followed by one.
+# of its occurrences in different lines is followed by one.
 MIN_SEEDS = 5
 MIN_CONFIDENCE = 0.5
 
@@ -75,9 +80,27 @@ def exact_spans(text: str) -> list[Span]:
 
 
 def context(text: str, start: int) -> str | None:
-    """The word before ``start`` in lower case, if it is on the same line."""
-    before = WORD_BEFORE.search(text[max(0, start - 60):start].rpartition("\n")[2])
-    return before[1].lower() if before else None
+    """The word before ``start`` in lower case, if it is on the same line.
+
+    It may touch what starts there, as in ``tel:555``, if it ends in a sign.
+    """
+    before = WORD_BEFORE.search(text[max(0, start - REACH):start].rpartition("\n")[2])
+    return before[1].lower() if before and not text[start - 1].isalnum() else None
+
+
+def contexts_in(line: str) -> Counter[str]:
+    """How often each word that ``context`` may give occurs in a line."""
+    words = line.lower().split()
+    found = Counter(words)
+    for word in words:
+        if not word.isalnum():
+            found.update(word[:k] for k in range(1, min(len(word), REACH + 1)) if not word[k - 1].isalnum())
+    return found
+
+
+def digest(line: str) -> int:
+    """A 64-bit key of a line."""
+    return int.from_bytes(blake2b(line.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
 
 
 def loose_spans(text: str, exact: list[Span]) -> list[Span]:
@@ -96,7 +119,8 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     span = "start:int,kind:int,end:int"
     exact_type = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
     mention_type = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32()),
-                                       ("seed", pa.bool_()), ("context", pa.string()), ("value", pa.int64())]))
+                                       ("seed", pa.bool_()), ("context", pa.string()), ("value", pa.int64()),
+                                       ("line", pa.int64()), ("at", pa.int32())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,54 +130,76 @@ def find_mentions(docs: DataFrame) -> DataFrame:
                 sure = exact_spans(text)
                 both = [(*s, True) for s in sure] + [(*s, False) for s in loose_spans(text, sure)]
                 exact.append([dict(zip(("start", "kind", "end"), s, strict=True)) for s in sure])
-                mentions.append([
-                    {"start": s, "kind": k, "end": e, "seed": seed, "context": word,
-                     "value": zlib.crc32(text[s:e].encode("utf-8", "surrogatepass"))}
-                    for s, k, e, seed in both if (word := context(text, s))])
+                lines = text.split("\n") if both else []
+                starts = [0, *accumulate(len(line) + 1 for line in lines)]
+                keys = {}
+                found = []
+                for s, k, e, seed in both:
+                    if word := context(text, s):
+                        i = bisect_right(starts, s) - 1
+                        if i not in keys:
+                            keys[i] = digest(lines[i])
+                        found.append({"start": s, "kind": k, "end": e, "seed": seed, "context": word,
+                                      "value": digest(text[s:e]), "line": keys[i], "at": s - starts[i]})
+                mentions.append(found)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(exact, exact_type), pa.array(mentions, mention_type)],
                 ["doc_id", "row", "exact", "mentions"])
 
     return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text").mapInArrow(
         run, f"doc_id long, row long, exact array<struct<{span}>>, "
-             f"mentions array<struct<{span},seed:boolean,context:string,value:long>>")
+             f"mentions array<struct<{span},seed:boolean,context:string,value:long,line:long,at:int>>")
+
 
+def line_contexts(docs: DataFrame) -> DataFrame:
+    """``line``, ``context`` and ``n``: how often each possible context occurs in each line."""
+    def packed(keys: list[int], words: list[str], counts: list[int]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(keys, pa.int64()), pa.array(words, pa.string()), pa.array(counts, pa.int64())],
+            ["line", "context", "n"])
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """How often words occur in all texts, by ``counter``: words that share one are counted together."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
+        keys, words, counts = [], [], []
         for batch in batches:
             for text in batch.column(0):
-                words = (text.as_py() or "").lower().encode("utf-8", "surrogatepass").split()
-                at = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % COUNTERS
-                total += np.bincount(at, minlength=COUNTERS)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
+                for line in (text.as_py() or "").split("\n"):
+                    found = contexts_in(line)
+                    keys += [digest(line)] * len(found)
+                    words += found.keys()
+                    counts += found.values()
+                    if len(keys) >= BATCH:
+                        yield packed(keys, words, counts)
+                        keys, words, counts = [], [], []
+        yield packed(keys, words, counts)
 
-    return (docs.select("text").mapInArrow(run, "counter long, n long")
-            .groupBy("counter").agg(F.sum("n").alias("occurrences")))
+    return docs.select("text").mapInArrow(run, "line long, context string, n long")
 
 
-def trusted_contexts(mentions: DataFrame, counts: DataFrame) -> DataFrame:
+def trusted_contexts(mentions: DataFrame, docs: DataFrame) -> DataFrame:
     """Contexts (``context``, ``kind``) after which an identifier is to be expected.
 
     ``mentions`` are edges between contexts and the values seen after them.  Known
     identifiers start with trust 1, others with 0.  In each round a context's
-    confidence is the trust of its distinct values over all occurrences of its
-    word, and a value's trust is the chance that one of its contexts is right.
+    confidence is the trust of the values after it over all its occurrences, and a
+    value's trust is the chance that one of its contexts is right.  Both counts take
+    each different line once, so that copies of a text change nothing.
     """
-    edges = stage(mentions.groupBy("context", "kind", "value").agg(F.max("seed").alias("seed")), "personal-edges")
-    frequency = F.crc32(F.encode("context", "UTF-8")) % COUNTERS
-    trust = edges.select("kind", "value", F.col("seed").cast("double").alias("trust")).groupBy("kind", "value").agg(
-        F.max("trust").alias("trust"))
+    edges = stage(mentions.select("context", "kind", "value", "seed", "line", "at").distinct()
+                  .groupBy("context", "kind", "value").agg(F.max("seed").alias("seed"), F.count("*").alias("n")),
+                  "personal-edges")
+    likely = stage(edges.filter("seed").groupBy("context", "kind").count().filter(F.col("count") >= MIN_SEEDS)
+                   .select("context", "kind"), "personal-likely")
+    occurrences = stage(
+        line_contexts(docs).join(small(likely.select("context").distinct()), "context", "left_semi").distinct()
+        .groupBy("context").agg(F.sum("n").alias("occurrences")), "personal-occurrences")
+    likely = likely.join(occurrences, "context")
+    trust = edges.groupBy("kind", "value").agg(F.max("seed").cast("double").alias("trust"))
     for turn in range(ROUNDS):
-        scored = (edges.join(trust, ["kind", "value"]).groupBy("context", "kind")
-                  .agg(F.sum("trust").alias("trusted"), F.sum(F.col("seed").cast("long")).alias("seeds"))
-                  .filter(F.col("seeds") >= MIN_SEEDS).withColumn("counter", frequency)
-                  .join(F.broadcast(counts), "counter"))
-        scored = stage(scored.select("context", "kind", F.least(F.lit(1.0), F.col("trusted") / F.col("occurrences"))
-                                     .alias("confidence")), "personal-contexts")
+        scored = stage(
+            edges.join(trust, ["kind", "value"]).groupBy("context", "kind")
+            .agg(F.sum(F.col("trust") * F.col("n")).alias("trusted")).join(likely, ["context", "kind"])
+            .select("context", "kind", F.least(F.lit(1.0), F.col("trusted") / F.col("occurrences"))
+                    .alias("confidence")), "personal-contexts")
         if turn + 1 < ROUNDS:
             wrong = F.exp(F.sum(F.log1p(-F.least(F.coalesce("confidence", F.lit(0.0)), F.lit(0.999999)))))
             trust = (edges.join(scored, ["context", "kind"], "left").groupBy("kind", "value")
@@ -178,7 +224,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     rows = stage(find_mentions(docs), "personal-rows")
     mentions = rows.select("doc_id", "row", F.inline("mentions"))
-    contexts = trusted_contexts(mentions, stage(word_counts(docs), "personal-words"))
+    contexts = trusted_contexts(mentions, docs)
     found = (mentions.filter("not seed").join(contexts, ["context", "kind"])
              .groupBy("row").agg(F.collect_set(F.struct("start", "kind", "end")).alias("found")))
     count = lambda kind: F.size(F.filter("exact", lambda s: s["kind"] == kind)).cast("long")

@@ -219,6 +219,16 @@ def test_personal_data_and_learned_contexts(spark, docs, nothing):
     assert personal.find_personal_data(nothing).count() == 0
 
 
+def test_contexts_of_copied_pages(spark):
+    """Made-up numbers: copies of a page don't hide its context, and other uses of a word still count."""
+    page = "\n".join(f"Call hotline: +1 (415) 555-01{i:02d} today, room +1 (415) 555-02{i:02d}" for i in range(10))
+    rows = [(i, page) for i in range(200)] + [(300 + i, f"The room {i} is free") for i in range(30)]
+    rows += [(900, "hotline: (415) 555-0199"), (901, "room (415) 555-0199")]
+    got = {r["doc_id"]: r["spans"] for r in personal.find_personal_data(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[900] == "phone:9:23" and got[901] == ""
+
+
 def test_simhash_groups(docs, nothing, given):
     def fingerprint(text: str) -> int:
         words = words_of(re.sub("[A-Z]", lambda m: m[0].lower(), text))
