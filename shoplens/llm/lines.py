@@ -15,24 +15,18 @@ SHINGLE = 10
 SIMILARITY = 0.8
 # Minima in a line's signature; each three neighbours on their ring make a band.
 MINIMA = 10
-ENOUGH = 6
 # Lines of a band that its others are compared with in the second round.
 LEADERS = 8
-# A pair is ruled out by its samples if they agree less than SIMILARITY by so many
-# standard deviations.
-DEVIATIONS = 4
 
 
-def shingles(line: Column) -> Column:
-    """All distinct runs of SHINGLE characters of a line, as hashes; MIN_CHARS ensures that there are some."""
-    runs = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
-    return F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run)))
+def runs(line: Column) -> Column:
+    """The hashes of all runs of SHINGLE characters of a line; MIN_CHARS ensures that there are some."""
+    return F.transform(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1)), lambda run: F.xxhash64(run))
 
 
-def sample(line: Column) -> Column:
-    """The hashes of the shingles of a line that follow an ``e``."""
-    return F.transform(F.regexp_extract_all(line, F.lit(f"(?s)e(?=(.{{{SHINGLE}}}))"), F.lit(1)),
-                       lambda run: F.xxhash64(run))
+def shingles(line: Column) -> Column:
+    """The distinct ones among the runs of a line."""
+    return F.array_distinct(runs(line))
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
@@ -49,31 +43,28 @@ def rehashed(hashes: str, k: int) -> Column:
 def with_signatures(lines: DataFrame) -> DataFrame:
     """Lines without their text, with the minima ``m0``, ``m1``, ... of their MinHash signatures.
 
-    The signature covers the shingles that follow an ``e``.  What a shingle follows
-    does not depend on the rest of the line, so this part of the shingles estimates
-    the similarity as well as all would.  A line with fewer than ENOUGH of them
-    gives all it has.  The least and the greatest hash of each permutation count.
+    The signature covers all shingles.  The least and the greatest hash of each permutation count.
     """
     own = ("doc_id", "row", "pos", "id")
-    hashes = F.when(F.size("runs") >= ENOUGH, F.col("runs")).otherwise(shingles(F.col("line")))
     orders = range(1, MINIMA // 2)
-    return (lines.select(*own, "line", sample(F.col("line")).alias("runs")).select(*own, hashes.alias("h0"))
+    return (lines.select(*own, runs(F.col("line")).alias("h0"))
             .select(*own, "h0", *(rehashed("h0", k).alias(f"h{k}") for k in orders))
             .select(*own, *(f(f"h{k}").alias(f"m{2 * k + side}") for k in (0, *orders)
                             for side, f in enumerate((F.array_min, F.array_max)))))
 
 
-def agreeing(pairs: DataFrame, deviations: float, name: str) -> DataFrame:
-    """The pairs (``id``, ``first``) whose sets ``a`` and ``b`` have a Jaccard similarity of SIMILARITY,
-    or less by so many standard deviations of a sample.
+def agreeing(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (``id``, ``first``) of lines in ``texts`` that have a Jaccard similarity of at least SIMILARITY.
 
     The verdict is written as a column: as a filter, the sets would be built several times.
     """
+    side = lambda key, name: texts.select(F.col("id").alias(key), F.col("line").alias(name))
     common, union = F.col("common"), F.col("both") - F.col("common")
-    least = SIMILARITY * union - deviations * F.sqrt(SIMILARITY * (1 - SIMILARITY) * union)
-    return stage(pairs.select("id", "first", F.size(F.array_intersect("a", "b")).alias("common"),
-                              (F.size("a") + F.size("b")).alias("both"))
-                 .select("id", "first", (common >= least).alias("agree")), name).filter("agree").drop("agree")
+    return stage(pairs.join(side("id", "a"), "id").join(side("first", "b"), "first")
+                 .select("id", "first", shingles(F.col("a")).alias("a"), shingles(F.col("b")).alias("b"))
+                 .select("id", "first", F.size(F.array_intersect("a", "b")).alias("common"),
+                         (F.size("a") + F.size("b")).alias("both"))
+                 .select("id", "first", (common >= SIMILARITY * union).alias("agree")), "lines-near").filter("agree").drop("agree")
 
 
 def near_lines(lines: DataFrame, signed: DataFrame) -> DataFrame:
@@ -81,9 +72,7 @@ def near_lines(lines: DataFrame, signed: DataFrame) -> DataFrame:
 
     The lines of a band are compared with one leader, later with more, among them.
     Those that differ from all leaders choose new ones among themselves, twice as many
-    each time, until none is left; no band is cut short.  A pair is first
-    compared on a sample of its shingles, which settles most pairs that merely share
-    a passage; all others are compared on all shingles.
+    each time, until none is left; no band is cut short.
     """
     distinct = signed.groupBy("id").agg(*(F.min(f"m{k}").alias(f"m{k}") for k in range(MINIMA)))
     bands = distinct.select("id", F.explode(F.array(*(
@@ -92,21 +81,12 @@ def near_lines(lines: DataFrame, signed: DataFrame) -> DataFrame:
                    .filter("first <> last").select("band"), "lines-bands")
     left = stage(bands.join(small(shared), "band"), "lines-members")
     ids = stage(left.select("id").distinct(), "lines-ids")
-    texts = stage(lines.join(small(ids), "id", "left_semi").select("id", "line").dropDuplicates(["id"])
-                  .withColumn("sample", F.array_distinct(sample(F.col("line")))), "lines-texts")
-    side = lambda key, name, what: texts.select(F.col("id").alias(key), what.alias(name))
+    texts = stage(lines.join(small(ids), "id", "left_semi").select("id", "line").dropDuplicates(["id"]), "lines-texts")
     links = []
     while True:
         group = F.pmod(F.xxhash64("id", F.lit(len(links))), F.lit(LEADERS << len(links) - 1 if links else 1))
         leaders = stage(left.groupBy("band", group).agg(F.min("id").alias("first")).select("band", "first"), "lines-leaders")
-        pairs = left.join(leaders, "band").filter("id <> first")
-        likely = agreeing(
-            pairs.select("id", "first").distinct()
-            .join(side("id", "a", F.col("sample")), "id").join(side("first", "b", F.col("sample")), "first"),
-            DEVIATIONS, "lines-likely")
-        near = agreeing(
-            likely.join(side("id", "a", F.col("line")), "id").join(side("first", "b", F.col("line")), "first")
-            .select("id", "first", shingles(F.col("a")).alias("a"), shingles(F.col("b")).alias("b")), 0, "lines-near")
+        near = agreeing(left.join(leaders, "band").filter("id <> first").select("id", "first").distinct(), texts)
         links.append(near.toDF("a", "b"))
         settled = near.join(leaders, "first").select("band", "id").union(leaders.toDF("band", "id"))
         left = stage(left.join(settled, ["band", "id"], "left_anti"), "lines-members")

@@ -128,6 +128,15 @@ def test_near_lines_leave_one(spark, nothing):
     assert lines.drop_repeated_lines(nothing).count() == 0
 
 
+def test_near_lines_of_numbers(spark):
+    """Lines that share their numbers but no word are near each other by all of their characters."""
+    draw = random.Random(3)
+    numbers = " ".join(str(draw.randint(100, 99999)) for _ in range(80))
+    ends = ["these were extended hereafter, even between", "the seven trees need serene weather yet"]
+    docs = spark.createDataFrame([(i, f"{numbers} {end}") for i, end in enumerate(ends)], "doc_id long, text string")
+    assert {r["doc_id"]: r["n_removed__"] for r in lines.drop_repeated_lines(docs).collect()} == {0: 0, 1: 1}
+
+
 def test_language_on_held_out_texts(spark, nothing):
     """Two made-up languages, told apart by their endings."""
     draw = random.Random(5)
