@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +13,6 @@ SHINGLE = 10
 SIMILARITY = 0.8
 # Minima in a line's signature; each three neighbours on their ring make a band.
 MINIMA = 10
-# Lines of a band that its others are compared with in the second round.
-LEADERS = 8
 
 
 def runs(line: Column) -> Column:
@@ -67,31 +63,54 @@ def agreeing(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                  .select("id", "first", (common >= SIMILARITY * union).alias("agree")), "lines-near").filter("agree").drop("agree")
 
 
+def rare_shingles(texts: DataFrame) -> DataFrame:
+    """``key``, ``id``, ``pos`` and ``n``: the rarest of the ``n`` shingles of each line, with their places.
+
+    All lines order their shingles alike, by frequency and then hash.  Two lines as
+    alike as SIMILARITY then share one among the first 1 - SIMILARITY of each.
+    Shingles of one line only are left out, but keep their places.
+    """
+    single = texts.select("id", F.explode(shingles(F.col("line"))).alias("h"))
+    often = stage(single.groupBy("h").count().filter("count > 1"), "lines-often")
+    rank = F.expr("shiftleft(least(coalesce(count, 1), 32767L), 48) | (h & 281474976710655L)")
+    ordered = (single.join(small(often), "h", "left").groupBy("id").agg(F.collect_list(rank).alias("ranks"))
+               .select("id", F.size("ranks").alias("n"), F.sort_array("ranks").alias("ranks")))
+    first = F.slice("ranks", 1, F.floor(F.col("n") * (1 - SIMILARITY) + 1e-6).cast("int") + 1)
+    return (ordered.select("id", "n", F.posexplode(first).alias("pos", "key"))
+            .filter(F.col("key") >= 2 << 48).select("key", "id", "pos", "n"))
+
+
 def near_lines(lines: DataFrame, signed: DataFrame) -> DataFrame:
     """Links (a, b) that connect lines with a Jaccard similarity of at least SIMILARITY.
 
-    The lines of a band are compared with one leader, later with more, among them.
-    Those that differ from all leaders choose new ones among themselves, twice as many
-    each time, until none is left; no band is cut short.
+    Lines that share a band are candidates.  Each is compared with the least of its
+    band, which connects most of a large group with few comparisons.  Then all pairs
+    of candidates that share a rare shingle and aren't connected yet are compared,
+    unless the places of that shingle rule out that they are near.
     """
     distinct = signed.groupBy("id").agg(*(F.min(f"m{k}").alias(f"m{k}") for k in range(MINIMA)))
     bands = distinct.select("id", F.explode(F.array(*(
         F.xxhash64(F.lit(k), *(f"m{(k + i) % MINIMA}" for i in range(3))) for k in range(MINIMA)))).alias("band"))
     shared = stage(bands.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-                   .filter("first <> last").select("band"), "lines-bands")
-    left = stage(bands.join(small(shared), "band"), "lines-members")
-    ids = stage(left.select("id").distinct(), "lines-ids")
+                   .filter("first <> last").select("band", "first"), "lines-bands")
+    members = stage(bands.join(small(shared), "band").select("id", "first").distinct(), "lines-members")
+    ids = stage(members.select("id").distinct(), "lines-ids")
     texts = stage(lines.join(small(ids), "id", "left_semi").select("id", "line").dropDuplicates(["id"]), "lines-texts")
-    links = []
-    while True:
-        group = F.pmod(F.xxhash64("id", F.lit(len(links))), F.lit(LEADERS << len(links) - 1 if links else 1))
-        leaders = stage(left.groupBy("band", group).agg(F.min("id").alias("first")).select("band", "first"), "lines-leaders")
-        near = agreeing(left.join(leaders, "band").filter("id <> first").select("id", "first").distinct(), texts)
-        links.append(near.toDF("a", "b"))
-        settled = near.join(leaders, "first").select("band", "id").union(leaders.toDF("band", "id"))
-        left = stage(left.join(settled, ["band", "id"], "left_anti"), "lines-members")
-        if left.isEmpty():
-            return reduce(DataFrame.union, links)
+    led = agreeing(members.filter("id <> first"), texts)
+    roots = connected_groups(led.toDF("a", "b"), "lines-led").withColumnRenamed("node", "id")
+    keys = stage(rare_shingles(texts).join(small(roots), "id", "left")
+                 .withColumn("root", F.coalesce("root", "id")), "lines-keys")
+    mixed = stage(keys.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most"))
+                  .filter("least <> most").select("key"), "lines-mixed")
+    keys = stage(keys.join(small(mixed), "key"), "lines-keys")
+    a, b = keys.alias("a"), keys.alias("b")
+    # At most so many shingles are common if this is the first common one.
+    common = F.least(F.col("a.n") - F.col("a.pos"), F.col("b.n") - F.col("b.pos"))
+    pairs = stage(a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id"))
+                         & (F.col("a.root") != F.col("b.root"))
+                         & ((1 + SIMILARITY) * common + 1e-6 >= SIMILARITY * (F.col("a.n") + F.col("b.n"))))
+                  .select(F.col("a.id").alias("id"), F.col("b.id").alias("first")).distinct(), "lines-pairs")
+    return led.union(agreeing(pairs, texts)).toDF("a", "b")
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

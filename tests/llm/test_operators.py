@@ -137,6 +137,20 @@ def test_near_lines_of_numbers(spark):
     assert {r["doc_id"]: r["n_removed__"] for r in lines.drop_repeated_lines(docs).collect()} == {0: 0, 1: 1}
 
 
+def test_chains_of_near_lines(spark):
+    """Of a line, an edit of it and an edit of the edit, one stays, though the first and the last aren't near."""
+    draw = random.Random(8)
+    rows = []
+    for chain in range(40):
+        text = "".join(draw.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(600))
+        part = lambda n: "".join(draw.choice("0123456789") for _ in range(n))
+        steps = [text, part(45) + text[45:]]
+        steps.append(steps[1][:-45] + part(45))
+        rows += [(3 * chain + i, steps[k]) for i, k in enumerate(draw.sample(range(3), 3))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc_id"] for r in lines.drop_repeated_lines(docs).filter("n_removed__ = 0").collect()} == set(range(0, 120, 3))
+
+
 def test_language_on_held_out_texts(spark, nothing):
     """Two made-up languages, told apart by their endings."""
     draw = random.Random(5)
