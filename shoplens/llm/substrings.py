@@ -1,4 +1,4 @@
-"""Removal of long repeated substrings by ranking positions over growing lengths."""
+"""Removal of long repeated substrings by comparing fingerprints over growing lengths."""
 
 from __future__ import annotations
 
@@ -133,8 +133,8 @@ def judge(units: DataFrame, rows_apart: bool) -> tuple[DataFrame, DataFrame]:
 def repeated_strings(docs: DataFrame) -> DataFrame:
     """Runs (``doc_id``, ``row``, ``first``, ``last``) of starts of LENGTH-byte strings that occur elsewhere.
 
-    Positions are ranked by the text that follows them, over lengths that grow from
-    round to round until LENGTH; those whose rank is unique leave.  As equal strings
+    Positions are compared by fingerprints of the text that follows them, over lengths
+    that grow from round to round until LENGTH; those with a unique one leave.  As equal strings
     have their anchors at the same place, the first round needs anchors alone.
     """
     found = []
