@@ -11,7 +11,8 @@ collapse map-side), one aggregation for the lookup, and one join.  The lookup ha
 one row per buyer and grows with the data, so it is not broadcast by hint; AQE
 turns the join into a broadcast at run time when the measured lookup is small.
 Otherwise it can split the partitions of hot visitors, because the lookup is
-written and read back and copies are removed before the join.
+written and read back and copies are removed before the join.  Reports over the
+funnel count the visits of each user before the join, so no user has many rows in it.
 """
 
 from __future__ import annotations
@@ -179,53 +180,53 @@ def funnel_from(visits: DataFrame, lookup: DataFrame) -> DataFrame:
     return visits.join(buyers(lookup), "user_id", "inner")
 
 
-def load_funnel(spark: SparkSession, tables_dir: str,
-                visit_columns: list[str] | None = None) -> DataFrame:
-    """Funnel rows, one per visit line, with the requested visit columns and category.
+def purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid visit by a buyer, tagged with that buyer's last purchase category.
 
     Re-sent copies are removed before the join and the lookup is written first, so
     that nothing around the join needs a user's rows together: adaptive execution
     can then split the partition of a hot visitor.
     """
-    key = ["file_name", "line_no"]
-    wanted = visit_columns or VISIT_COLUMNS
-    carried = key + [c for c in wanted if c not in key and c != "user_id"] + ["user_id"]
-    visits = load_visits(spark, tables_dir, columns=carried)
+    visits = load_visits(spark, tables_dir, columns=["file_name", "line_no", "source", "user_id"])
     lookup = written(load_lookup(spark, tables_dir), "lookup")
-    return funnel_from(visits, lookup).select(*wanted, "category")
+    return funnel_from(visits, lookup).select("user_id", "source", "category")
 
 
-def purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every valid visit by a buyer, tagged with that buyer's last purchase category."""
-    return load_funnel(spark, tables_dir, ["user_id", "source"]).select(
-        "user_id", "source", "category")
+def visits_by(spark: SparkSession, tables_dir: str, *group: str) -> DataFrame:
+    """``visits`` of each user by source, or by UTC ``month`` of arrival.
+
+    A hot visitor's lines are counted in each task before they are shuffled, and
+    joins with the lookup see one row per user and group.
+    """
+    visits = load_visits(spark, tables_dir, columns=["user_id", "logged_at" if "month" in group else "source"])
+    if "month" in group:
+        visits = visits.withColumn("month", month_label(utc_date(F.col("logged_at"))))
+    return visits.groupBy("user_id", *group).agg(F.count(F.lit(1)).alias("visits"))
+
+
+def visits_and_visitors(counted: DataFrame, *group: str) -> DataFrame:
+    """All visits and the distinct users per group, from counts with one row per user and group."""
+    return counted.groupBy(*group).agg(F.sum("visits").alias("visits"), F.count(F.lit(1)).alias("visitors"))
 
 
 def funnel_by_source_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Funnel visits and distinct buying visitors per source and category."""
-    return (load_funnel(spark, tables_dir, ["user_id", "source"]).groupBy("source", "category")
-            .agg(F.count(F.lit(1)).alias("visits"),
-                 F.count_distinct("user_id").alias("visitors")))
+    funnel = funnel_from(visits_by(spark, tables_dir, "source"), load_lookup(spark, tables_dir))
+    return visits_and_visitors(funnel, "source", "category")
 
 
 def funnel_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Funnel visits and distinct buying visitors per UTC month of arrival and category."""
-    funnel = load_funnel(spark, tables_dir, ["user_id", "logged_at"]).withColumn(
-        "month", month_label(utc_date(F.col("logged_at"))))
-    return (funnel.groupBy("month", "category")
-            .agg(F.count(F.lit(1)).alias("visits"),
-                 F.count_distinct("user_id").alias("visitors")))
+    funnel = funnel_from(visits_by(spark, tables_dir, "month"), load_lookup(spark, tables_dir))
+    return visits_and_visitors(funnel, "month", "category")
 
 
 def source_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source: valid visits, visits the funnel keeps, and their ratio."""
-    lookup = written(load_lookup(spark, tables_dir), "lookup")
-    visits = load_visits(spark, tables_dir,
-                         columns=["file_name", "line_no", "source", "user_id"])
-    flagged = visits.join(buyers(lookup).select("user_id", F.lit(1).alias("is_buyer")),
-                          "user_id", "left")
-    return (flagged.groupBy("source")
-            .agg(F.count(F.lit(1)).alias("visits"), F.count("is_buyer").alias("buyer_visits"))
+    lookup = buyers(load_lookup(spark, tables_dir)).select("user_id", F.lit(True).alias("is_buyer"))
+    bought = F.coalesce(F.sum(F.when(F.col("is_buyer"), F.col("visits"))), F.lit(0))
+    return (visits_by(spark, tables_dir, "source").join(lookup, "user_id", "left").groupBy("source")
+            .agg(F.sum("visits").alias("visits"), bought.cast("long").alias("buyer_visits"))
             .withColumn("conversion", F.col("buyer_visits") / F.col("visits")))
 
 
@@ -246,13 +247,9 @@ def category_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def non_buyer_visits_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits and visitors per source from users absent from the purchase lookup."""
-    lookup = written(load_lookup(spark, tables_dir).select("user_id"), "lookup")
-    visits = load_visits(spark, tables_dir,
-                         columns=["file_name", "line_no", "source", "user_id"])
-    return (visits.join(lookup, "user_id", "left_anti")
-            .groupBy("source")
-            .agg(F.count(F.lit(1)).alias("visits"),
-                 F.count_distinct("user_id").alias("visitors")))
+    strangers = visits_by(spark, tables_dir, "source").join(
+        load_lookup(spark, tables_dir).select("user_id"), "user_id", "left_anti")
+    return visits_and_visitors(strangers, "source")
 
 
 def buyers_without_visits(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ import inspect
 import pytest
 
 PLAN_MODULES = ["shoplens.plans.sales", "shoplens.plans.logs", "shoplens.plans.issues",
-                "shoplens.plans.periods", "shoplens.plans.plates", "shoplens.plans.text"]
+                "shoplens.plans.periods", "shoplens.plans.plates", "shoplens.plans.text",
+                "shoplens.plans.attribution"]
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas",
                 "MapInPandas")
 
