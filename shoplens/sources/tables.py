@@ -16,6 +16,8 @@ SALES_COLUMNS = (
     "purchase_date", "shipping_type", "addons_purchased", "addon_total",
 )
 
+DELIVERIES = "file_name string, line_no bigint, delivered_at timestamp, logged_at timestamp, line string"
+
 # The schema each raw table is read with.  Reading with a fixed schema keeps the
 # jobs independent of how a writer typed the files and makes a missing column an
 # immediate error instead of a silent null.
@@ -34,6 +36,9 @@ SCHEMAS = {
         "request_id bigint, start_date string, end_date string, submitted_at timestamp"
     ),
     "plate_reads": "read_id bigint, camera_id string, read_at timestamp, car_id string",
+    "visit_deliveries": DELIVERIES,
+    "purchase_deliveries": DELIVERIES,
+    "sales_exports": "file_name string, exported_at timestamp, content string",
     "text_files": "file_name string, modified_at timestamp, content string",
 }
 
