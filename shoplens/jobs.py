@@ -18,11 +18,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens import session
 from shoplens.operators.filtering import keep_rows
-from shoplens.plans import issues, logs, periods, plates, sales, text
+from shoplens.plans import attribution, exports, issues, logs, periods, plates, sales, text
 from shoplens.sources.files import read_log_files, read_sales_csv
 from shoplens.sources.logs import distinct_lines
-from shoplens.sources.sinks import read_current, write_csv, write_parquet, write_text_value
+from shoplens.sources.sinks import current_version, read_current, write_csv, write_parquet, write_text_value
 from shoplens.sources.tables import read_table
 
 
@@ -108,7 +109,8 @@ def run_funnel(spark: SparkSession, tables_dir: str | None, out_dir: str,
     written = write_parsed_logs(spark, tables_dir, out_dir, purchase_files, visit_files)
     purchases = read_current(spark, _out(out_dir, "purchases"))
     visits = read_current(spark, _out(out_dir, "visits"))
-    funnel = logs.funnel_from(visits, logs.lookup_from(purchases))
+    # Written first, the lookup leaves Spark free to split a hot visitor in the join.
+    funnel = logs.funnel_from(visits, session.written(logs.lookup_from(purchases), "lookup"))
     written["funnel"] = write_csv(funnel.select("user_id", "source", "category"),
                                   _out(out_dir, "funnel"))
     return written
@@ -131,39 +133,42 @@ def run_sales_report(spark: SparkSession, tables_dir: str | None, out_dir: str,
 
     The input is the ``shop_orders`` table in ``tables_dir`` or, when given, the
     CSV ``export`` itself.  The typed rows are written first and every report
-    reads them back, so the export is parsed once.  Each report is written
-    ordered by its key.
+    reads them back, so the export is parsed once.  The reports and the profile
+    are ordered tables in one folder, replaced together.
     """
     raw = read_sales_csv(spark, export) if export else read_table(spark, tables_dir,
                                                                    "shop_orders")
     written = {"sales_rows": write_parquet(sales.typed_sales(raw),
                                            _out(out_dir, "sales_rows"))}
     typed = read_current(spark, _out(out_dir, "sales_rows"))
-    problems = F.filter(F.array(
-        F.when(F.col("total_amount").isNull(), F.lit("total_price")),
-        F.when(F.col("addon_amount").isNull(), F.lit("addon_total")),
-        F.when(F.col("purchase_day").isNull(), F.lit("purchase_date"))), lambda x: x.isNotNull())
-    written["sales_rejects"] = write_parquet(
-        typed.select("row_no", problems.alias("problems")).where(F.size("problems") > 0),
-        _out(out_dir, "sales_rejects"))
-    done = sales.completed(typed)
-    written["customer_profile"] = write_parquet(sales.customer_profile_of(done),
-                                                _out(out_dir, "customer_profile"))
-    report = sales.revenue_report(done).persist(StorageLevel.MEMORY_AND_DISK)
-    for name, _, _ in sales.REPORTS:
-        written[f"report_{name}"] = write_csv(sales.report_table(report, name).coalesce(1),
-                                              _out(out_dir, f"report_{name}"))
-    report.unpersist()
-    return written
+    written["sales_rejects"] = write_parquet(sales.rejects_of(typed), _out(out_dir, "sales_rejects"))
+    folder = sales.write_report_folder(sales.completed(typed), _out(out_dir, "sales_report"))
+    written["customer_profile"] = f"{folder}/{sales.PROFILE}"
+    return written | {f"report_{name}": f"{folder}/{name}" for name, _, _ in sales.REPORTS}
 
 
 def read_sales_report(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """One written report (shipping, product, month or quarter) in key order."""
-    return read_current(spark, _out(out_dir, f"report_{name}"), fmt="csv",
-                        schema="group_key string, revenue double", header="true")
+    """One written table: shipping, product, month or quarter, in key order, or customer_profile."""
+    return spark.read.parquet(f"{current_version(spark, _out(out_dir, 'sales_report'))}/{name}")
+
+
+def run_attribution(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+    return {"attributed_purchases": write_parquet(attribution.last_touch_attribution(spark, tables_dir),
+                                                  _out(out_dir, "attributed_purchases"))}
+
+
+def run_export_loading(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+    """Typed rows of the sales export files, and the refused records."""
+    records = exports.classify_records(read_table(spark, tables_dir, "sales_exports")).persist(StorageLevel.MEMORY_AND_DISK)
+    written = {"sales_exports": write_parquet(exports.typed_exports(records), _out(out_dir, "sales_exports")),
+               "sales_export_rejects": write_parquet(exports.refused_records(records), _out(out_dir, "sales_export_rejects"))}
+    records.unpersist()
+    return written
 
 
 JOBS = {
+    "attribution": run_attribution,
+    "exports": run_export_loading,
     "issues": run_issue_normalisation,
     "periods": run_period_expansion,
     "logs": run_log_parsing,

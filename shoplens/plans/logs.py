@@ -17,6 +17,8 @@ funnel count the visits of each user before the join, so no user has many rows i
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +28,9 @@ from shoplens.functions.json_lines import is_blank, with_purchase_record
 from shoplens.operators.filtering import keep_rows
 from shoplens.operators.latest import latest_by_key
 from shoplens.operators.ordering import prefix_max_before, top_k
-from shoplens.session import written
+from shoplens.session import scratch_path, written
 from shoplens.sources.logs import body_lines, distinct_lines, log_position, strip_one_cr
+from shoplens.sources.sinks import read_csv_records, write_csv
 from shoplens.sources.tables import read_table
 
 PURCHASE_COLUMNS = ["file_name", "line_no", "logged_at", "user_id", "category"]
@@ -192,6 +195,15 @@ def purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return funnel_from(visits, lookup).select("user_id", "source", "category")
 
 
+def funnel_csv_file(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write the funnel as CSV and return the written records, quotes and line ends included.
+
+    ``root`` defaults to a new folder below the cluster's shared checkpoint folder.
+    """
+    root = root or scratch_path(spark, f"funnel_csv-{uuid.uuid4().hex}")
+    return read_csv_records(spark, write_csv(purchase_funnel(spark, tables_dir), root))
+
+
 def visits_by(spark: SparkSession, tables_dir: str, *group: str) -> DataFrame:
     """``visits`` of each user by source, or by UTC ``month`` of arrival.
 

@@ -13,12 +13,17 @@ every task before anything is shuffled.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.calendar import month_label, parse_day, quarter_label
 from shoplens.functions.money import MONEY_TYPE, money, money_double
 from shoplens.operators.ordering import top_k
+from shoplens.session import scratch_path, written
+from shoplens.sources.files import number_lines
+from shoplens.sources.sinks import publish_tables
 from shoplens.sources.tables import SALES_COLUMNS, read_table
 
 COMPLETED = "Completed"
@@ -90,16 +95,17 @@ def sales_head(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     return raw.orderBy("row_no").limit(n).select(*SALES_COLUMNS)
 
 
+def rejects_of(typed: DataFrame) -> DataFrame:
+    """Typed rows with a column that can't be read; an amount too long to be summed can be read."""
+    problems = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(name)) for c, name in (
+        ("total_price", "total_price"), ("addon_total", "addon_total"), ("purchase_day", "purchase_date"))]),
+        lambda x: x.isNotNull())
+    return typed.select("row_no", problems.alias("problems")).where(F.size("problems") > 0)
+
+
 def sales_row_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows whose total_price, addon_total or purchase_date cannot be read, with the culprits."""
-    typed = load_sales(spark, tables_dir)
-    problems = F.filter(F.array(
-        F.when(F.col("total_amount").isNull(), F.lit("total_price")),
-        F.when(F.col("addon_amount").isNull(), F.lit("addon_total")),
-        F.when(F.col("purchase_day").isNull(), F.lit("purchase_date"))),
-        lambda x: x.isNotNull())
-    return (typed.select("row_no", problems.alias("problems"))
-            .where(F.size("problems") > 0))
+    return rejects_of(load_sales(spark, tables_dir))
 
 
 def duplicate_sales_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,6 +120,7 @@ def duplicate_sales_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ the report
 
+PROFILE = "customer_profile"
 REPORTS = (
     # (report name, key column, amount summed)
     ("shipping", "shipping_type", "total_amount"),
@@ -184,6 +191,47 @@ def customer_profile_head(spark: SparkSession, tables_dir: str, n: int = 5) -> D
     return customer_profile(spark, tables_dir).orderBy("customer_id").limit(n)
 
 
+def write_report_folder(done: DataFrame, root: str) -> str:
+    """Publish the four reports and the customer profile of completed orders as one folder of ordered tables.
+
+    Each is sorted as a whole, so that its files, taken in name order, hold its rows
+    in order of the key.  Readers see all five change at once.
+    """
+    report = written(revenue_report(done), "sales-report")
+    tables = {name: report_table(report, name) for name, _, _ in REPORTS}
+    tables[PROFILE] = customer_profile_of(done).orderBy("customer_id")
+    return publish_tables(done.sparkSession, tables, root)
+
+
+def read_report_folder(spark: SparkSession, path: str) -> DataFrame:
+    """All rows that ``write_report_folder`` wrote to ``path``: report, position and what they hold.
+
+    ``position`` counts a table's rows from 1 through its files in name order.  A
+    customer's id is its ``group_key`` and the total spend its ``revenue``.
+    """
+    rows = None
+    for name in [n for n, _, _ in REPORTS] + [PROFILE]:
+        table = spark.read.parquet(f"{path}/{name}")
+        numbered = number_lines(table, table.columns, per_file=False)
+        if name == PROFILE:
+            numbered = numbered.withColumns({"group_key": F.col("customer_id").cast("string"), "revenue": F.col("total_spend")})
+        else:
+            numbered = numbered.withColumns({"addon_spend": F.lit(None).cast("double"), "preferred_payment": F.lit(None).cast("string")})
+        own = numbered.select(F.lit(name).alias("report"), F.col("line_no").alias("position"), "group_key", "revenue",
+                              "addon_spend", "preferred_payment")
+        rows = own if rows is None else rows.union(own)
+    return rows
+
+
+def sales_report_files(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write the sales report folder and return what its files hold.
+
+    ``root`` defaults to a new folder below the cluster's shared checkpoint folder.
+    """
+    root = root or scratch_path(spark, f"sales_report-{uuid.uuid4().hex}")
+    return read_report_folder(spark, write_report_folder(load_completed(spark, tables_dir), root))
+
+
 def top_customers_by_spend(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` customers with the largest completed spend, ties to the smaller id."""
     order = (F.col("total_spend").desc(), F.col("customer_id").asc())

@@ -19,6 +19,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from shoplens.functions.csv_fields import field_count
 
 # The sales export's header names and the column each becomes.
 SALES_HEADER = {
@@ -39,6 +42,7 @@ SALES_HEADER = {
     "Add-ons Purchased": "addons_purchased",
     "Add-on Total": "addon_total",
 }
+UNEVEN = "__uneven_record"
 # Names of files that Spark decompresses while reading.
 COMPRESSED = r"\.(gz|bz2|deflate|snappy|lz4|zst)$"
 SALES_TYPES = {"customer_id": "bigint", "age": "int", "rating": "int", "quantity": "int"}
@@ -98,18 +102,23 @@ def read_sales_csv(spark: SparkSession, path: str, multi_line: bool = False,
     dates are parsed by the jobs, which refuse what they cannot read), and the
     integer columns are read leniently, a bad value becoming null.  ``row_no`` is
     the data row's position in the export, files taken in name order.  A row with
-    more or fewer fields than the header stops the job.
+    fewer fields than the header lacks the last ones; one with more stops the job.
 
     Set ``multi_line`` if quoted fields may hold line breaks; each file is then read
     by one task.  Text equal to one of ``missing_values``, such as ``NA``, becomes null.
     """
-    scan = (spark.read.option("header", "true").option("escape", '"')
-            .option("inferSchema", "false").option("mode", "FAILFAST")
-            .option("columnPruning", "false").option("multiLine", multi_line).csv(path))
-    missing = [h for h in SALES_HEADER if h not in scan.columns]
+    reader = (spark.read.option("header", "true").option("escape", '"').option("inferSchema", "false")
+              .option("columnPruning", "false").option("multiLine", multi_line))
+    header = reader.csv(path).columns
+    missing = [h for h in SALES_HEADER if h not in header]
     if missing:
         raise ValueError(f"sales export lacks columns {missing}")
-    numbered = number_lines(scan, list(SALES_HEADER), first=1, per_file=False)
+    # Spark hands on the text of each row whose number of fields differs from the header's.
+    schema = StructType([StructField(c, StringType()) for c in [*header, UNEVEN]])
+    scan = reader.schema(schema).option("columnNameOfCorruptRecord", UNEVEN).csv(path)
+    refused = F.raise_error(F.concat(F.lit("more fields than the header has: "), UNEVEN)).cast("string")
+    first = F.when(field_count(F.col(UNEVEN)) > len(header), refused).otherwise(F.col("`Customer ID`"))
+    numbered = number_lines(scan.withColumn("Customer ID", first), list(SALES_HEADER), first=1, per_file=False)
     cols = [F.col("line_no").alias("row_no")]
     for header, name in SALES_HEADER.items():
         col = F.col(f"`{header}`")

@@ -108,7 +108,10 @@ def test_sales_csv_with_line_breaks_missing_values_and_broken_rows(spark, tmp_pa
     path.write_text(",".join(SALES_HEADER) + "\n" + row * 2)
     got = read_sales_csv(spark, str(path), multi_line=True, missing_values=["NA", "NaN"]).orderBy("row_no").collect()
     assert [(r.row_no, r.product_type, r.payment_method) for r in got] == [(1, "Tab\nlet", None), (2, "Tab\nlet", None)]
-    for broken in ("1,2,3\n", row.strip() + ",more\n"):
-        path.write_text(",".join(SALES_HEADER) + "\n" + broken)
-        with pytest.raises(Exception, match="MALFORMED|[Mm]alformed"):
-            read_sales_csv(spark, str(path), multi_line=True).collect()
+    for multi_line in (True, False):
+        path.write_text(",".join(SALES_HEADER) + "\n1,2,F\n")
+        short = read_sales_csv(spark, str(path), multi_line=multi_line).first()
+        assert (short.customer_id, short.age, short.gender, short.loyalty_member, short.addon_total) == (1, 2, "F", None, None)
+        path.write_text(",".join(SALES_HEADER) + "\n" + row.replace("\nlet", "").strip() + ",more\n")
+        with pytest.raises(Exception, match="more fields than the header"):
+            read_sales_csv(spark, str(path), multi_line=multi_line).collect()

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import glob
 import os
+from decimal import Decimal
 
 from shoplens import jobs
-from shoplens.plans import upsert
-from shoplens.sources.sinks import committed_versions, current_version, write_csv
+from shoplens.plans import sales, upsert
+from shoplens.sources.sinks import committed_versions, current_version, read_csv_records, write_csv
 from shoplens.sources.tables import SCHEMAS
 from tests.tables import log_rows, write_tables
 
@@ -23,7 +24,7 @@ def test_funnel_csv_dialect_and_reruns(spark, tmp_path):
                           visit_log=log_rows("v", VISITS))
     out = str(tmp_path / "out")
     first = jobs.run_funnel(spark, tables, out)["funnel"]
-    data = b"".join(open(p, "rb").read() for p in sorted(glob.glob(f"{first}/part-*.csv")))
+    data = b"".join(open(p, "rb").read() for p in sorted(glob.glob(f"{first}/part-*")))
     assert data.startswith(b"user_id,source,category\r\n")
     assert b'a,"x, y","Books, ""rare"""\r\n' in data
     assert b" b ,email,  spaced  \r\n" in data
@@ -35,10 +36,43 @@ def test_funnel_csv_dialect_and_reruns(spark, tmp_path):
 def test_empty_csv_keeps_header(spark, tmp_path):
     empty = spark.createDataFrame([], "user_id string, source string, category string")
     path = write_csv(empty, str(tmp_path / "funnel"))
-    data = b"".join(open(p, "rb").read() for p in glob.glob(f"{path}/part-*.csv"))
+    data = b"".join(open(p, "rb").read() for p in glob.glob(f"{path}/part-*"))
     assert data == b"user_id,source,category\r\n"
 
 
+def test_csv_values_stay_as_they_are(spark, tmp_path):
+    values = ["a\nb", "a\r\nb", "a\rb", "#x", " pad ", 'say "hi"', "a,b", "\\", "", None, "plain"]
+    rows = [(v, str(i)) for i, v in enumerate(values)]
+    path = write_csv(spark.createDataFrame(rows, "x string, n string").repartition(3), str(tmp_path / "t"))
+    want = ["x,n\r\n"]
+    for i, v in enumerate(v or "" for v in values):
+        quoted = '"' + v.replace('"', '""') + '"' if any(c in v for c in ',"\r\n') else v
+        want.append(f"{quoted},{i}\r\n")
+    got = read_csv_records(spark, path).collect()
+    assert sorted(r.record for r in got) == sorted(want)
+    assert [r.record for r in got if r.is_header] == ["x,n\r\n"]
+    files = [open(p, "rb").read() for p in glob.glob(f"{path}/part-*")]
+    assert all(f.startswith(b"x,n\r\n") and f.endswith(b"\r\n") for f in files)
+    assert sum(map(len, files)) - 5 * len(files) == sum(len(w) for w in want[1:])
+
+
+def test_report_folder_is_replaced_whole(spark, tmp_path):
+    """Customers in order across files, and nothing of the first run after the second."""
+    columns = ("row_no long, customer_id long, payment_method string, shipping_type string, product_type string, month string, "
+               "quarter string, total_amount decimal(38,12), addon_amount decimal(38,12)")
+    orders = lambda ids, kind: spark.createDataFrame(
+        [(i, c, "Cash", kind, f"p{c % 12}", None, None, Decimal(c), None) for i, c in enumerate(ids)], columns)
+    root = str(tmp_path / "report")
+    sales.write_report_folder(orders(range(2000, 0, -1), "old"), root)
+    sales.write_report_folder(orders(range(900, 0, -1), "new"), root)
+    rows = {}
+    for r in sales.read_report_folder(spark, current_version(spark, root)).orderBy("report", "position").collect():
+        rows.setdefault(r.report, []).append((r.position, r.group_key, r.revenue))
+    assert rows["customer_profile"] == [(i, str(i), float(i)) for i in range(1, 901)]
+    assert [k for _, k, _ in rows["shipping"]] == ["new"] and "month" not in rows and "quarter" not in rows
+    assert [k for _, k, _ in rows["product"]] == sorted(f"p{i}" for i in range(12))
+
+
 def test_unfinished_version_is_ignored(spark, tmp_path):
     root = str(tmp_path / "t")
     good = write_csv(spark.createDataFrame([("a",)], "x string"), root)
@@ -115,7 +149,7 @@ def test_jobs_read_raw_files(spark, tmp_path):
     jobs.run_sales_report(spark, None, out, export=str(tmp_path / "export.csv"))
     shipping = jobs.read_sales_report(spark, out, "shipping").collect()
     assert [(r.group_key, r.revenue) for r in shipping] == [("Express", 2.0)]
-    assert read_current(spark, f"{out}/customer_profile").count() == 1
+    assert jobs.read_sales_report(spark, out, "customer_profile").count() == 1
 
 
 def test_upsert_stopped_between_files_and_compacted(spark, tmp_path, monkeypatch):
