@@ -40,6 +40,11 @@ REJECT_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
 # ------------------------------------------------------------------- parsing
 
+def arrival(raw: DataFrame) -> list[str]:
+    """The column that says when lines were delivered, where they have one."""
+    return [c for c in ("delivered_at",) if c in raw.columns]
+
+
 def classify_purchase_lines(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """Every non-blank purchase line below the header, with ``reason``.
 
@@ -48,7 +53,7 @@ def classify_purchase_lines(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """
     lines = body_lines(raw, dedupe=False).where(~is_blank(F.col("text")))
     out = with_purchase_record(lines, "text").select(
-        "file_name", "line_no", "logged_at", "line", "reason", "user_id", "category")
+        *arrival(raw), "file_name", "line_no", "logged_at", "line", "reason", "user_id", "category")
     return distinct_lines(out) if dedupe else out
 
 
@@ -56,7 +61,7 @@ def classify_visit_lines(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """Every non-empty visit line below the header, with ``reason``."""
     lines = body_lines(raw, dedupe=False).where(F.col("text") != "")
     out = with_visit_record(lines, "text").select(
-        "file_name", "line_no", "logged_at", "line", "reason", "user_id", "source")
+        *arrival(raw), "file_name", "line_no", "logged_at", "line", "reason", "user_id", "source")
     return distinct_lines(out) if dedupe else out
 
 

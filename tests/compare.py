@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("visit_log", "purchase_log", "shop_orders", "newspaper_issues", "period_requests",
-          "plate_reads", "text_files")
+          "plate_reads", "text_files", "visit_deliveries", "purchase_deliveries", "sales_exports")
 SQL_DIR = os.path.join(os.path.dirname(__file__), "..", "shoplens", "plans", "sql")
 
 
