@@ -25,9 +25,11 @@ from pyspark.sql import functions as F
 from shoplens.functions.calendar import month_label, utc_date
 from shoplens.functions.csv_fields import with_visit_record
 from shoplens.functions.json_lines import is_blank, with_purchase_record
+from shoplens.operators.asof import SPLIT_ROWS
 from shoplens.operators.filtering import keep_rows
 from shoplens.operators.latest import latest_by_key
 from shoplens.operators.ordering import prefix_max_before, top_k
+from shoplens.operators.runs import value_runs
 from shoplens.session import scratch_path, written
 from shoplens.sources.logs import body_lines, distinct_lines, log_position, strip_one_cr
 from shoplens.sources.sinks import read_csv_records, write_csv
@@ -176,6 +178,19 @@ def purchase_lookup_preview(spark: SparkSession, tables_dir: str, n: int = 5) ->
         "position", "user_id", "category")
 
 
+def lookup_history(purchases: DataFrame, split_rows: int = SPLIT_ROWS) -> DataFrame:
+    """Which category each user held, from one place in the log up to another, and the lines that confirmed it."""
+    runs = value_runs(purchases, "user_id", ["file_name", "line_no"], "category", split_rows)
+    place = lambda c, name: [F.col(c)["file_name"].alias(f"{name}_file_name"), F.col(c)["line_no"].alias(f"{name}_line_no")]
+    return runs.select("user_id", *place("start", "from"), *place("next", "to"), "category", F.col("rows").alias("lines"))
+
+
+def purchase_lookup_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full history of the purchase lookup; a user's last period is the one it holds."""
+    return lookup_history(written(load_purchases(spark, tables_dir, columns=["file_name", "line_no", "user_id", "category"]),
+                                  "purchases"))
+
+
 def buyers(lookup: DataFrame) -> DataFrame:
     """Lookup users whose last category is present: neither null nor empty."""
     return lookup.where(F.col("category") != "").select("user_id", "category")

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from shoplens.functions.calendar import month_label
 from shoplens.functions.dates import iso_bound
 from shoplens.operators.filtering import keep_rows
+from shoplens.plans.issues import load_normalized
+from shoplens.session import written
 from shoplens.sources.tables import read_table
 
 
@@ -171,3 +173,43 @@ def merge_overlapping_periods(spark: SparkSession, tables_dir: str,
                  F.sum("starts").cast("bigint").alias("requests"))
             .where(F.col("run_start").isNotNull())
             .select("run_start", "run_end", "requests"))
+
+
+def totals_by_day(days: DataFrame, block_days: int = SWEEP_BLOCK_DAYS) -> DataFrame:
+    """``day``, ``events`` and ``event_days``: how many of ``days`` lie on or before each day, and how many different ones.
+
+    There is a row for every calendar day from the first to the last.  Running sums are
+    taken per block of days, as in ``coverage_sweep``.
+    """
+    per_day = (days.groupBy("day").agg(F.count(F.lit(1)).alias("n"))
+               .withColumn("block", F.floor(F.unix_date("day") / F.lit(block_days))))
+    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = lambda c: F.coalesce(F.sum(c).over(before), F.lit(0))
+    blocks = (per_day.groupBy("block").agg(F.sum("n").alias("n"), F.count("n").alias("d"), F.min("day").alias("first"))
+              .select("block", carry("n").alias("events_before"), carry("d").alias("days_before"),
+                      F.lead("first").over(Window.orderBy("block")).alias("next_block_first")))
+    in_block = Window.partitionBy("block").orderBy("day")
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    until = F.coalesce(F.lead("day").over(in_block), "next_block_first", F.date_add("day", 1))
+    return (per_day.join(blocks, "block")
+            .select("day", (F.col("events_before") + F.sum("n").over(so_far)).alias("events"),
+                    (F.col("days_before") + F.count("n").over(so_far)).alias("event_days"), until.alias("until"))
+            .select(F.explode(F.sequence("day", F.date_sub("until", 1))).alias("day"), "events", "event_days"))
+
+
+def archive_coverage_by_request(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per requested period its days, the newspaper issues dated in it, and the days that have any.
+
+    Each request takes two rows of the running totals, at its end and before its start,
+    so neither its days nor its issues are listed.
+    """
+    dated = keep_rows(load_normalized(spark, tables_dir), F.col("issued_at").isNotNull(), ["issued_at"])
+    totals = written(totals_by_day(dated.select(F.to_date("issued_at").alias("day"))), "issue-totals")
+    last = totals.agg(F.max("day")).scalar()
+    ranges = valid_ranges(spark, tables_dir).withColumns({
+        "upto": F.least("end", last), "below": F.least(F.date_sub("start", 1), last)})
+    side = lambda day: totals.select(F.col("day").alias(day), F.struct("events", "event_days").alias(f"at_{day}"))
+    within = lambda c: (F.coalesce(F.col("at_upto")[c], F.lit(0)) - F.coalesce(F.col("at_below")[c], F.lit(0))).cast("long")
+    return (ranges.join(side("upto"), "upto", "left").join(side("below"), "below", "left")
+            .select("request_id", (F.datediff("end", "start") + 1).cast("long").alias("days"),
+                    within("events").alias("issues"), within("event_days").alias("issue_days")))

@@ -16,6 +16,7 @@ from shoplens.operators.joins import DEFAULT_MAX_BROADCAST_BYTES, join_checked
 from shoplens.plans.logs import buyers, purchases_from, visits_from
 from shoplens.plans.plates import VALIDATED_COLUMNS, validate
 from shoplens.plans.text import line_feeds
+from shoplens.plans.trips import SLOT_VALUES, trip_slots, trips_from
 from shoplens.sources.logs import distinct_lines, log_position
 from shoplens.streaming.runner import (latest_per_key, per_batch_writer, read_batches,
                                        run_until_drained)
@@ -188,6 +189,16 @@ def read_camera_hour_counts(spark: SparkSession, updates_dir: str) -> DataFrame:
                           ["reads", "valid_reads"])
 
 
+def start_plate_trips(reads: DataFrame, updates_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Keep the half hours that trips are made of current; a late read may extend a trip or join two."""
+    writer = trip_slots(reads).writeStream.outputMode("update").foreachBatch(per_batch_writer(updates_dir))
+    return run_until_drained(writer, checkpoint_dir)
+
+
+def read_plate_trips(spark: SparkSession, updates_dir: str) -> DataFrame:
+    return trips_from(latest_per_key(spark, updates_dir, ["car_id", "slot"], SLOT_VALUES))
+
+
 # ----------------------------------------------------------- line count
 
 def running_line_count(files: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from tests.compare import diff, duckdb_rows, oracle_names, oracle_sql
 
 PLAN_MODULES = ["shoplens.plans.sales", "shoplens.plans.logs", "shoplens.plans.issues",
                 "shoplens.plans.periods", "shoplens.plans.plates", "shoplens.plans.text",
-               "shoplens.plans.upsert", "shoplens.plans.attribution"]
+               "shoplens.plans.upsert", "shoplens.plans.attribution",
+                "shoplens.plans.trips"]
 
 
 def batch_query(name: str):

@@ -9,7 +9,7 @@ import pytest
 
 PLAN_MODULES = ["shoplens.plans.sales", "shoplens.plans.logs", "shoplens.plans.issues",
                 "shoplens.plans.periods", "shoplens.plans.plates", "shoplens.plans.text",
-                "shoplens.plans.attribution"]
+                "shoplens.plans.attribution", "shoplens.plans.trips"]
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas",
                 "MapInPandas")
 
