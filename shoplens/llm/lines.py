@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from zlib import crc32
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.common import connected_groups, documents, small, stage
+from shoplens.llm.common import WORD, connected_groups, documents, small, stage
 
-# Shorter lines are left alone: headings and list items may well recur.
+# Shorter lines have too few shingles to be compared; they repeat another only if they are equal.
 MIN_CHARS = 20
 SHINGLE = 10
 SIMILARITY = 0.8
-# Minima in a line's signature; each three neighbours on their ring make a band.
-MINIMA = 10
+# Bands of a line's signature, and the minima that make one.
+BANDS, BAND = 6, 3
+COUNTERS = 18
 
 
 def runs(line: Column) -> Column:
@@ -26,27 +29,27 @@ def shingles(line: Column) -> Column:
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``row``, ``pos``, ``line`` and its hash ``id`` for each line of at least MIN_CHARS characters."""
+    """``doc_id``, ``row``, ``pos``, ``line`` and its hash ``id`` for each line with a word."""
     return (docs.select("doc_id", F.xxhash64("text").alias("row"), F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-            .filter(F.length("line") >= MIN_CHARS).withColumn("id", F.xxhash64("line")))
-
-
-def rehashed(hashes: str, k: int) -> Column:
-    """The hashes in the order of another permutation."""
-    return F.transform(hashes, lambda h: F.xxhash64(h, F.lit(k)))
+            .filter(F.col("line").rlike(WORD)).withColumn("id", F.xxhash64("line")))
 
 
-def with_signatures(lines: DataFrame) -> DataFrame:
-    """Lines without their text, with the minima ``m0``, ``m1``, ... of their MinHash signatures.
+def banded(lines: DataFrame) -> DataFrame:
+    """``id`` and ``band``: the bands of the MinHash signature of each different line.
 
-    The signature covers all shingles.  The least and the greatest hash of each permutation count.
+    Each run of SHINGLE UTF-16 units is a row with one hash, kept as binary so that
+    taking a run costs the same anywhere in a line.  Of its copies with some bits
+    flipped, always the same ones, the least is a minimum of the signature: each
+    flip orders all hashes anew.  Copies of a line share their group.
     """
-    own = ("doc_id", "row", "pos", "id")
-    orders = range(1, MINIMA // 2)
-    return (lines.select(*own, runs(F.col("line")).alias("h0"))
-            .select(*own, "h0", *(rehashed("h0", k).alias(f"h{k}") for k in orders))
-            .select(*own, *(f(f"h{k}").alias(f"m{2 * k + side}") for k in (0, *orders)
-                            for side, f in enumerate((F.array_min, F.array_max)))))
+    units = lines.select("id", F.encode("line", "UTF-16BE").alias("units"))
+    at = F.explode(F.sequence(F.lit(0), (F.length("units") / 2).cast("int") - SHINGLE)).alias("at")
+    hashes = units.select("id", "units", at).select(
+        "id", F.hash(F.substring(F.col("units"), 2 * F.col("at") + 1, F.lit(2 * SHINGLE))).alias("h"))
+    flips = [crc32(bytes([k])) - (1 << 31) for k in range(BANDS * BAND)]
+    minima = hashes.groupBy("id").agg(*(F.min(F.col("h").bitwiseXOR(F.lit(x))).alias(f"m{k}") for k, x in enumerate(flips)))
+    return minima.select("id", F.explode(F.array(*(
+        F.xxhash64(F.lit(k), *(f"m{BAND * k + i}" for i in range(BAND))) for k in range(BANDS)))).alias("band"))
 
 
 def agreeing(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -67,39 +70,46 @@ def rare_shingles(texts: DataFrame) -> DataFrame:
     """``key``, ``id``, ``pos`` and ``n``: the rarest of the ``n`` shingles of each line, with their places.
 
     All lines order their shingles alike, by frequency and then hash.  Two lines as
-    alike as SIMILARITY then share one among the first 1 - SIMILARITY of each.
-    Shingles of one line only are left out, but keep their places.
+    alike as SIMILARITY then share one among the first 1 - SIMILARITY of each.  That
+    holds for any common order, so frequencies may be rough: shingles are counted
+    in a table of 2 ** COUNTERS counters, small enough to sort each line in place.
     """
-    single = texts.select("id", F.explode(shingles(F.col("line"))).alias("h"))
-    often = stage(single.groupBy("h").count().filter("count > 1"), "lines-often")
-    rank = F.expr("shiftleft(least(coalesce(count, 1), 32767L), 48) | (h & 281474976710655L)")
-    ordered = (single.join(small(often), "h", "left").groupBy("id").agg(F.collect_list(rank).alias("ranks"))
-               .select("id", F.size("ranks").alias("n"), F.sort_array("ranks").alias("ranks")))
-    first = F.slice("ranks", 1, F.floor(F.col("n") * (1 - SIMILARITY) + 1e-6).cast("int") + 1)
-    return (ordered.select("id", "n", F.posexplode(first).alias("pos", "key"))
-            .filter(F.col("key") >= 2 << 48).select("key", "id", "pos", "n"))
-
-
-def near_lines(lines: DataFrame, signed: DataFrame) -> DataFrame:
+    counter = lambda h: F.shiftrightunsigned(h, 64 - COUNTERS)
+    loads = texts.select(F.explode(shingles(F.col("line"))).alias("h")).groupBy(counter("h").alias("id")).count()
+    # A letter per counter, for the number of digits of its count in binary.
+    size = F.char(F.lit(65) + F.when(F.col("count") > 0, F.length(F.bin("count"))).otherwise(0))
+    filled = texts.sparkSession.range(1 << COUNTERS).join(loads, "id", "left").select(F.struct("id", size.alias("size")).alias("c"))
+    letters = filled.agg(F.array_join(F.transform(F.sort_array(F.collect_list("c")), lambda c: F.coalesce(c["size"], F.lit("A"))), ""))
+    table = F.lit(letters.first()[0].encode())
+    often = lambda h: F.ascii(F.substring(table, counter(h).cast("int") + 1, F.lit(1)).cast("string")).cast("long")
+    rank = lambda h: F.shiftleft(often(h), 48).bitwiseOR(h.bitwiseAND((1 << 48) - 1))
+    ordered = texts.select("id", F.sort_array(F.transform(shingles(F.col("line")), rank)).alias("ranks"))
+    first = F.slice("ranks", 1, F.floor(F.size("ranks") * (1 - SIMILARITY) + 1e-6).cast("int") + 1)
+    return ordered.select("id", F.size("ranks").alias("n"), F.posexplode(first).alias("pos", "key"))
+
+
+def near_lines(lines: DataFrame) -> DataFrame:
     """Links (a, b) that connect lines with a Jaccard similarity of at least SIMILARITY.
 
     Lines that share a band are candidates.  Each is compared with the least of its
-    band, which connects most of a large group with few comparisons.  Then all pairs
-    of candidates that share a rare shingle and aren't connected yet are compared,
-    unless the places of that shingle rule out that they are near.
+    band, which connects most of a large group with few comparisons.  Where that
+    leaves a band with lines that aren't connected yet, all pairs of such lines that
+    share a rare shingle are compared, unless the places of that shingle rule out that
+    they are near.
     """
-    distinct = signed.groupBy("id").agg(*(F.min(f"m{k}").alias(f"m{k}") for k in range(MINIMA)))
-    bands = distinct.select("id", F.explode(F.array(*(
-        F.xxhash64(F.lit(k), *(f"m{(k + i) % MINIMA}" for i in range(3))) for k in range(MINIMA)))).alias("band"))
+    bands = stage(banded(lines), "lines-signed")
     shared = stage(bands.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"))
                    .filter("first <> last").select("band", "first"), "lines-bands")
-    members = stage(bands.join(small(shared), "band").select("id", "first").distinct(), "lines-members")
+    members = stage(bands.join(small(shared), "band"), "lines-members")
     ids = stage(members.select("id").distinct(), "lines-ids")
     texts = stage(lines.join(small(ids), "id", "left_semi").select("id", "line").dropDuplicates(["id"]), "lines-texts")
-    led = agreeing(members.filter("id <> first"), texts)
+    led = agreeing(members.filter("id <> first").select("id", "first").distinct(), texts)
     roots = connected_groups(led.toDF("a", "b"), "lines-led").withColumnRenamed("node", "id")
-    keys = stage(rare_shingles(texts).join(small(roots), "id", "left")
-                 .withColumn("root", F.coalesce("root", "id")), "lines-keys")
+    rooted = members.join(small(roots), "id", "left").select("band", "id", F.coalesce("root", "id").alias("root"))
+    apart = stage(rooted.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most"))
+                  .filter("least <> most").select("band"), "lines-apart")
+    ids = stage(rooted.join(small(apart), "band").select("id", "root").distinct(), "lines-open")
+    keys = stage(rare_shingles(texts.join(small(ids), "id", "left_semi")).join(small(ids), "id"), "lines-keys")
     mixed = stage(keys.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most"))
                   .filter("least <> most").select("key"), "lines-mixed")
     keys = stage(keys.join(small(mixed), "key"), "lines-keys")
@@ -117,14 +127,16 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with, of each group of nearly equal lines, only the first by ``doc_id`` and position.
 
     Adds ``n_removed__``, the number of lines taken out.  Lines under MIN_CHARS
-    characters stay, as do null and empty texts.  Rows that repeat both doc_id and
+    characters go only if they equal another; lines without a word stay, as do null
+    and empty texts.  Rows that repeat both doc_id and
     text count as one document and lose the same lines.  Other columns are kept
     as they are.
     """
     lines = text_lines(docs)
-    signed = stage(with_signatures(lines), "lines-signed")
-    roots = connected_groups(near_lines(lines, signed), "lines").withColumnRenamed("node", "id")
-    rooted = (signed.select("doc_id", "row", "pos", "id").join(small(roots), "id", "left")
+    places = stage(lines.drop("line"), "lines-places")
+    links = near_lines(lines.filter(F.length("line") >= MIN_CHARS))
+    roots = connected_groups(links, "lines").withColumnRenamed("node", "id")
+    rooted = (places.join(small(roots), "id", "left")
               .select("doc_id", "row", "pos", F.coalesce("root", "id").alias("root")))
     place = F.struct("doc_id", "row", "pos")
     groups = stage(rooted.groupBy("root").agg(F.min(place).alias("first"), F.count("*").alias("n"))

@@ -120,14 +120,34 @@ def test_near_lines_leave_one(spark, nothing):
     line += " and wonder where all of these carriages may be heading at such a late hour of the day"
     docs = spark.createDataFrame(
         [(1, f"{line}\nshort", "a"), (2, f"own words that occur in no other place of the corpus at all\n{line}", "b"),
-         (3, line.replace("seven", "eleven"), "c"), (4, None, None), (5, "short", ""), (6, "", None)],
+         (3, line.replace("seven", "eleven"), "c"), (4, None, None), (5, "short\n \nshorter", ""), (6, "\n \n", None)],
         "doc_id long, text string, id string")
     got = {r["doc_id"]: (r["text"], r["n_removed__"], r["id"]) for r in lines.drop_repeated_lines(docs).collect()}
-    assert got == {1: (f"{line}\nshort", 0, "a"), 4: (None, 0, None), 5: ("short", 0, ""), 6: ("", 0, None), 3: ("", 1, "c"),
+    assert got == {1: (f"{line}\nshort", 0, "a"), 4: (None, 0, None), 5: (" \nshorter", 1, ""), 6: ("\n \n", 0, None), 3: ("", 1, "c"),
                    2: ("own words that occur in no other place of the corpus at all", 1, "b")}
     assert lines.drop_repeated_lines(nothing).count() == 0
 
 
+def test_links_between_near_lines(spark):
+    """Pairs of edited lines: at least 95 of 100 near ones end up in one group, and no others do."""
+    draw = random.Random(11)
+    texts = []
+    for _ in range(300):
+        line = prose(draw.randrange(10**6), 24).replace("\n", " ")
+        texts.append(line)
+        words = line.split()
+        for i in draw.sample(range(24), draw.randrange(4)):
+            words[i] = draw.choice(WORDS)
+        texts.append(" ".join(words))
+    sets = [{t[i:i + lines.SHINGLE] for i in range(len(t) - lines.SHINGLE + 1)} for t in texts]
+    alike = lambda a, b: len(a & b) / len(a | b)
+    near = {i for i in range(0, 600, 2) if alike(sets[i], sets[i + 1]) >= lines.SIMILARITY}
+    assert 50 < len(near) < 290 and all(alike(sets[i], sets[j]) < 0.5 for i in range(0, 600, 2) for j in range(i))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    gone = {r["doc_id"] for r in lines.drop_repeated_lines(docs).filter("n_removed__ = 1").collect()}
+    assert gone <= {i + 1 for i in near} and len(gone) >= 0.95 * len(near)
+
+
 def test_near_lines_of_numbers(spark):
     """Lines that share their numbers but no word are near each other by all of their characters."""
     draw = random.Random(3)
