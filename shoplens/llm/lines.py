@@ -15,7 +15,8 @@ SHINGLE = 10
 SIMILARITY = 0.8
 # Bands of a line's signature, and the minima that make one.
 BANDS, BAND = 6, 3
-COUNTERS = 18
+# Shingles are counted in 2 ** COUNTERS counters.
+COUNTERS = 21
 
 
 def runs(line: Column) -> Column:
@@ -76,8 +77,8 @@ def rare_shingles(texts: DataFrame) -> DataFrame:
     """
     counter = lambda h: F.shiftrightunsigned(h, 64 - COUNTERS)
     loads = texts.select(F.explode(shingles(F.col("line"))).alias("h")).groupBy(counter("h").alias("id")).count()
-    # A letter per counter, for the number of digits of its count in binary.
-    size = F.char(F.lit(65) + F.when(F.col("count") > 0, F.length(F.bin("count"))).otherwise(0))
+    # A letter per counter, three for each doubling of its count.
+    size = F.char(F.lit(65) + F.least(F.floor(3 * F.log2("count")), F.lit(61)))
     filled = texts.sparkSession.range(1 << COUNTERS).join(loads, "id", "left").select(F.struct("id", size.alias("size")).alias("c"))
     letters = filled.agg(F.array_join(F.transform(F.sort_array(F.collect_list("c")), lambda c: F.coalesce(c["size"], F.lit("A"))), ""))
     table = F.lit(letters.first()[0].encode())
