@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shoplens import session
 from shoplens.operators.filtering import keep_rows
-from shoplens.plans import attribution, exports, issues, logs, periods, plates, sales, text
+from shoplens.plans import attribution, exports, issues, logs, periods, plates, sales, text, trips
 from shoplens.sources.files import read_log_files, read_sales_csv
 from shoplens.sources.logs import distinct_lines
 from shoplens.sources.sinks import current_version, read_current, write_csv, write_parquet, write_text_value
@@ -166,7 +166,20 @@ def run_export_loading(spark: SparkSession, tables_dir: str, out_dir: str) -> di
     return written
 
 
+def run_lookup_history(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+    return {"purchase_lookup_history": write_parquet(logs.purchase_lookup_history(spark, tables_dir),
+                                                     _out(out_dir, "purchase_lookup_history"))}
+
+
+def run_trips(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+    """Trips of vehicles, and misread plates with the known plate they are taken for."""
+    return {"plate_trips": write_parquet(trips.plate_trips(spark, tables_dir), _out(out_dir, "plate_trips")),
+            "misread_plates": write_parquet(plates.match_misread_plates(spark, tables_dir), _out(out_dir, "misread_plates"))}
+
+
 JOBS = {
+    "history": run_lookup_history,
+    "trips": run_trips,
     "attribution": run_attribution,
     "exports": run_export_loading,
     "issues": run_issue_normalisation,

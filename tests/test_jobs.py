@@ -123,6 +123,14 @@ def test_writing_jobs_publish_every_output(spark, sf0001, tmp_path):
     assert month == sorted(month) and month
 
 
+def test_new_tables_are_written(spark, sf0001, tmp_path):
+    from shoplens.sources.sinks import read_current
+    out = str(tmp_path / "out")
+    for job in ("attribution", "exports", "history", "trips"):
+        for name in jobs.JOBS[job](spark, sf0001, out):
+            assert read_current(spark, f"{out}/{name}").count() > 0, name
+
+
 def test_command_line(spark, sf0001, tmp_path, capsys):
     from shoplens.__main__ import main
     assert main(["line-count", "--tables", sf0001, "--out", str(tmp_path)]) == 0
