@@ -30,7 +30,7 @@ def ngram_counts(text: str | None) -> np.ndarray | None:
     Letters are lower-cased, and everything between two words counts as one space.
     """
     words = NOT_LETTERS.sub(" ", (text or "").lower())
-    if not words.strip():
+    if not any(map(str.isalpha, words)):
         return None
     codes = np.frombuffer(f" {words} ".encode("utf-32-le", "surrogatepass"), np.uint32)
     pairs = codes[:-1] * np.uint32(0x9E3779B1) + codes[1:] * np.uint32(0x85EBCA77)

@@ -176,12 +176,12 @@ def test_language_on_held_out_texts(spark, nothing):
     draw = random.Random(5)
     make = lambda end: " ".join(draw.choice("balkimtorensu") + draw.choice("aeiou") + draw.choice("lmnrst") + end for _ in range(60))
     known = spark.createDataFrame([(make(e), n) for _ in range(60) for e, n in (("ung", "x"), ("eau", "y"))], "text string, lang string")
-    test = spark.createDataFrame([(i, make("ung" if i % 2 else "eau")) for i in range(40)] + [(98, "12 !"), (99, None)],
+    test = spark.createDataFrame([(i, make("ung" if i % 2 else "eau")) for i in range(40)] + [(97, "² ½ ①②"), (98, "12 !"), (99, None)],
                                  "doc_id long, text string")
     idf = language.inverse_frequencies(known)
     got = {r["doc_id"]: r for r in language.predict_language(test, idf, language.fit_centroids(known, idf)).collect()}
     assert all(got[i]["lang_pred"] == "yx"[i % 2] and 0 <= got[i]["score"] <= 1 for i in range(40))
-    assert got[98]["lang_pred"] == got[99]["lang_pred"] == "und"
+    assert got[97]["lang_pred"] == got[98]["lang_pred"] == got[99]["lang_pred"] == "und"
     assert language.fit_centroids(nothing.filter("lang is not null"), idf) == []
 
 
