@@ -7,6 +7,7 @@ import os
 import random
 import re
 import struct
+import time
 from collections import Counter
 
 import pytest
@@ -272,6 +273,38 @@ def test_contexts_of_copied_pages(spark):
     assert got[900] == "phone:9:23" and got[901] == ""
 
 
+def test_secrets_after_learned_contexts(spark):
+    """Made-up keys: a word that announces random-looking ones gives away others; the same strings elsewhere stay."""
+    key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    rows = [(i, f'some words\n{WORDS[i]} token = "{key(i)}" and more') for i in range(12)]
+    rows += [(50, "token=abcdefabcdef12"), (51, f"commit {key(51)} of the token"), (52, "abcdefabcdef12")]
+    got = {r["doc_id"]: r for r in personal.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[i]["n_secret"] == 1 for i in range(12)) and got[50]["spans"] == "secret:6:20"
+    assert got[51]["spans"] == got[52]["spans"] == ""
+
+
+def test_exact_forms_and_time_on_long_runs():
+    """Base spans are those of the plain expressions, and a run of any sign takes linear time."""
+    forms = (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+             r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]")
+    digits = lambda t: re.sub("[^0-9]", "", t)
+    right = (lambda t: True, lambda t: all(int(p) <= 255 for p in t.split(".")),
+             lambda t: 12 <= len(digits(t)) <= 19 and personal.luhn(digits(t)), lambda t: 9 <= len(digits(t)) <= 15)
+    draw = random.Random(2)
+    for _ in range(20_000):
+        text = "".join(draw.choices("a@.+-( )0127 \n", k=draw.randrange(40)))
+        want = sorted((m.start(), k, m.end()) for k, form in enumerate(forms) for m in re.finditer(form, text) if right[k](m[0]))
+        assert personal.exact_spans(text) == want
+    for part in ("7", "(", "x", "1.", "a@", "+1(", "- ", "1:", "=", "é"):
+        text = "q@r " + part * 300_000
+        begun = time.process_time()
+        contexts = personal.Contexts(text)
+        for start, _, _ in personal.loose_spans(text, personal.exact_spans(text)):
+            contexts.before(start)
+        personal.announcements(text)
+        assert time.process_time() - begun < 10, part
+
+
 def test_simhash_groups(docs, nothing, given):
     def fingerprint(text: str) -> int:
         words = words_of(re.sub("[A-Z]", lambda m: m[0].lower(), text))
