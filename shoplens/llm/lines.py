@@ -14,9 +14,11 @@ MIN_CHARS = 20
 SHINGLE = 10
 SIMILARITY = 0.8
 # Bands of a line's signature, and the minima that make one.
-BANDS, BAND = 6, 3
-# Shingles are counted in 2 ** COUNTERS counters.
-COUNTERS = 21
+BANDS, BAND = 7, 3
+# The shingles of a line are marked in MARKS columns of 64 bits.
+MARKS = 32
+# A band with more lines than this is compared in slices.
+SLICE = 4096
 
 
 def runs(line: Column) -> Column:
@@ -67,26 +69,33 @@ def agreeing(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                  .select("id", "first", (common >= SIMILARITY * union).alias("agree")), "lines-near").filter("agree").drop("agree")
 
 
-def rare_shingles(texts: DataFrame) -> DataFrame:
-    """``key``, ``id``, ``pos`` and ``n``: the rarest of the ``n`` shingles of each line, with their places.
+def marked(texts: DataFrame) -> DataFrame:
+    """``id``, the number ``n`` of shingles of each line, and ``m0``, ``m1``, ...: a bit for each shingle, by its hash."""
+    hashes = texts.select("id", F.explode(shingles(F.col("line"))).alias("h"))
+    bits = hashes.select("id", F.expr(f"shiftrightunsigned(h, 6) & {MARKS - 1}").alias("word"), F.expr("shiftleft(1L, cast(h & 63 as int))").alias("bit"))
+    return bits.groupBy("id").agg(F.count("*").alias("n"), *(
+        F.bit_or(F.when(F.col("word") == k, F.col("bit")).otherwise(F.lit(0).cast("long"))).alias(f"m{k}") for k in range(MARKS)))
 
-    All lines order their shingles alike, by frequency and then hash.  Two lines as
-    alike as SIMILARITY then share one among the first 1 - SIMILARITY of each.  That
-    holds for any common order, so frequencies may be rough: shingles are counted
-    in a table of 2 ** COUNTERS counters, small enough to sort each line in place.
+
+def near_pairs(members: DataFrame) -> DataFrame:
+    """The pairs (``id``, ``first``) of ``members`` with one ``band`` and different ``root`` that may be near.
+
+    A bit that only one of two lines has stands for at least one shingle that only
+    this line has.  Most pairs have too many of these to be near, so they are ruled
+    out inside the join, and what is written does not grow with the square of a
+    band.  The ``size`` of a band says into how many slices it is dealt.
     """
-    counter = lambda h: F.shiftrightunsigned(h, 64 - COUNTERS)
-    loads = texts.select(F.explode(shingles(F.col("line"))).alias("h")).groupBy(counter("h").alias("id")).count()
-    # A letter per counter, three for each doubling of its count.
-    size = F.char(F.lit(65) + F.least(F.floor(3 * F.log2("count")), F.lit(61)))
-    filled = texts.sparkSession.range(1 << COUNTERS).join(loads, "id", "left").select(F.struct("id", size.alias("size")).alias("c"))
-    letters = filled.agg(F.array_join(F.transform(F.sort_array(F.collect_list("c")), lambda c: F.coalesce(c["size"], F.lit("A"))), ""))
-    table = F.lit(letters.first()[0].encode())
-    often = lambda h: F.ascii(F.substring(table, counter(h).cast("int") + 1, F.lit(1)).cast("string")).cast("long")
-    rank = lambda h: F.shiftleft(often(h), 48).bitwiseOR(h.bitwiseAND((1 << 48) - 1))
-    ordered = texts.select("id", F.sort_array(F.transform(shingles(F.col("line")), rank)).alias("ranks"))
-    first = F.slice("ranks", 1, F.floor(F.size("ranks") * (1 - SIMILARITY) + 1e-6).cast("int") + 1)
-    return ordered.select("id", F.size("ranks").alias("n"), F.posexplode(first).alias("pos", "key"))
+    slices = F.ceil(F.col("size") / SLICE)
+    dealt = members.withColumn("slice", F.pmod(F.xxhash64("id"), slices))
+    a = dealt.alias("a")
+    b = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slice")))).alias("b")
+    apart = sum((F.bit_count(F.col(f"a.m{k}").bitwiseXOR(F.col(f"b.m{k}"))) for k in range(1, MARKS)),
+                F.bit_count(F.col("a.m0").bitwiseXOR(F.col("b.m0"))))
+    return (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.slice") == F.col("b.other"))
+                   & ((F.col("a.slice") < F.col("b.slice")) | (F.col("a.id") < F.col("b.id")))
+                   & (F.col("a.root") != F.col("b.root"))
+                   & ((1 + SIMILARITY) * apart <= (1 - SIMILARITY) * (F.col("a.n") + F.col("b.n")) + 1e-6))
+            .select(F.least("a.id", "b.id").alias("id"), F.greatest("a.id", "b.id").alias("first")).distinct())
 
 
 def near_lines(lines: DataFrame) -> DataFrame:
@@ -94,9 +103,8 @@ def near_lines(lines: DataFrame) -> DataFrame:
 
     Lines that share a band are candidates.  Each is compared with the least of its
     band, which connects most of a large group with few comparisons.  Where that
-    leaves a band with lines that aren't connected yet, all pairs of such lines that
-    share a rare shingle are compared, unless the places of that shingle rule out that
-    they are near.
+    leaves a band with lines that aren't connected yet, all pairs of such lines are
+    compared, first by their marks and then, if these allow it, by their shingles.
     """
     bands = stage(banded(lines), "lines-signed")
     shared = stage(bands.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"))
@@ -107,20 +115,11 @@ def near_lines(lines: DataFrame) -> DataFrame:
     led = agreeing(members.filter("id <> first").select("id", "first").distinct(), texts)
     roots = connected_groups(led.toDF("a", "b"), "lines-led").withColumnRenamed("node", "id")
     rooted = members.join(small(roots), "id", "left").select("band", "id", F.coalesce("root", "id").alias("root"))
-    apart = stage(rooted.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most"))
-                  .filter("least <> most").select("band"), "lines-apart")
-    ids = stage(rooted.join(small(apart), "band").select("id", "root").distinct(), "lines-open")
-    keys = stage(rare_shingles(texts.join(small(ids), "id", "left_semi")).join(small(ids), "id"), "lines-keys")
-    mixed = stage(keys.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most"))
-                  .filter("least <> most").select("key"), "lines-mixed")
-    keys = stage(keys.join(small(mixed), "key"), "lines-keys")
-    a, b = keys.alias("a"), keys.alias("b")
-    # At most so many shingles are common if this is the first common one.
-    common = F.least(F.col("a.n") - F.col("a.pos"), F.col("b.n") - F.col("b.pos"))
-    pairs = stage(a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id"))
-                         & (F.col("a.root") != F.col("b.root"))
-                         & ((1 + SIMILARITY) * common + 1e-6 >= SIMILARITY * (F.col("a.n") + F.col("b.n"))))
-                  .select(F.col("a.id").alias("id"), F.col("b.id").alias("first")).distinct(), "lines-pairs")
+    apart = stage(rooted.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("size"))
+                  .filter("least <> most").select("band", "size"), "lines-apart")
+    open_ = stage(rooted.join(small(apart), "band"), "lines-open")
+    marks = stage(marked(texts.join(open_.select("id").distinct(), "id", "left_semi")), "lines-marks")
+    pairs = stage(near_pairs(open_.join(marks, "id")), "lines-pairs")
     return led.union(agreeing(pairs, texts)).toDF("a", "b")
 
 

@@ -149,6 +149,18 @@ def test_links_between_near_lines(spark):
     assert gone <= {i + 1 for i in near} and len(gone) >= 0.95 * len(near)
 
 
+def test_unlike_lines_of_a_band_are_ruled_out(spark):
+    """Of 100 edited copies of a line, made up for the test, only the two that are near remain as a pair."""
+    base = prose(1, 60).split()
+    texts = [" ".join(w if i % 4 else f"{k}x{i}y{k}z{k}" for i, w in enumerate(base)) for k in range(100)]
+    texts.append(texts[0] + " end")
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, line string")
+    members = lines.marked(rows).selectExpr("*", "1L as band", "id as root", "101L as size")
+    assert [tuple(r) for r in lines.near_pairs(members).collect()] == [(0, 100)]
+    sliced = members.selectExpr("* except (size)", f"{5 * lines.SLICE}L as size")
+    assert [tuple(r) for r in lines.near_pairs(sliced).collect()] == [(0, 100)]
+
+
 def test_near_lines_of_numbers(spark):
     """Lines that share their numbers but no word are near each other by all of their characters."""
     draw = random.Random(3)
