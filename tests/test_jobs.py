@@ -170,3 +170,12 @@ def test_upsert_stopped_between_files_and_compacted(spark, tmp_path, monkeypatch
     assert {(r.user_id, r.category, r.last_file_name) for r in got.collect()} == {("u0", "c4", "f4"), ("u1", "c5", "f5")}
     versions = committed_versions(spark, root)
     assert len(versions) == 6 + sum(v.endswith(upsert.COMPLETE) for v in versions) > 6
+
+
+def test_upsert_reads_the_log_once_for_all_files(spark, tmp_path, monkeypatch):
+    calls, winners = [], upsert.file_winners
+    monkeypatch.setattr(upsert, "file_winners", lambda lines: calls.append(1) or winners(lines))
+    files = [log_rows(f"f{k}", ["header", f'{{"user_id": "u", "category": "c{k}"}}']) for k in range(3)]
+    got = upsert.merge_purchase_files(spark, spark.createDataFrame(sum(files, []), SCHEMAS["purchase_log"]), str(tmp_path / "t"))
+    assert [(r.category, r.purchases) for r in got.collect()] == [("c2", 3)]
+    assert len(calls) == 1
