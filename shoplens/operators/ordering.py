@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.session import tasks_for
+
 
 def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
     """The first ``k`` rows in ``order`` with a 1-based ``position`` column.
@@ -35,11 +37,12 @@ def prefix_max_before(df: DataFrame, group: str, order: str, value: str,
     and the answer is the larger of 2 and 3.  ``order`` values must be unique
     within a group; ``distinct_rows`` first drops repeated rows, inside the same
     partitioning by (group, block) that the window needs, so the rows are
-    shuffled once.
+    shuffled once.  The number of tasks follows the number of rows, so that the memory
+    of one doesn't grow with the table.
     """
     block = F.floor(F.col(order) / F.lit(block_size)).alias("__block")
     based = df.withColumn("__block", block)
-    with_block = based.repartition(group, "__block")
+    with_block = based.repartition(tasks_for(df.sparkSession, df.count()), group, "__block")
     if distinct_rows:
         with_block = with_block.distinct()
     # block maxima straight from the input: partial maxima per task, then a small shuffle

@@ -133,3 +133,13 @@ def test_late_lines_match_brute_force(spark, tmp_path):
     small = {r.o: r.prior for r in prefix_max_before(df, "g", "o", "v", "prior", 3).collect()}
     big = {r.o: r.prior for r in prefix_max_before(df, "g", "o", "v", "prior", 1000).collect()}
     assert small == big
+
+
+def test_prefix_maximum_deals_rows_to_more_tasks_as_they_grow(spark, monkeypatch):
+    from shoplens.operators import ordering
+    from shoplens.session import tasks_for
+    assert tasks_for(spark, 1) == 8 and tasks_for(spark, 20_000_001) == 81
+    monkeypatch.setattr(ordering, "tasks_for", lambda spark, rows: 10 + rows)
+    df = spark.createDataFrame([("f", k, k) for k in range(3)], "g string, o long, v long")
+    plan = ordering.prefix_max_before(df, "g", "o", "v")._jdf.queryExecution().executedPlan().toString()
+    assert ", 13), REPARTITION_BY_NUM" in plan
