@@ -82,8 +82,7 @@ def near_pairs(members: DataFrame) -> DataFrame:
 
     A bit that only one of two lines has stands for at least one shingle that only
     this line has.  Most pairs have too many of these to be near, so they are ruled
-    out inside the join, and what is written does not grow with the square of a
-    band.  The ``size`` of a band says into how many slices it is dealt.
+    out inside the join, before anything is written.  The ``size`` of a band says into how many slices it is dealt.
     """
     slices = F.ceil(F.col("size") / SLICE)
     dealt = members.withColumn("slice", F.pmod(F.xxhash64("id"), slices))
