@@ -20,7 +20,7 @@ from shoplens.llm.common import documents
 SPACE = "▁"
 BYTE_PIECE = 6
 # Chunks whose pieces a worker remembers; others are encoded each time they occur.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 # Text handled at once by a task.
 PART_BYTES = 2_000_000
 
@@ -168,37 +168,26 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
-    """``doc_id``, ``ids`` and ``ends`` of every row of ``docs`` (``doc_id``, ``text``).
+def code_texts(docs: DataFrame, model: bytes) -> DataFrame:
+    """``doc_id``, ``ids``, ``ends`` and ``decoded`` of every row of ``docs`` (``doc_id``, ``text``).
 
-    Both are packed little-endian unsigned 32-bit integers: the ids that the
+    The first two are packed little-endian unsigned 32-bit integers: the ids that the
     sentencepiece library gives the whole text, begin and end ids included, and
-    the byte of the text's UTF-8 form at which each one's piece ends.  A null
-    text counts as empty and has begin and end ids alone.
+    the byte of the text's UTF-8 form at which each one's piece ends; the last is the
+    text that the ids decode to.  A null text counts as empty and has begin and end
+    ids alone.  One worker to a task does both ways, so that the model and its pieces
+    are in memory once.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = PieceCoder(model)
         for batch in parts(batches, 1):
             coded = coder.encode([t or "" for t in batch.column(1).to_pylist()])
+            ids, ends = ([x[k].tobytes() for x in coded] for k in (0, 1))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array([x[k].tobytes() for x in coded], pa.binary()) for k in (0, 1))],
-                ["doc_id", "ids", "ends"])
+                [batch.column(0), pa.array(ids, pa.binary()), pa.array(ends, pa.binary()),
+                 pa.array(map(coder.decode, ids), pa.string())], ["doc_id", "ids", "ends", "decoded"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary, ends binary")
-
-
-def decode_ids(coded: DataFrame, model: bytes) -> DataFrame:
-    """``coded`` (``doc_id``, ``ids``, ...) with the text its ids decode to as ``decoded``."""
-    at = coded.columns.index("ids")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = PieceCoder(model)
-        for batch in parts(batches, at):
-            texts = pa.array([coder.decode(x.as_py()) for x in batch.column(at)], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
-
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in coded.dtypes)
-    return coded.mapInArrow(run, f"{schema}, decoded string")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary, ends binary, decoded string")
 
 
 def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -207,7 +196,7 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
     ``model_path`` defaults to ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR.
     """
     model = read_model(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return (decode_ids(encode_texts(docs, model), model)
+    return (code_texts(docs, model)
             .select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids", "ends",
                     F.sha2("ids", 256).alias("ids_sha256"),
                     F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256")))
