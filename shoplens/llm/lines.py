@@ -17,6 +17,8 @@ SIMILARITY = 0.8
 BANDS, BAND = 7, 3
 # The shingles of a line are marked in MARKS columns of 64 bits.
 MARKS = 32
+# Leaders of a band with which its lines are compared in one turn, and the turns.
+LEADERS, TURNS = 4, 2
 # A band with more lines than this is compared in slices.
 SLICE = 4096
 
@@ -70,56 +72,89 @@ def agreeing(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def marked(texts: DataFrame) -> DataFrame:
-    """``id``, the number ``n`` of shingles of each line, and ``m0``, ``m1``, ...: a bit for each shingle, by its hash."""
+    """``id``, the number ``n`` of shingles of each line, and its marks ``m0``, ``m1``, ...
+
+    Each shingle flips one mark, chosen by its hash.  Shingles that two lines share flip
+    the same marks, so however long the lines, these differ only by what they don't share.
+    """
     hashes = texts.select("id", F.explode(shingles(F.col("line"))).alias("h"))
     bits = hashes.select("id", F.expr(f"shiftrightunsigned(h, 6) & {MARKS - 1}").alias("word"), F.expr("shiftleft(1L, cast(h & 63 as int))").alias("bit"))
     return bits.groupBy("id").agg(F.count("*").alias("n"), *(
-        F.bit_or(F.when(F.col("word") == k, F.col("bit")).otherwise(F.lit(0).cast("long"))).alias(f"m{k}") for k in range(MARKS)))
+        F.bit_xor(F.when(F.col("word") == k, F.col("bit")).otherwise(F.lit(0).cast("long"))).alias(f"m{k}") for k in range(MARKS)))
+
+
+def marks_apart() -> Column:
+    """How many marks of the lines ``a`` and ``b`` differ, each by at least one shingle that only one of them has."""
+    return sum((F.bit_count(F.col(f"a.m{k}").bitwiseXOR(F.col(f"b.m{k}"))) for k in range(1, MARKS)),
+               F.bit_count(F.col("a.m0").bitwiseXOR(F.col("b.m0"))))
+
+
+def maybe_near() -> Column:
+    """Whether the lines ``a`` and ``b``, of different ``root``, may be near by their marks.
+
+    Most pairs have too many marks apart for that, so they are ruled out inside
+    the join, before anything is written.
+    """
+    return ((F.col("a.root") != F.col("b.root"))
+            & ((1 + SIMILARITY) * marks_apart() <= (1 - SIMILARITY) * (F.col("a.n") + F.col("b.n")) + 1e-6))
+
+
+def led_pairs(members: DataFrame, turn: int) -> DataFrame:
+    """For each of ``members`` the likeliest pair (``id``, ``first``) with one of the leaders of its bands.
+
+    A band has up to LEADERS of them, others in each ``turn``.
+    """
+    order = F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), *(c for c in members.columns if c != "band"))
+    leaders = (members.groupBy("band", F.pmod(F.xxhash64("id", F.lit(-1 - turn)), F.lit(LEADERS)).alias("slot"))
+               .agg(F.min(order).alias("one")).select("band", "one.*"))
+    a, b = members.alias("a"), leaders.alias("b")
+    found = a.join(b, (F.col("a.band") == F.col("b.band")) & maybe_near()).select(
+        F.col("a.id").alias("id"), F.struct((marks_apart() / (F.col("a.n") + F.col("b.n"))).alias("apart"), F.col("b.id").alias("first")).alias("pair"))
+    return found.groupBy("id").agg(F.min("pair")["first"].alias("first")).select(
+        F.least("id", "first").alias("id"), F.greatest("id", "first").alias("first")).distinct()
 
 
 def near_pairs(members: DataFrame) -> DataFrame:
     """The pairs (``id``, ``first``) of ``members`` with one ``band`` and different ``root`` that may be near.
 
-    A bit that only one of two lines has stands for at least one shingle that only
-    this line has.  Most pairs have too many of these to be near, so they are ruled
-    out inside the join, before anything is written.  The ``size`` of a band says into how many slices it is dealt.
+    The ``size`` of a band says into how many slices it is dealt.
     """
     slices = F.ceil(F.col("size") / SLICE)
     dealt = members.withColumn("slice", F.pmod(F.xxhash64("id"), slices))
     a = dealt.alias("a")
     b = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slice")))).alias("b")
-    apart = sum((F.bit_count(F.col(f"a.m{k}").bitwiseXOR(F.col(f"b.m{k}"))) for k in range(1, MARKS)),
-                F.bit_count(F.col("a.m0").bitwiseXOR(F.col("b.m0"))))
     return (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.slice") == F.col("b.other"))
-                   & ((F.col("a.slice") < F.col("b.slice")) | (F.col("a.id") < F.col("b.id")))
-                   & (F.col("a.root") != F.col("b.root"))
-                   & ((1 + SIMILARITY) * apart <= (1 - SIMILARITY) * (F.col("a.n") + F.col("b.n")) + 1e-6))
+                   & ((F.col("a.slice") < F.col("b.slice")) | (F.col("a.id") < F.col("b.id"))) & maybe_near())
             .select(F.least("a.id", "b.id").alias("id"), F.greatest("a.id", "b.id").alias("first")).distinct())
 
 
 def near_lines(lines: DataFrame) -> DataFrame:
     """Links (a, b) that connect lines with a Jaccard similarity of at least SIMILARITY.
 
-    Lines that share a band are candidates.  Each is compared with the least of its
-    band, which connects most of a large group with few comparisons.  Where that
-    leaves a band with lines that aren't connected yet, all pairs of such lines are
+    Lines that share a band are candidates.  In each of TURNS, every line is compared
+    with the likeliest leader of its bands that it isn't connected to yet; this
+    connects a large group with about as many comparisons as it has lines.  Where it
+    leaves a band with lines that aren't connected, all pairs of such lines are
     compared, first by their marks and then, if these allow it, by their shingles.
     """
     bands = stage(banded(lines), "lines-signed")
     shared = stage(bands.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-                   .filter("first <> last").select("band", "first"), "lines-bands")
+                   .filter("first <> last").select("band"), "lines-bands")
     members = stage(bands.join(small(shared), "band"), "lines-members")
     ids = stage(members.select("id").distinct(), "lines-ids")
     texts = stage(lines.join(small(ids), "id", "left_semi").select("id", "line").dropDuplicates(["id"]), "lines-texts")
-    led = agreeing(members.filter("id <> first").select("id", "first").distinct(), texts)
-    roots = connected_groups(led.toDF("a", "b"), "lines-led").withColumnRenamed("node", "id")
-    rooted = members.join(small(roots), "id", "left").select("band", "id", F.coalesce("root", "id").alias("root"))
-    apart = stage(rooted.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("size"))
-                  .filter("least <> most").select("band", "size"), "lines-apart")
-    open_ = stage(rooted.join(small(apart), "band"), "lines-open")
-    marks = stage(marked(texts.join(open_.select("id").distinct(), "id", "left_semi")), "lines-marks")
+    marks = stage(marked(texts), "lines-marks")
+    open_, links = members.withColumn("root", F.col("id")), None
+    for turn in range(TURNS):
+        found = agreeing(stage(led_pairs(open_.join(marks, "id"), turn), "lines-led"), texts)
+        links = links.union(found) if links else found
+        roots = connected_groups(links.toDF("a", "b"), "lines-led").withColumnRenamed("node", "id")
+        rooted = members.join(small(roots), "id", "left").select("band", "id", F.coalesce("root", "id").alias("root"))
+        apart = stage(rooted.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("size"))
+                      .filter("least <> most").select("band", "size"), "lines-apart")
+        open_ = stage(rooted.join(small(apart), "band"), "lines-open")
     pairs = stage(near_pairs(open_.join(marks, "id")), "lines-pairs")
-    return led.union(agreeing(pairs, texts)).toDF("a", "b")
+    return links.union(agreeing(pairs, texts)).toDF("a", "b")
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -82,6 +82,13 @@ def test_pieces_match_the_library_and_cover_the_text(docs, nothing, given):
     assert pieces.encode_documents(nothing, path).count() == 0
 
 
+def test_a_task_codes_texts_with_one_worker(docs):
+    """A second worker would hold the model and its pieces in memory once more."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    plan = pieces.encode_documents(docs, path)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
 def test_piece_spans_with_character_rules():
     """With a character map and trimming, ids and spans are those the library gives."""
     proto = pieces.model_format.ModelProto.FromString(
@@ -161,6 +168,18 @@ def test_unlike_lines_of_a_band_are_ruled_out(spark):
     assert [tuple(r) for r in lines.near_pairs(sliced).collect()] == [(0, 100)]
 
 
+def test_long_lines_that_share_text_are_ruled_out(spark):
+    """What long lines have in common doesn't hide by how much they differ."""
+    draw = random.Random(12)
+    part = lambda n: "".join(draw.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(n))
+    shared = part(2000)
+    texts = [shared + part(1000) for _ in range(20)]
+    texts.append(texts[0][:-100] + part(100))
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, line string")
+    members = lines.marked(rows).selectExpr("*", "1L as band", "id as root", "21L as size")
+    assert [tuple(r) for r in lines.near_pairs(members).collect()] == [(0, 20)]
+
+
 def test_near_lines_of_numbers(spark):
     """Lines that share their numbers but no word are near each other by all of their characters."""
     draw = random.Random(3)
