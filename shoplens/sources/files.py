@@ -10,7 +10,9 @@ exact 1-based line number without moving the lines: inside a task
 within its split is its id minus the split's first id; one aggregation gives
 each split's first id and row count (one small row per split), a prefix sum over
 the splits of a file gives the lines before each split, and a join puts the two
-together.  No task ever holds more than its own split.
+together.  The table of splits is broadcast however large the files are: it is no
+longer than the list of splits that planning the scan needs anyway, and shuffling
+the lines instead would bring all lines of a split together in one task to be sorted.
 """
 
 from __future__ import annotations
@@ -75,7 +77,7 @@ def number_lines(scan: DataFrame, columns: list[str], first: int = 1,
         splits = (splits.join(files, "file_name", "inner")
                   .withColumn("__before", F.col("__before") + F.col("__file_carry"))
                   .drop("__file_carry"))
-    numbered = rows.join(splits, ["file_name", "__block"], "inner")
+    numbered = rows.join(F.broadcast(splits), ["file_name", "__block"], "inner")
     line_no = F.col("__before") + F.col("__row") - F.col("__first_row") + F.lit(first)
     return numbered.withColumn("line_no", line_no.cast("bigint")).drop(
         "__block", "__row", "__first_row", "__rows", "__before")

@@ -36,6 +36,17 @@ def test_log_files_are_numbered_exactly(spark, tmp_path, tiny_splits):
     assert sorted(by_file["b.txt"]) == [(1, "head"), (2, "x"), (3, ""), (4, "y")]
 
 
+def test_lines_are_numbered_without_moving_them(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("x\ny\n")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = read_log_files(spark, str(tmp_path))
+        assert sorted((r.line_no, r.line) for r in lines.collect()) == [(1, "x"), (2, "y")]
+        assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_funnel_from_log_files(spark, tmp_path, tiny_splits):
     # made-up logs written as files
     (tmp_path / "p").mkdir()
