@@ -22,6 +22,8 @@ from shoplens.streaming.runner import (latest_per_key, per_batch_writer, read_ba
                                        run_until_drained)
 
 HOUR = "1 hour"
+# Lines of a log file that share a row of state, in words of 64.
+BLOCK_WORDS = 8
 
 
 # ---------------------------------------------------------------- funnel
@@ -91,11 +93,21 @@ def read_purchase_lookup(spark: SparkSession, updates_dir: str) -> DataFrame:
 # ------------------------------------------------------------ hourly visits
 
 def hourly_visit_counts(visit_lines: DataFrame) -> DataFrame:
-    """Valid visits per hour of arrival and source; late lines join their own hour."""
-    visits = visits_from(visit_lines)
-    return (visits.groupBy(F.window("logged_at", HOUR).alias("w"), "source")
-            .agg(F.count(F.lit(1)).alias("visits"))
-            .select(F.col("w.start").alias("window_start"), "source", "visits"))
+    """Valid visits per hour of arrival, source and block of a file's lines; late lines join their own hour.
+
+    A re-sent line must be known however late it comes.  Instead of each line's key, the
+    state keeps one bit per line, BLOCK_WORDS * 64 lines of a file to a row, so that a
+    copy sets a bit that is already set, and ``visits`` is the number of bits.
+    """
+    visits = visits_from(visit_lines, dedupe=False, columns=["file_name", "line_no", "logged_at", "source"])
+    bit = F.expr("shiftleft(1L, cast(line_no % 64 as int))")
+    word = F.floor(F.col("line_no") / 64)
+    words = [F.bit_or(F.when(word % BLOCK_WORDS == i, bit)).alias(f"word_{i}") for i in range(BLOCK_WORDS)]
+    seen = (visits.select("*", F.window("logged_at", HOUR)["start"].alias("window_start"),
+                          F.floor(word / BLOCK_WORDS).alias("block"))
+            .groupBy("window_start", "source", "file_name", "block").agg(*words))
+    bits = [F.coalesce(F.bit_count(f"word_{i}"), F.lit(0)) for i in range(BLOCK_WORDS)]
+    return seen.select("window_start", "source", "file_name", "block", sum(bits[1:], bits[0]).cast("long").alias("visits"))
 
 
 def start_hourly_visits(visit_lines: DataFrame, updates_dir: str,
@@ -106,7 +118,10 @@ def start_hourly_visits(visit_lines: DataFrame, updates_dir: str,
 
 
 def read_hourly_visits(spark: SparkSession, updates_dir: str) -> DataFrame:
-    return latest_per_key(spark, updates_dir, ["window_start", "source"], ["visits"])
+    """Visits per hour and source, added up over the blocks of lines where the stream counts by block."""
+    blocks = [c for c in ("file_name", "block") if c in spark.read.parquet(updates_dir).columns]
+    current = latest_per_key(spark, updates_dir, ["window_start", "source", *blocks], ["visits"])
+    return current.groupBy("window_start", "source").agg(F.sum("visits").alias("visits"))
 
 
 def hourly_visits_with_watermark(visit_lines: DataFrame, delay: str = HOUR) -> DataFrame:

@@ -132,3 +132,16 @@ def test_watermarked_hours_drop_lines_after_their_hour_closed(spark, tmp_path):
     got = sorted((r.window_start, r.source, r.visits)
                  for r in jobs.read_hourly_visits(spark, f"{root}/out").collect())
     assert got == [(at(10, 0), "a", 2), (at(12, 0), "b", 1), (at(14, 0), "b", 1)]
+
+
+def test_hourly_visits_keep_few_rows_for_many_lines(spark, tmp_path):
+    root = str(tmp_path)
+    # made-up visit log of 700 lines within an hour; the second delivery re-sends the last 300 of the first
+    t = dt.datetime(2024, 1, 1, 10)
+    rows = [("v.csv", n, t + dt.timedelta(seconds=n), f"u{n},{'ads' if n % 7 else 'push'}") for n in range(1, 701)]
+    for k, chunk in enumerate([rows[:500], rows[200:]]):
+        deliver(spark, f"{root}/in", "visit_log", chunk, k)
+        query = jobs.start_hourly_visits(table_stream(spark, f"{root}/in", "visit_log", 1), f"{root}/out", f"{root}/ckpt")
+    got = {(r.window_start, r.source): r.visits for r in jobs.read_hourly_visits(spark, f"{root}/out").collect()}
+    assert got == {(t, "ads"): 599, (t, "push"): 100}
+    assert sum(s["numRowsTotal"] for s in query.lastProgress["stateOperators"]) == 4
