@@ -179,3 +179,18 @@ def test_upsert_reads_the_log_once_for_all_files(spark, tmp_path, monkeypatch):
     got = upsert.merge_purchase_files(spark, spark.createDataFrame(sum(files, []), SCHEMAS["purchase_log"]), str(tmp_path / "t"))
     assert [(r.category, r.purchases) for r in got.collect()] == [("c2", 3)]
     assert len(calls) == 1
+
+
+def test_merging_more_files_takes_no_more_spark_jobs(spark, tmp_path):
+    def spark_jobs(count: int) -> int:
+        files = [log_rows(f"f{k}", ["header", f'{{"user_id": "u{k}", "category": "c"}}']) for k in range(count)]
+        lines = spark.createDataFrame(sum(files, []), SCHEMAS["purchase_log"])
+        spark.sparkContext.setJobGroup(f"merge {count}", "")
+        try:
+            assert upsert.merge_purchase_files(spark, lines, str(tmp_path / str(count))).count() == count
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"merge {count}"))
+
+    few = spark_jobs(3)
+    assert 0 < few and spark_jobs(15) < few + 12
