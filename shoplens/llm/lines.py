@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from zlib import crc32
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,8 @@ SHINGLE = 10
 SIMILARITY = 0.8
 # Bands of a line's signature, and the minima that make one.
 BANDS, BAND = 7, 3
+# UTF-16 units of lines that are hashed together.
+CHUNK = 1 << 15
 # The shingles of a line are marked in MARKS columns of 64 bits.
 MARKS = 32
 # Leaders of a band with which its lines are compared in one turn, and the turns.
@@ -39,22 +44,58 @@ def text_lines(docs: DataFrame) -> DataFrame:
             .filter(F.col("line").rlike(WORD)).withColumn("id", F.xxhash64("line")))
 
 
+def run_hashes(units: np.ndarray) -> np.ndarray:
+    """The 32-bit Murmur3 hash of each run of SHINGLE among the UTF-16 ``units``, taken two at a time."""
+    turned = lambda x, by: x << np.uint32(by) | x >> np.uint32(32 - by)
+    pairs = units[:-1] | units[1:].astype(np.uint32) << np.uint32(16)
+    pairs = turned(pairs * np.uint32(0xCC9E2D51), 15) * np.uint32(0x1B873593)
+    count = len(units) - SHINGLE + 1
+    h = np.full(count, 42, np.uint32)
+    for k in range(0, SHINGLE, 2):
+        h = turned(h ^ pairs[k:k + count], 13) * np.uint32(5) + np.uint32(0xE6546B64)
+    h ^= np.uint32(2 * SHINGLE)
+    for by, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35)):
+        h = (h ^ h >> np.uint32(by)) * np.uint32(factor)
+    return (h ^ h >> np.uint32(16)).view(np.int32)
+
+
+def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``id`` and the minima ``m0``, ``m1``, ... of lines given as ``id`` and UTF-16 ``units``.
+
+    Lines are hashed together, about CHUNK units at a time, which fit the processor's cache.
+    """
+    flips = [np.int32(crc32(bytes([k])) - (1 << 31)) for k in range(BANDS * BAND)]
+    for batch in batches:
+        ids, lines = batch.columns
+        if not len(ids):
+            continue
+        ends = np.frombuffer(lines.buffers()[1], np.int32)[lines.offset:lines.offset + len(lines) + 1] // 2
+        units = np.frombuffer(lines.buffers()[2], np.uint16, ends[-1])
+        minima = np.empty((len(flips), len(ids)), np.int32)
+        at = 0
+        while at < len(ids):
+            to = max(at + 1, int(np.searchsorted(ends, ends[at] + CHUNK, "right")) - 1)
+            hashes = run_hashes(units[ends[at]:ends[to]])
+            # Runs across the end of a line lie between its last run and the next line.
+            cuts = np.stack((ends[at:to], ends[at + 1:to + 1] - SHINGLE + 1), axis=1).ravel()[:-1] - ends[at]
+            for k, flip in enumerate(flips):
+                minima[k, at:to] = np.minimum.reduceat(hashes ^ flip, cuts)[::2]
+            at = to
+        yield pa.RecordBatch.from_arrays([ids, *map(pa.array, minima)], ["id", *(f"m{k}" for k in range(len(flips)))])
+
+
 def banded(lines: DataFrame) -> DataFrame:
     """``id`` and ``band``: the bands of the MinHash signature of each different line.
 
-    Each run of SHINGLE UTF-16 units is a row with one hash, kept as binary so that
-    taking a run costs the same anywhere in a line.  Of its copies with some bits
+    Each run of SHINGLE UTF-16 units has one hash.  Of its copies with some bits
     flipped, always the same ones, the least is a minimum of the signature: each
-    flip orders all hashes anew.  Copies of a line share their group.
+    flip orders all hashes anew.
     """
-    units = lines.select("id", F.encode("line", "UTF-16BE").alias("units"))
-    at = F.explode(F.sequence(F.lit(0), (F.length("units") / 2).cast("int") - SHINGLE)).alias("at")
-    hashes = units.select("id", "units", at).select(
-        "id", F.hash(F.substring(F.col("units"), 2 * F.col("at") + 1, F.lit(2 * SHINGLE))).alias("h"))
-    flips = [crc32(bytes([k])) - (1 << 31) for k in range(BANDS * BAND)]
-    minima = hashes.groupBy("id").agg(*(F.min(F.col("h").bitwiseXOR(F.lit(x))).alias(f"m{k}") for k, x in enumerate(flips)))
-    return minima.select("id", F.explode(F.array(*(
-        F.xxhash64(F.lit(k), *(f"m{BAND * k + i}" for i in range(BAND))) for k in range(BANDS)))).alias("band"))
+    minima = lines.select("id", F.encode("line", "UTF-16BE").alias("units")).mapInArrow(
+        signatures, ", ".join(["id long", *(f"m{k} int" for k in range(BANDS * BAND))]))
+    bands = minima.select("id", *(
+        F.xxhash64(F.lit(k), *(f"m{BAND * k + i}" for i in range(BAND))).alias(f"b{k}") for k in range(BANDS)))
+    return bands.dropDuplicates(["id"]).select("id", F.explode(F.array(*(f"b{k}" for k in range(BANDS)))).alias("band"))
 
 
 def agreeing(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -77,10 +118,20 @@ def marked(texts: DataFrame) -> DataFrame:
     Each shingle flips one mark, chosen by its hash.  Shingles that two lines share flip
     the same marks, so however long the lines, these differ only by what they don't share.
     """
-    hashes = texts.select("id", F.explode(shingles(F.col("line"))).alias("h"))
-    bits = hashes.select("id", F.expr(f"shiftrightunsigned(h, 6) & {MARKS - 1}").alias("word"), F.expr("shiftleft(1L, cast(h & 63 as int))").alias("bit"))
-    return bits.groupBy("id").agg(F.count("*").alias("n"), *(
-        F.bit_xor(F.when(F.col("word") == k, F.col("bit")).otherwise(F.lit(0).cast("long"))).alias(f"m{k}") for k in range(MARKS)))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, hashes = batch.columns
+            sizes = np.diff(hashes.offsets.to_numpy())
+            flat = hashes.flatten().to_numpy().view(np.uint64)
+            words = np.repeat(np.arange(len(ids)) * MARKS, sizes) + (flat >> np.uint64(6) & np.uint64(MARKS - 1)).astype(np.int64)
+            marks = np.zeros(len(ids) * MARKS, np.uint64)
+            np.bitwise_xor.at(marks, words, np.uint64(1) << (flat & np.uint64(63)))
+            yield pa.RecordBatch.from_arrays(
+                [ids, pa.array(sizes, pa.int64()), *map(pa.array, marks.view(np.int64).reshape(-1, MARKS).T)],
+                ["id", "n", *(f"m{k}" for k in range(MARKS))])
+
+    return texts.select("id", shingles(F.col("line")).alias("hashes")).mapInArrow(
+        run, ", ".join(["id long, n long", *(f"m{k} long" for k in range(MARKS))]))
 
 
 def marks_apart() -> Column:

@@ -9,10 +9,12 @@ import re
 import struct
 import time
 from collections import Counter
+from zlib import crc32
 
 import pytest
 import sentencepiece
 import xxhash
+from pyspark.sql import functions as F
 
 from shoplens.llm import exact, language, lines, mixture, personal, pieces, quality, rules, simhash, substrings
 
@@ -355,3 +357,20 @@ def test_simhash_groups(docs, nothing, given):
     assert Counter((i, p % (1 << 64), c) for i, p, c in got) == want
     assert simhash.one_per_group(docs).count() == len(set(group))
     assert simhash.simhash_groups(nothing).count() == 0
+
+
+def test_line_signatures(spark):
+    """Lines hashed together have the minima that each has by itself, and need no row per run of characters."""
+    # Made-up lines: characters of one and two units, and one line longer than are hashed together.
+    texts = ["made up for the test, é and 😀 😀", "x" * 40_000 + "yz", "one more line, made up", "0123456789" * 3]
+    given = spark.createDataFrame(list(enumerate(texts)), "id long, line string").coalesce(1)
+    bands = lines.banded(given)
+    assert "Generate explode(sequence" not in bands._jdf.queryExecution().toString()
+    units = F.encode("line", "UTF-16BE")
+    runs = given.select("id", F.explode(F.expr("sequence(0, length(encode(line, 'UTF-16BE')) div 2 - 10)")).alias("at"), units.alias("u"))
+    hashes = runs.select("id", F.hash(F.substring("u", 2 * F.col("at").cast("int") + 1, F.lit(20))).alias("h"))
+    flips = [crc32(bytes([k])) - (1 << 31) for k in range(3)]
+    first = hashes.groupBy("id").agg(*(F.min(F.col("h").bitwiseXOR(F.lit(x))).alias(f"m{k}") for k, x in enumerate(flips)))
+    expected = {tuple(r) for r in first.select("id", F.xxhash64(F.lit(0), "m0", "m1", "m2")).collect()}
+    found = {tuple(r) for r in bands.collect()}
+    assert len(found) == 7 * len(texts) and expected <= found
