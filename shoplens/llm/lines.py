@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from zlib import crc32
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +16,6 @@ SHINGLE = 10
 SIMILARITY = 0.8
 # Bands of a line's signature, and the minima that make one.
 BANDS, BAND = 7, 3
-# UTF-16 units of lines that are hashed together.
-CHUNK = 1 << 15
 # The shingles of a line are marked in MARKS columns of 64 bits.
 MARKS = 32
 # Leaders of a band with which its lines are compared in one turn, and the turns.
@@ -28,14 +24,24 @@ LEADERS, TURNS = 4, 2
 SLICE = 4096
 
 
-def runs(line: Column) -> Column:
-    """The hashes of all runs of SHINGLE characters of a line; MIN_CHARS ensures that there are some."""
-    return F.transform(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1)), lambda run: F.xxhash64(run))
+def once(value: Column, how: Callable[[Column], Column]) -> Column:
+    """``how(value)``, with the value computed once per row, however often functions of elements read it."""
+    return F.transform(F.array(value), how)[0]
+
+
+def runs(line: Column, coding: str, width: int, hashed: Callable[[Column], Column]) -> Column:
+    """The hashes of all runs of SHINGLE units of a line, in a ``coding`` that has ``width`` bytes to a unit.
+
+    MIN_CHARS ensures that there are some.
+    """
+    return once(F.encode(line, coding), lambda units: F.transform(
+        F.sequence(F.lit(0), (F.length(units) / width).cast("int") - SHINGLE),
+        lambda i: hashed(F.substring(units, width * i + 1, F.lit(width * SHINGLE)))))
 
 
 def shingles(line: Column) -> Column:
-    """The distinct ones among the runs of a line."""
-    return F.array_distinct(runs(line))
+    """The distinct hashes of all runs of SHINGLE characters of a line."""
+    return F.array_distinct(runs(line, "UTF-32", 4, F.xxhash64))
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
@@ -44,46 +50,6 @@ def text_lines(docs: DataFrame) -> DataFrame:
             .filter(F.col("line").rlike(WORD)).withColumn("id", F.xxhash64("line")))
 
 
-def run_hashes(units: np.ndarray) -> np.ndarray:
-    """The 32-bit Murmur3 hash of each run of SHINGLE among the UTF-16 ``units``, taken two at a time."""
-    turned = lambda x, by: x << np.uint32(by) | x >> np.uint32(32 - by)
-    pairs = units[:-1] | units[1:].astype(np.uint32) << np.uint32(16)
-    pairs = turned(pairs * np.uint32(0xCC9E2D51), 15) * np.uint32(0x1B873593)
-    count = len(units) - SHINGLE + 1
-    h = np.full(count, 42, np.uint32)
-    for k in range(0, SHINGLE, 2):
-        h = turned(h ^ pairs[k:k + count], 13) * np.uint32(5) + np.uint32(0xE6546B64)
-    h ^= np.uint32(2 * SHINGLE)
-    for by, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35)):
-        h = (h ^ h >> np.uint32(by)) * np.uint32(factor)
-    return (h ^ h >> np.uint32(16)).view(np.int32)
-
-
-def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``id`` and the minima ``m0``, ``m1``, ... of lines given as ``id`` and UTF-16 ``units``.
-
-    Lines are hashed together, about CHUNK units at a time, which fit the processor's cache.
-    """
-    flips = [np.int32(crc32(bytes([k])) - (1 << 31)) for k in range(BANDS * BAND)]
-    for batch in batches:
-        ids, lines = batch.columns
-        if not len(ids):
-            continue
-        ends = np.frombuffer(lines.buffers()[1], np.int32)[lines.offset:lines.offset + len(lines) + 1] // 2
-        units = np.frombuffer(lines.buffers()[2], np.uint16, ends[-1])
-        minima = np.empty((len(flips), len(ids)), np.int32)
-        at = 0
-        while at < len(ids):
-            to = max(at + 1, int(np.searchsorted(ends, ends[at] + CHUNK, "right")) - 1)
-            hashes = run_hashes(units[ends[at]:ends[to]])
-            # Runs across the end of a line lie between its last run and the next line.
-            cuts = np.stack((ends[at:to], ends[at + 1:to + 1] - SHINGLE + 1), axis=1).ravel()[:-1] - ends[at]
-            for k, flip in enumerate(flips):
-                minima[k, at:to] = np.minimum.reduceat(hashes ^ flip, cuts)[::2]
-            at = to
-        yield pa.RecordBatch.from_arrays([ids, *map(pa.array, minima)], ["id", *(f"m{k}" for k in range(len(flips)))])
-
-
 def banded(lines: DataFrame) -> DataFrame:
     """``id`` and ``band``: the bands of the MinHash signature of each different line.
 
@@ -91,9 +57,10 @@ def banded(lines: DataFrame) -> DataFrame:
     flipped, always the same ones, the least is a minimum of the signature: each
     flip orders all hashes anew.
     """
-    minima = lines.select("id", F.encode("line", "UTF-16BE").alias("units")).mapInArrow(
-        signatures, ", ".join(["id long", *(f"m{k} int" for k in range(BANDS * BAND))]))
-    bands = minima.select("id", *(
+    flips = [crc32(bytes([k])) - (1 << 31) for k in range(BANDS * BAND)]
+    signed = lines.select("id", runs(F.col("line"), "UTF-16BE", 2, F.hash).alias("hashes")).select(
+        "id", *(F.array_min(F.transform("hashes", F.lit(flip).bitwiseXOR)).alias(f"m{k}") for k, flip in enumerate(flips)))
+    bands = signed.select("id", *(
         F.xxhash64(F.lit(k), *(f"m{BAND * k + i}" for i in range(BAND))).alias(f"b{k}") for k in range(BANDS)))
     return bands.dropDuplicates(["id"]).select("id", F.explode(F.array(*(f"b{k}" for k in range(BANDS)))).alias("band"))
 
@@ -118,36 +85,28 @@ def marked(texts: DataFrame) -> DataFrame:
     Each shingle flips one mark, chosen by its hash.  Shingles that two lines share flip
     the same marks, so however long the lines, these differ only by what they don't share.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, hashes = batch.columns
-            sizes = np.diff(hashes.offsets.to_numpy())
-            flat = hashes.flatten().to_numpy().view(np.uint64)
-            words = np.repeat(np.arange(len(ids)) * MARKS, sizes) + (flat >> np.uint64(6) & np.uint64(MARKS - 1)).astype(np.int64)
-            marks = np.zeros(len(ids) * MARKS, np.uint64)
-            np.bitwise_xor.at(marks, words, np.uint64(1) << (flat & np.uint64(63)))
-            yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(sizes, pa.int64()), *map(pa.array, marks.view(np.int64).reshape(-1, MARKS).T)],
-                ["id", "n", *(f"m{k}" for k in range(MARKS))])
-
-    return texts.select("id", shingles(F.col("line")).alias("hashes")).mapInArrow(
-        run, ", ".join(["id long, n long", *(f"m{k} long" for k in range(MARKS))]))
-
-
-def marks_apart() -> Column:
-    """How many marks of the lines ``a`` and ``b`` differ, each by at least one shingle that only one of them has."""
-    return sum((F.bit_count(F.col(f"a.m{k}").bitwiseXOR(F.col(f"b.m{k}"))) for k in range(1, MARKS)),
+    flipped = (texts.repartition("id").select("id", F.explode(shingles(F.col("line"))).alias("hash"))
+               .groupBy("id", F.shiftright("hash", 6).bitwiseAND(F.lit(MARKS - 1)).alias("at"))
+               .agg(F.count("*").alias("n"), F.bit_xor(F.expr("shiftleft(1L, cast(hash & 63 as int))")).alias("marks")))
+    return flipped.groupBy("id").agg(F.sum("n").alias("n"), *(
+        F.bit_xor(F.when(F.col("at") == k, F.col("marks")).otherwise(F.lit(0))).alias(f"m{k}") for k in range(MARKS)))
+
+
+def marks_apart(count: int = MARKS) -> Column:
+    """How many marks in ``count`` columns of the lines ``a`` and ``b`` differ, each by a shingle that only one has."""
+    return sum((F.bit_count(F.col(f"a.m{k}").bitwiseXOR(F.col(f"b.m{k}"))) for k in range(1, count)),
                F.bit_count(F.col("a.m0").bitwiseXOR(F.col("b.m0"))))
 
 
 def maybe_near() -> Column:
     """Whether the lines ``a`` and ``b``, of different ``root``, may be near by their marks.
 
-    Most pairs have too many marks apart for that, so they are ruled out inside
-    the join, before anything is written.
+    Most pairs have too many marks apart for that, often in a quarter of the columns
+    already, so they are ruled out inside the join, before anything is written.
     """
-    return ((F.col("a.root") != F.col("b.root"))
-            & ((1 + SIMILARITY) * marks_apart() <= (1 - SIMILARITY) * (F.col("a.n") + F.col("b.n")) + 1e-6))
+    most = (1 - SIMILARITY) * (F.col("a.n") + F.col("b.n")) + 1e-6
+    return ((F.col("a.root") != F.col("b.root")) & ((1 + SIMILARITY) * marks_apart(MARKS // 4) <= most)
+            & ((1 + SIMILARITY) * marks_apart() <= most))
 
 
 def led_pairs(members: DataFrame, turn: int) -> DataFrame:

@@ -374,3 +374,11 @@ def test_line_signatures(spark):
     expected = {tuple(r) for r in first.select("id", F.xxhash64(F.lit(0), "m0", "m1", "m2")).collect()}
     found = {tuple(r) for r in bands.collect()}
     assert len(found) == 7 * len(texts) and expected <= found
+
+
+def test_lines_are_compared_by_column_expressions(spark):
+    """Signatures and marks of lines need no Python worker beside the executor."""
+    given = spark.createDataFrame([(0, "one more line, made up for the test")], "id long, line string")
+    for table in (lines.banded(given), lines.marked(given)):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "Arrow" not in plan and "Python" not in plan
